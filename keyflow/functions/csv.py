@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import parse_double, parse_long, strip_space
 
-# One field per match: group 1 is the raw field text, quotes included.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field per match over the record with a comma put in front, so every
+# match starts with its separator and none is empty (an empty match would
+# make the matcher skip a character).  Group 1 is the raw field, quotes kept.
+FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 QUOTED_FIELD = r'^"(?:[^"]|"")*"\z'
 BLANK_PATTERN = r"^\s*\z"
 
@@ -29,7 +31,7 @@ def drop_trailing_cr(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Raw CSV fields of a record, as ARRAY<STRING>; quotes are kept."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

@@ -26,22 +26,31 @@ def decode_lines(lines: DataFrame, schema=csv.SENSOR_SCHEMA, keep=("path", "line
     )
 
 
-def message_text(messages: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """One row per distinct message with its value read as UTF-8 text."""
-    return distinct_messages(messages).select(
+def message_text(messages: DataFrame, keep=("partition", "offset"), dedupe: bool = True) -> DataFrame:
+    """One row per message with its value read as UTF-8 text.
+
+    With ``dedupe`` exported copies collapse to one message here; streams
+    pass False and drop copies in their keyed state instead.
+    """
+    source = distinct_messages(messages) if dedupe else messages
+    return source.select(
         *keep, F.col("timestamp").alias("msg_time"), utf8_text(F.col("value")).alias("_text")
     )
 
 
 def decode_messages(
-    messages: DataFrame, schema=csv.SENSOR_SCHEMA, comments: bool = False, with_time: bool = False
+    messages: DataFrame,
+    schema=csv.SENSOR_SCHEMA,
+    comments: bool = False,
+    with_time: bool = False,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Topic messages to typed rows, once per message, leniently.
 
     NULL values (tombstones) are dropped; with ``comments`` so are messages
     starting with ``#``.
     """
-    texts = message_text(messages)
+    texts = message_text(messages, dedupe=dedupe)
     reason = csv.lenient_drop_reason(F.col("_text"), len(schema), comments)
     extra = ["msg_time"] if with_time else []
     return texts.where(reason.isNull()).select(

@@ -324,3 +324,52 @@ def late_readings(rows: DataFrame) -> DataFrame:
 
 def late_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return late_readings(sensor_csv_decode(spark, base_dir))
+
+
+# --- Reference SQL (DuckDB) over the sensor_files table --------------------------
+
+_FIELDS_CTE = r"""
+WITH t AS (SELECT path, line_no, regexp_replace(line, '\r$', '') AS txt FROM sensor_files),
+f AS (
+  SELECT path, line_no, txt,
+         [CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"') THEN replace(x[2:-2], '""', '"') ELSE x END
+          FOR x IN regexp_extract_all(',' || txt, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS v
+  FROM t
+)
+"""
+
+_TYPED = r"""
+  NULLIF(v[1], '') AS id,
+  CASE WHEN regexp_full_match(trim(v[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(v[2]) AS BIGINT) END AS ts,
+  CASE WHEN regexp_full_match(trim(v[3]),
+         '[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)')
+       THEN TRY_CAST(trim(v[3]) AS DOUBLE) END AS temp
+"""
+
+# Lenient decoding of every landed line.
+SENSOR_CSV_DECODE_SQL = _FIELDS_CTE + f"""
+SELECT path, line_no, {_TYPED}
+FROM f WHERE NOT regexp_full_match(txt, '\\s*') AND len(v) <= 3
+"""
+
+# Per-sensor count and maximum temperature over the decoded readings.
+SENSOR_STATS_FILES_SQL = f"""
+WITH readings AS ({SENSOR_CSV_DECODE_SQL})
+SELECT id, count(id) AS cnt, max(temp) AS max_temp FROM readings GROUP BY id
+"""
+
+# Lines per landed file and first data-quality finding.
+DECODE_ERROR_REPORT_SQL = _FIELDS_CTE + r"""
+SELECT path, reason, count(*) AS lines FROM (
+  SELECT path,
+    CASE WHEN regexp_full_match(txt, '\s*') THEN 'blank'
+         WHEN len(v) > 3 THEN 'too_many_fields'
+         WHEN len(v) < 3 THEN 'missing_fields'
+         WHEN v[1] = '' THEN 'null_id'
+         WHEN NOT regexp_full_match(trim(v[2]), '[+-]?[0-9]+') OR TRY_CAST(trim(v[2]) AS BIGINT) IS NULL THEN 'bad_ts'
+         WHEN NOT regexp_full_match(trim(v[3]),
+                '[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)') THEN 'bad_temp'
+         ELSE 'ok' END AS reason
+  FROM f
+) GROUP BY path, reason
+"""

@@ -1,0 +1,218 @@
+"""Per-record changelogs on a stream, with each key's state kept across batches.
+
+Analytic windows are not allowed on streams, so the per-record running
+state comes from ``applyInPandasWithState``: for each key with rows in a
+micro-batch, the rows are sorted into arrival order and folded from the
+state the key ended the previous batch with.  A key's rows of one batch are
+bounded by the batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+
+Exported topic copies are dropped inside the key's state: copies of one
+message have the same value, hence the same key, and each key remembers the
+highest offset it has taken per topic partition.
+
+Aggregates: ``count`` (non-NULL inputs) and ``max`` (non-NULL inputs, NaN
+above every number).  NULL and NaN are told apart by a separate NULL flag.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+@dataclass(frozen=True)
+class StreamAgg:
+    """A running aggregate: output name, kind (count | max), input column, type."""
+
+    name: str
+    kind: str
+    column: str
+    dtype: str = "bigint"  # type of a max: "bigint" or "double"
+
+
+def _spark_type(name: str) -> T.DataType:
+    return {"bigint": T.LongType(), "double": T.DoubleType(), "int": T.IntegerType(), "string": T.StringType(), "boolean": T.BooleanType()}[name]
+
+
+class ChangelogSpec:
+    """What to emit for a keyed stream.
+
+    mode: ``retract`` (retraction + add per change), ``upsert`` (adds only)
+    or ``running`` (the new state of every row).
+    """
+
+    def __init__(
+        self,
+        keys: list[tuple[str, str]],
+        position: list[tuple[str, str]],
+        aggs: list[StreamAgg],
+        mode: str = "retract",
+        dedupe: tuple[str, str] | None = None,
+    ):
+        self.keys = keys
+        self.position = position
+        self.aggs = aggs
+        self.mode = mode
+        self.dedupe = dedupe
+
+    # --- schemas ---------------------------------------------------------
+    def output_schema(self) -> T.StructType:
+        fields = [T.StructField(n, _spark_type(t)) for n, t in self.position]
+        if self.mode == "retract":
+            fields.append(T.StructField("is_add", T.BooleanType()))
+        fields += [T.StructField(n, _spark_type(t)) for n, t in self.keys]
+        for a in self.aggs:
+            fields.append(T.StructField(a.name, T.LongType() if a.kind == "count" else _spark_type(a.dtype)))
+        return T.StructType(fields)
+
+    def state_schema(self) -> T.StructType:
+        fields = [T.StructField("rows", T.LongType())]
+        for i, a in enumerate(self.aggs):
+            vt = T.LongType() if a.kind == "count" else _spark_type(a.dtype)
+            fields += [
+                T.StructField(f"v{i}", vt),
+                T.StructField(f"null{i}", T.BooleanType()),
+                T.StructField(f"nan{i}", T.BooleanType()),
+            ]
+        fields.append(T.StructField("hwm", T.StringType()))
+        return T.StructType(fields)
+
+    # --- plan ------------------------------------------------------------
+    def apply(self, stream: DataFrame) -> DataFrame:
+        """The changelog of a streaming DataFrame, in append mode."""
+        cols = [F.col(n) for n, _ in self.keys + self.position]
+        for i, a in enumerate(self.aggs):
+            if a.kind == "count":
+                cols.append(F.lit(0).cast("bigint").alias(f"_v{i}"))
+            else:
+                zero = F.lit(0.0) if a.dtype == "double" else F.lit(0).cast("bigint")
+                cols.append(F.coalesce(F.col(a.column), zero).alias(f"_v{i}"))
+            cols.append(F.col(a.column).isNull().alias(f"_null{i}"))
+        prepared = stream.select(*cols)
+        return prepared.groupBy(*[n for n, _ in self.keys]).applyInPandasWithState(
+            self._fold,
+            self.output_schema(),
+            self.state_schema(),
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+
+    # --- per-key fold ----------------------------------------------------
+    def _fold(self, key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        order = [n for n, _ in self.position]
+        batch = batch.sort_values(order, kind="mergesort").reset_index(drop=True)
+        prev = state.get if state.exists else None
+        hwm = _parse_hwm(prev[-1] if prev else None)
+        if self.dedupe:
+            part, off = self.dedupe
+            batch = batch.drop_duplicates(subset=[part, off], keep="first")
+            limit = batch[part].map(lambda p: hwm.get(int(p), -(2**63)))
+            batch = batch[batch[off].to_numpy() > limit.to_numpy()].reset_index(drop=True)
+            if len(batch):
+                for p, o in batch.groupby(part)[off].max().items():
+                    hwm[int(p)] = max(int(o), hwm.get(int(p), -(2**63)))
+        if len(batch) == 0:
+            if prev is not None:
+                state.update(prev[:-1] + (_format_hwm(hwm),))
+            return
+        n = len(batch)
+        rows0 = prev[0] if prev else 0
+        out = {name: batch[name].to_numpy() for name, _ in self.position}
+        keys = {name: [key[i]] * n for i, (name, _) in enumerate(self.keys)}
+        rows_prev = rows0 + np.arange(n, dtype=np.int64)
+        incl, excl, new_state = [], [], [rows0 + n]
+        changed = rows_prev == 0
+        for i, a in enumerate(self.aggs):
+            v = batch[f"_v{i}"].to_numpy()
+            isnull = batch[f"_null{i}"].to_numpy().astype(bool)
+            if prev:
+                c_v, c_null, c_nan = prev[1 + 3 * i], prev[2 + 3 * i], prev[3 + 3 * i]
+            else:
+                c_v, c_null, c_nan = None, True, False
+            if a.kind == "count":
+                base = int(c_v or 0)
+                cum = base + np.cumsum((~isnull).astype(np.int64))
+                before = np.concatenate([[base], cum[:-1]])
+                inc_vals, exc_vals = pd.array(cum, dtype="Int64"), pd.array(before, dtype="Int64")
+                changed |= cum != before
+                new_state += [int(cum[-1]), False, False]
+            else:
+                inc_vals, exc_vals, st, moved = _running_max(v, isnull, c_v, c_null, c_nan, a.dtype)
+                changed |= moved
+                new_state += st
+            incl.append(inc_vals)
+            excl.append(exc_vals)
+        new_state.append(_format_hwm(hwm))
+        state.update(tuple(new_state))
+
+        names = [a.name for a in self.aggs]
+        if self.mode == "running":
+            frame = pd.DataFrame({**out, **keys, **dict(zip(names, incl))})
+            yield frame[[f.name for f in self.output_schema().fields]]
+            return
+        sel = np.flatnonzero(changed)
+        adds = pd.DataFrame({**{k: v[sel] for k, v in out.items()}, **{k: [key[i]] * len(sel) for i, (k, _) in enumerate(self.keys)}})
+        for nm, vals in zip(names, incl):
+            adds[nm] = vals[sel]
+        if self.mode == "upsert":
+            yield adds[[f.name for f in self.output_schema().fields]]
+            return
+        adds["is_add"] = True
+        rsel = np.flatnonzero(changed & (rows_prev > 0))
+        rets = pd.DataFrame({**{k: v[rsel] for k, v in out.items()}, **{k: [key[i]] * len(rsel) for i, (k, _) in enumerate(self.keys)}})
+        for nm, vals in zip(names, excl):
+            rets[nm] = vals[rsel]
+        rets["is_add"] = False
+        frame = pd.concat([rets, adds], ignore_index=True)
+        yield frame[[f.name for f in self.output_schema().fields]]
+
+
+def _running_max(v, isnull, c_v, c_null, c_nan, dtype):
+    """Running max (inclusive, exclusive), new state and per-row change flags."""
+    n = len(v)
+    if dtype == "double":
+        vf = v.astype(np.float64)
+        isnan = np.isnan(vf) & ~isnull
+        num = np.where(isnull | isnan, -np.inf, vf)
+        seed_num = -np.inf if (c_null or c_nan or c_v is None) else float(c_v)
+        cm = np.maximum.accumulate(np.concatenate([[seed_num], num]))
+        nan_seen = np.logical_or.accumulate(np.concatenate([[bool(c_nan)], isnan]))
+        any_seen = np.logical_or.accumulate(np.concatenate([[not c_null], ~isnull]))
+        vals = np.where(nan_seen, np.nan, cm)
+        res = pd.array(vals, dtype="Float64")
+        res[~any_seen] = pd.NA
+        inc, exc = res[1:], res[:n]
+        same = (any_seen[1:] == any_seen[:n]) & (nan_seen[1:] == nan_seen[:n]) & ((cm[1:] == cm[:n]) | nan_seen[1:])
+        last_null = not any_seen[-1]
+        state = [None if last_null else (float("nan") if nan_seen[-1] else float(cm[-1])), bool(last_null), bool(nan_seen[-1])]
+        return inc, exc, state, ~same
+    vi = v.astype(np.int64)
+    lo = np.iinfo(np.int64).min
+    num = np.where(isnull, lo, vi)
+    seed = lo if (c_null or c_v is None) else int(c_v)
+    cm = np.maximum.accumulate(np.concatenate([[seed], num]))
+    any_seen = np.logical_or.accumulate(np.concatenate([[not c_null], ~isnull]))
+    res = pd.array(cm, dtype="Int64")
+    res[~any_seen] = pd.NA
+    inc, exc = res[1:], res[:n]
+    same = (any_seen[1:] == any_seen[:n]) & (cm[1:] == cm[:n])
+    last_null = not any_seen[-1]
+    return inc, exc, [None if last_null else int(cm[-1]), bool(last_null), False], ~same
+
+
+def _parse_hwm(text: str | None) -> dict[int, int]:
+    if not text:
+        return {}
+    return {int(p): int(o) for p, o in (item.split(":") for item in text.split(","))}
+
+
+def _format_hwm(hwm: dict[int, int]) -> str:
+    return ",".join(f"{p}:{o}" for p, o in sorted(hwm.items()))
