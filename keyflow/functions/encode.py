@@ -60,7 +60,8 @@ def avro_long_hex(n: Column) -> Column:
     groups = []
     for i in range(10):
         rest = F.shiftrightunsigned(zz, 7 * i)
-        more = F.shiftrightunsigned(zz, 7 * (i + 1)) != 0
+        # Shifts of 64 or more wrap around in the JVM: the tenth group is last.
+        more = (F.shiftrightunsigned(zz, 7 * (i + 1)) != 0) if 7 * (i + 1) < 64 else F.lit(False)
         byte = (rest.bitwiseAND(F.lit(0x7F))).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         present = F.lit(True) if i == 0 else (rest != 0)
         groups.append(F.when(present, _byte_hex(byte)).otherwise(F.lit("")))

@@ -36,18 +36,22 @@ KEY = "_scan_key"
 
 @dataclass(frozen=True)
 class Agg:
-    """One running aggregate: output name, kind and input expression.
+    """One running aggregate: output name, kind and input column.
 
     ``count`` counts non-NULL inputs, ``sum`` adds them (NULL counts as 0),
     ``max`` keeps the largest non-NULL input (NaN ranks above every number).
+    A ``column`` of None counts rows.
     """
 
     name: str
     kind: str
-    expr: Column
+    column: str | None
 
+    def expr(self) -> Column:
+        return F.col(self.column) if self.column else F.lit(1)
 
-_ROWS = Agg("_rows", "count", F.lit(1))
+
+_ROWS = Agg("_rows", "count", None)
 
 
 def _local(kind: str, col: str, frame) -> Column:
@@ -123,7 +127,7 @@ def keyed_scan(
         for n, e in zip(names, exprs):
             base = base.withColumn(n, e)
     for i, s in enumerate(specs):
-        base = base.withColumn(f"_scan_a{i}", s.expr)
+        base = base.withColumn(f"_scan_a{i}", s.expr())
 
     # 1. Running state inside (key, finest chunk).
     w = Window.partitionBy(KEY, *level_names[0]).orderBy(*order)

@@ -18,8 +18,8 @@ from keyflow.operators.scan import Agg, keyed_scan
 from keyflow.plans.sensor_topic import TOPIC_ORDER, topic_levels
 from keyflow.sources import tables
 
-PERSON_AGGS = [Agg("cnt", "count", F.col("user_name")), Agg("max_ts", "max", F.col("ts"))]
-UID_AGGS = [Agg("ct", "count", F.col("user_id"))]
+PERSON_AGGS = [Agg("cnt", "count", "user_name"), Agg("max_ts", "max", "ts")]
+UID_AGGS = [Agg("ct", "count", "user_id")]
 UID_PATTERN = "uid_%"
 
 # The SQL variant of the person job: named events per user.

@@ -33,7 +33,7 @@ from keyflow.sinks.index import bulk_bodies, index_docs
 from keyflow.sources import tables
 from keyflow.sources.landing import with_file_ordinal
 
-SENSOR_AGGS = [Agg("cnt", "count", F.col("id")), Agg("max_temp", "max", F.col("temp"))]
+SENSOR_AGGS = [Agg("cnt", "count", "id"), Agg("max_temp", "max", "temp")]
 
 # The stats query in SQL, over a registered view of decoded readings.
 SENSOR_STATS_SQL = "SELECT id, count(id) AS cnt, max(temp) AS max_temp FROM {view} GROUP BY id"
@@ -100,7 +100,7 @@ def stats_per_file(rows: DataFrame) -> DataFrame:
     per_file = rows.groupBy("id", "path").agg(F.count("id").alias("_c"), F.max("temp").alias("_m"))
     ordered = with_file_ordinal(per_file)
     levels = [[F.shiftright("fid", 10)], [F.shiftright("fid", 20)], [F.shiftright("fid", 30)]]
-    aggs = [Agg("cnt", "sum", F.col("_c")), Agg("max_temp", "max", F.col("_m"))]
+    aggs = [Agg("cnt", "sum", "_c"), Agg("max_temp", "max", "_m")]
     return keyed_scan(ordered, ["id"], ["fid"], levels, aggs).select("path", "id", "cnt", "max_temp")
 
 
@@ -310,7 +310,7 @@ def late_readings(rows: DataFrame) -> DataFrame:
     timed = with_file_ordinal(rows.where(F.col("id").isNotNull() & F.col("ts").isNotNull()))
     states = keyed_scan(
         timed, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no")),
-        [Agg("max_ts", "max", F.col("ts"))],
+        [Agg("max_ts", "max", "ts")],
     )
     lateness = F.when(F.col("ts") < F.col("max_ts_prev"), F.col("max_ts_prev") - F.col("ts"))
     return states.groupBy("id").agg(

@@ -15,7 +15,7 @@ from keyflow.functions.text import tokens
 from keyflow.operators.scan import Agg, keyed_scan, numeric_levels
 from keyflow.sources import tables
 
-WORD_AGGS = [Agg("cnt", "count", F.lit(1))]
+WORD_AGGS = [Agg("cnt", "count", None)]
 
 # Heavy hitters: words at or above this share of all tokens.
 HEAVY_SHARE = 0.001

@@ -72,6 +72,14 @@ class ChangelogSpec:
             fields.append(T.StructField(a.name, T.LongType() if a.kind == "count" else _spark_type(a.dtype)))
         return T.StructType(fields)
 
+    def _nan_flags(self) -> list[str]:
+        """Double maxima travel with a NaN flag: Arrow turns a pandas NaN into NULL."""
+        return [a.name for a in self.aggs if a.kind == "max" and a.dtype == "double"]
+
+    def _wire_schema(self) -> T.StructType:
+        fields = list(self.output_schema().fields)
+        return T.StructType(fields + [T.StructField(f"_nan_{n}", T.BooleanType()) for n in self._nan_flags()])
+
     def state_schema(self) -> T.StructType:
         fields = [T.StructField("rows", T.LongType())]
         for i, a in enumerate(self.aggs):
@@ -96,13 +104,22 @@ class ChangelogSpec:
                 cols.append(F.coalesce(F.col(a.column), zero).alias(f"_v{i}"))
             cols.append(F.col(a.column).isNull().alias(f"_null{i}"))
         prepared = stream.select(*cols)
-        return prepared.groupBy(*[n for n, _ in self.keys]).applyInPandasWithState(
+        wire = prepared.groupBy(*[n for n, _ in self.keys]).applyInPandasWithState(
             self._fold,
-            self.output_schema(),
+            self._wire_schema(),
             self.state_schema(),
             "append",
             GroupStateTimeout.NoTimeout,
         )
+        flags = set(self._nan_flags())
+        return wire.select(
+            *[
+                F.when(F.col(f"_nan_{f.name}"), F.lit(float("nan"))).otherwise(F.col(f.name)).alias(f.name)
+                if f.name in flags
+                else F.col(f.name)
+                for f in self.output_schema().fields
+            ]
+        )
 
     # --- per-key fold ----------------------------------------------------
     def _fold(self, key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -154,16 +171,17 @@ class ChangelogSpec:
         state.update(tuple(new_state))
 
         names = [a.name for a in self.aggs]
+        wire = [f.name for f in self._wire_schema().fields]
         if self.mode == "running":
-            frame = pd.DataFrame({**out, **keys, **dict(zip(names, incl))})
-            yield frame[[f.name for f in self.output_schema().fields]]
+            frame = _split_nan(pd.DataFrame({**out, **keys, **dict(zip(names, incl))}), self._nan_flags())
+            yield frame[wire]
             return
         sel = np.flatnonzero(changed)
         adds = pd.DataFrame({**{k: v[sel] for k, v in out.items()}, **{k: [key[i]] * len(sel) for i, (k, _) in enumerate(self.keys)}})
         for nm, vals in zip(names, incl):
             adds[nm] = vals[sel]
         if self.mode == "upsert":
-            yield adds[[f.name for f in self.output_schema().fields]]
+            yield _split_nan(adds, self._nan_flags())[wire]
             return
         adds["is_add"] = True
         rsel = np.flatnonzero(changed & (rows_prev > 0))
@@ -171,8 +189,22 @@ class ChangelogSpec:
         for nm, vals in zip(names, excl):
             rets[nm] = vals[rsel]
         rets["is_add"] = False
-        frame = pd.concat([rets, adds], ignore_index=True)
-        yield frame[[f.name for f in self.output_schema().fields]]
+        frame = pd.concat([_split_nan(rets, self._nan_flags()), _split_nan(adds, self._nan_flags())], ignore_index=True)
+        yield frame[wire]
+
+
+def _split_nan(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    """Move NaN out of double columns into ``_nan_<name>`` flags (NULL stays NULL)."""
+    for name in names:
+        col = frame[name]
+        values = col.to_numpy(dtype="float64", na_value=np.nan) if hasattr(col, "array") else np.asarray(col, dtype="float64")
+        nulls = col.isna().to_numpy() if not isinstance(col.dtype, np.dtype) else np.zeros(len(col), bool)
+        flag = np.isnan(values) & ~nulls
+        frame[f"_nan_{name}"] = flag
+        fixed = pd.array(np.where(flag, 0.0, values), dtype="Float64")
+        fixed[nulls] = pd.NA
+        frame[name] = fixed
+    return frame
 
 
 def _running_max(v, isnull, c_v, c_null, c_nan, dtype):
@@ -187,8 +219,7 @@ def _running_max(v, isnull, c_v, c_null, c_nan, dtype):
         nan_seen = np.logical_or.accumulate(np.concatenate([[bool(c_nan)], isnan]))
         any_seen = np.logical_or.accumulate(np.concatenate([[not c_null], ~isnull]))
         vals = np.where(nan_seen, np.nan, cm)
-        res = pd.array(vals, dtype="Float64")
-        res[~any_seen] = pd.NA
+        res = pd.arrays.FloatingArray(vals, ~any_seen)
         inc, exc = res[1:], res[:n]
         same = (any_seen[1:] == any_seen[:n]) & (nan_seen[1:] == nan_seen[:n]) & ((cm[1:] == cm[:n]) | nan_seen[1:])
         last_null = not any_seen[-1]
