@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import parse_double, parse_long, strip_space
@@ -87,6 +87,37 @@ def lenient_columns(text: Column, schema: tuple[FieldSpec, ...]) -> list[Column]
     return [typed_field(fields, i + 1, spec).alias(spec.name) for i, spec in enumerate(schema)]
 
 
+def decode_staged(df: DataFrame, text_col: str, schema: tuple[FieldSpec, ...], keep: list[str]) -> DataFrame:
+    """Lenient decoding in stages, each costly expression evaluated once per row.
+
+    The record is split once into an array column, the raw fields are taken
+    out of it once, and only then trimmed and parsed; Catalyst keeps the
+    stages apart because an expensive expression used several times is not
+    inlined.  Keeps the records lenient decoding keeps.
+    """
+    width = len(schema)
+    split = df.select(*keep, F.col(text_col).alias("_text"), split_fields(F.col(text_col)).alias("_f"))
+    kept = split.where((~is_blank(F.col("_text"))) & (F.size("_f") <= width))
+    raw = kept.select(*keep, *[field(F.col("_f"), i + 1).alias(f"_r{i}") for i in range(width)])
+    stripped = raw.select(
+        *keep,
+        *[
+            (F.col(f"_r{i}") if spec.kind == "string" else strip_space(F.col(f"_r{i}"))).alias(f"_r{i}")
+            for i, spec in enumerate(schema)
+        ],
+    )
+    typed = []
+    for i, spec in enumerate(schema):
+        c = F.col(f"_r{i}")
+        if spec.kind == "string":
+            typed.append(empty_to_null(c).alias(spec.name))
+        elif spec.kind == "long":
+            typed.append(parse_long(c).alias(spec.name))
+        else:
+            typed.append(parse_double(c).alias(spec.name))
+    return stripped.select(*keep, *typed)
+
+
 def lenient_keep(text: Column, width: int) -> Column:
     """Whether lenient decoding keeps a record: not blank and not too wide."""
     return (~is_blank(text)) & (F.size(split_fields(text)) <= width)

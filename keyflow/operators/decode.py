@@ -19,11 +19,7 @@ from keyflow.sources.topic import distinct_messages, utf8_text
 def decode_lines(lines: DataFrame, schema=csv.SENSOR_SCHEMA, keep=("path", "line_no")) -> DataFrame:
     """Landed lines (path, line_no, line) to readings, leniently."""
     text = csv.drop_trailing_cr(F.col("line"))
-    return (
-        lines.select(*keep, text.alias("_text"))
-        .where(csv.lenient_keep(F.col("_text"), len(schema)))
-        .select(*keep, *csv.lenient_columns(F.col("_text"), schema))
-    )
+    return csv.decode_staged(lines.select(*keep, text.alias("_line")), "_line", schema, list(keep))
 
 
 def message_text(messages: DataFrame, keep=("partition", "offset"), dedupe: bool = True) -> DataFrame:
@@ -50,11 +46,12 @@ def decode_messages(
     NULL values (tombstones) are dropped; with ``comments`` so are messages
     starting with ``#``.
     """
-    texts = message_text(messages, dedupe=dedupe)
-    reason = csv.lenient_drop_reason(F.col("_text"), len(schema), comments)
+    texts = message_text(messages, dedupe=dedupe).where(F.col("_text").isNotNull())
+    if comments:
+        texts = texts.where(~F.col("_text").startswith("#"))
     extra = ["msg_time"] if with_time else []
-    return texts.where(reason.isNull()).select(
-        "partition", "offset", *csv.lenient_columns(F.col("_text"), schema), *extra
+    return csv.decode_staged(texts, "_text", schema, ["partition", "offset", *extra]).select(
+        "partition", "offset", *[spec.name for spec in schema], *extra
     )
 
 
@@ -67,21 +64,34 @@ def message_rejects(messages: DataFrame, width: int = 3, comments: bool = False)
     )
 
 
-def line_reason(text: F.Column) -> F.Column:
-    """First data-quality finding of a landed sensor line under lenient rules."""
-    fields = csv.split_fields(text)
-    n = F.size(fields)
-    ts = strip_space(csv.field(fields, 2))
-    temp = strip_space(csv.field(fields, 3))
-    return (
-        F.when(csv.is_blank(text), F.lit("blank"))
-        .when(n > 3, F.lit("too_many_fields"))
-        .when(n < 3, F.lit("missing_fields"))
-        .when(csv.field(fields, 1) == "", F.lit("null_id"))
-        .when(parse_long(ts).isNull(), F.lit("bad_ts"))
-        .when(parse_double(temp).isNull(), F.lit("bad_temp"))
+def line_reasons(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Lines with ``reason``, their first data-quality finding under lenient rules.
+
+    'blank', 'too_many_fields', 'missing_fields', 'null_id', 'bad_ts',
+    'bad_temp' or 'ok'.  The line is split once (see ``decode_staged``).
+    """
+    text = csv.drop_trailing_cr(F.col("line"))
+    split = lines.select(*keep, text.alias("_text")).select(
+        *keep, "_text", csv.split_fields(F.col("_text")).alias("_f")
+    )
+    fields = split.select(
+        *keep,
+        csv.is_blank(F.col("_text")).alias("_blank"),
+        F.size("_f").alias("_n"),
+        csv.field(F.col("_f"), 1).alias("_id"),
+        strip_space(csv.field(F.col("_f"), 2)).alias("_ts"),
+        strip_space(csv.field(F.col("_f"), 3)).alias("_temp"),
+    )
+    reason = (
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_n") > 3, F.lit("too_many_fields"))
+        .when(F.col("_n") < 3, F.lit("missing_fields"))
+        .when(F.col("_id") == "", F.lit("null_id"))
+        .when(parse_long(F.col("_ts")).isNull(), F.lit("bad_ts"))
+        .when(parse_double(F.col("_temp")).isNull(), F.lit("bad_temp"))
         .otherwise(F.lit("ok"))
     )
+    return fields.select(*keep, reason.alias("reason"))
 
 
 # --- Plain comma split, as the processing-time job parses lines -------------

@@ -138,9 +138,11 @@ def keyed_scan(
         local = local.withColumn(f"_scan_in{i}", _local(s.kind, f"_scan_a{i}", incl))
         local = local.withColumn(f"_scan_ex{i}", _local(s.kind, f"_scan_a{i}", excl))
 
-    # 2. Partials per (key, chunk) at every level.
+    # 2. Partials per (key, chunk) at every level.  The first level reads the
+    # rows after the window's shuffle, which is already clustered by (key,
+    # finest chunk), so the input is decoded and shuffled only once.
     partials = [
-        base.groupBy(KEY, *all_level_cols).agg(
+        local.groupBy(KEY, *all_level_cols).agg(
             *[_partial(s.kind, f"_scan_a{i}").alias(f"_scan_p{i}") for i, s in enumerate(specs)]
         )
     ]

@@ -24,7 +24,7 @@ from keyflow.functions.encode import (
 )
 from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import retract_log
-from keyflow.operators.decode import decode_lines, line_reason, plain_columns, plain_reason
+from keyflow.operators.decode import decode_lines, line_reasons, plain_columns, plain_reason
 from keyflow.operators.scan import Agg, file_levels, keyed_scan
 from keyflow.session import scratch_path
 from keyflow.sinks import files as file_sink
@@ -63,21 +63,23 @@ def sensor_stats_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensor_stats(sensor_csv_decode(spark, base_dir))
 
 
-def sensor_states(rows: DataFrame) -> DataFrame:
+def sensor_states(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Readings with their sensor's state before and after, in (path, line_no) order."""
-    ordered = with_file_ordinal(rows)
+    ordered = with_file_ordinal(rows, paths=paths)
     return keyed_scan(ordered, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no")), SENSOR_AGGS)
 
 
 def sensor_running_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-record upsert log: each reading's new count and maximum for its sensor."""
-    states = sensor_states(sensor_csv_decode(spark, base_dir))
+    lines = tables.sensor_files(spark, base_dir)
+    states = sensor_states(readings(lines), lines.select("path"))
     return states.select("path", "line_no", "id", "cnt", "max_temp")
 
 
 def sensor_retract_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retract changelog of sensor stats over landed files."""
-    states = sensor_states(sensor_csv_decode(spark, base_dir))
+    lines = tables.sensor_files(spark, base_dir)
+    states = sensor_states(readings(lines), lines.select("path"))
     return retract_log(states, ["path", "line_no"], ["id"], SENSOR_AGGS)
 
 
@@ -297,8 +299,7 @@ def sensor_proctime_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file and reason, how many lines lenient decoding drops or degrades."""
     lines = tables.sensor_files(spark, base_dir)
-    reason = line_reason(csv.drop_trailing_cr(F.col("line")))
-    return lines.groupBy("path", reason.alias("reason")).agg(F.count("*").alias("lines"))
+    return line_reasons(lines, ["path"]).groupBy("path", "reason").agg(F.count("*").alias("lines"))
 
 
 def late_readings(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from keyflow.functions import csv
-from keyflow.operators.decode import decode_lines, line_reason, plain_columns, plain_reason
+from keyflow.operators.decode import decode_lines, line_reasons, plain_columns, plain_reason
 
 
 def _decode(spark, lines):
@@ -58,9 +58,9 @@ def test_field_split_keeps_empty_fields(spark):
 
 def test_line_reasons(spark):
     df = spark.createDataFrame(
-        [(" ",), ("a,1,2,3",), ("a,1",), (",1,2",), ("a,x,2",), ("a,1,x",), ("a,1,2",)], "t string"
+        [(i, t) for i, t in enumerate([" ", "a,1,2,3", "a,1", ",1,2", "a,x,2", "a,1,x", "a,1,2"])], "n int, line string"
     )
-    got = [r[0] for r in df.select(line_reason(F.col("t"))).collect()]
+    got = [r["reason"] for r in sorted(line_reasons(df, ["n"]).collect())]
     assert got == ["blank", "too_many_fields", "missing_fields", "null_id", "bad_ts", "bad_temp", "ok"]
 
 
