@@ -97,7 +97,9 @@ def decode_staged(df: DataFrame, text_col: str, schema: tuple[FieldSpec, ...], k
     """
     width = len(schema)
     split = df.select(*keep, F.col(text_col).alias("_text"), split_fields(F.col(text_col)).alias("_f"))
-    kept = split.where((~is_blank(F.col("_text"))) & (F.size("_f") <= width))
+    # Guarded so the optimizer keeps the split array as one column instead
+    # of inlining the regular expression into this condition.
+    kept = split.where(F.coalesce(F.when(F.spark_partition_id() >= 0, (~is_blank(F.col("_text"))) & (F.size("_f") <= width)), F.lit(False)))
     raw = kept.select(*keep, *[field(F.col("_f"), i + 1).alias(f"_r{i}") for i in range(width)])
     stripped = raw.select(
         *keep,

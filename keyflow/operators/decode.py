@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import csv
 from keyflow.functions.numbers import parse_double, parse_long, strip_space
+from keyflow.operators.rows import keep_rows
 from keyflow.sources.topic import distinct_messages, utf8_text
 
 
@@ -59,9 +60,8 @@ def message_rejects(messages: DataFrame, width: int = 3, comments: bool = False)
     """Messages that lenient decoding drops: partition, offset, reason, value."""
     texts = message_text(messages)
     reason = csv.lenient_drop_reason(F.col("_text"), width, comments)
-    return texts.select("partition", "offset", reason.alias("reason"), F.col("_text").alias("value")).where(
-        F.col("reason").isNotNull()
-    )
+    tagged = texts.select("partition", "offset", reason.alias("reason"), F.col("_text").alias("value"))
+    return keep_rows(tagged, F.col("reason").isNotNull())
 
 
 def line_reasons(lines: DataFrame, keep: list[str]) -> DataFrame:

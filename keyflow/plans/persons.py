@@ -14,6 +14,7 @@ from keyflow.functions.encode import avro_long_hex, avro_string_hex, csv_value,
 from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
+from keyflow.operators.rows import keep_rows
 from keyflow.operators.scan import Agg, keyed_scan
 from keyflow.plans.sensor_topic import TOPIC_ORDER, topic_levels
 from keyflow.sources import tables
@@ -84,7 +85,7 @@ def person_retract_print_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uid_events(events: DataFrame) -> DataFrame:
     """Events whose user_id matches LIKE 'uid_%' (case-sensitive; NULL never matches)."""
-    return events.where(F.col("user_id").like(UID_PATTERN))
+    return keep_rows(events, F.col("user_id").like(UID_PATTERN))
 
 
 def uid_counts(events: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def uid_upsert_avro_value(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per message-time hour: exact event count and estimated distinct users (HLL++)."""
-    named = events.where(F.col("user_id").isNotNull())
+    named = keep_rows(events, F.col("user_id").isNotNull())
     return named.groupBy(F.date_trunc("hour", F.col("msg_time")).alias("hour")).agg(
         F.count("*").alias("events"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"),

@@ -25,6 +25,7 @@ from keyflow.functions.encode import (
 from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import retract_log
 from keyflow.operators.decode import decode_lines, line_reasons, plain_columns, plain_reason
+from keyflow.operators.rows import keep_rows
 from keyflow.operators.scan import Agg, file_levels, keyed_scan
 from keyflow.session import scratch_path
 from keyflow.sinks import files as file_sink
@@ -115,7 +116,7 @@ def sensor_stats_per_file_batch(spark: SparkSession, base_dir: str) -> DataFrame
 def stats_csv(stats: DataFrame) -> DataFrame:
     """CSV message values ``id,cnt,max_temp`` keyed by id (non-NULL ids)."""
     value = csv_value(F.col("id"), value_text(F.col("cnt"), "bigint"), value_text(F.col("max_temp"), "double"))
-    return stats.where(F.col("id").isNotNull()).select("id", value.alias("value"))
+    return keep_rows(stats, F.col("id").isNotNull()).select("id", value.alias("value"))
 
 
 def sensor_stats_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def stats_avro(stats: DataFrame) -> DataFrame:
         avro_long_hex(F.col("cnt")),
         avro_union_hex(avro_double_hex(F.col("max_temp")), F.col("max_temp")),
     )
-    return stats.where(F.col("id").isNotNull()).select(
+    return keep_rows(stats, F.col("id").isNotNull()).select(
         "id", "cnt", "max_temp", key.alias("key_hex"), value.alias("value_hex")
     )
 
@@ -278,7 +279,7 @@ def proctime_split(lines: DataFrame) -> DataFrame:
 def readings_proctime(lines: DataFrame) -> DataFrame:
     """Valid lines as (path, line_no, id, temperature, timestamp, pt)."""
     judged = proctime_split(lines)
-    return judged.where(F.col("reason").isNull()).select(
+    return keep_rows(judged, F.col("reason").isNull()).select(
         "path", "line_no", *plain_columns(F.col("_text")), file_sink.processing_time().alias("pt")
     )
 
@@ -291,7 +292,7 @@ def sensor_readings_proctime(spark: SparkSession, base_dir: str) -> DataFrame:
 def sensor_proctime_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines the processing-time job cannot split, with the first reason."""
     judged = proctime_split(tables.sensor_files(spark, base_dir))
-    return judged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    return keep_rows(judged, F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
 # --- Data quality ------------------------------------------------------------
@@ -308,7 +309,7 @@ def late_readings(rows: DataFrame) -> DataFrame:
     A reading is late when its ts is below the largest ts of its sensor
     among earlier readings; the running maximum comes from ``keyed_scan``.
     """
-    timed = with_file_ordinal(rows.where(F.col("id").isNotNull() & F.col("ts").isNotNull()))
+    timed = with_file_ordinal(keep_rows(rows, F.col("id").isNotNull() & F.col("ts").isNotNull()))
     states = keyed_scan(
         timed, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no")),
         [Agg("max_ts", "max", "ts")],

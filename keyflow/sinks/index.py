@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.encode import json_doc
+from keyflow.operators.rows import keep_rows
 
 
 def index_docs(stats: DataFrame, index: str, doc_type: str, id_col: str, fields: list[tuple[str, Column]]) -> DataFrame:
@@ -23,7 +24,7 @@ def index_docs(stats: DataFrame, index: str, doc_type: str, id_col: str, fields:
     Rows with a NULL id make no document.
     """
     named = [c.alias(n) for n, c in fields]
-    return stats.where(F.col(id_col).isNotNull()).select(
+    return keep_rows(stats, F.col(id_col).isNotNull()).select(
         F.lit(index).alias("_index"),
         F.lit(doc_type).alias("_type"),
         F.col(id_col).alias("_id"),

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.rows import keep_rows
+
 ID_LIMIT = 20
 
 
@@ -29,8 +31,8 @@ def reject_reason(id_col: str = "id", limit: int = ID_LIMIT) -> F.Column:
 def split_rejects(stats: DataFrame, id_col: str = "id", limit: int = ID_LIMIT) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with a ``reason`` column)."""
     tagged = stats.withColumn("reason", reject_reason(id_col, limit))
-    accepted = tagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = tagged.where(F.col("reason").isNotNull())
+    accepted = keep_rows(tagged, F.col("reason").isNull()).drop("reason")
+    rejected = keep_rows(tagged, F.col("reason").isNotNull())
     return accepted, rejected
 
 
