@@ -38,8 +38,9 @@ KEY = "_scan_key"
 class Agg:
     """One running aggregate: output name, kind and input column.
 
-    ``count`` counts non-NULL inputs, ``sum`` adds them (NULL counts as 0),
-    ``max`` keeps the largest non-NULL input (NaN ranks above every number).
+    ``count`` counts non-NULL inputs, ``sum`` adds non-negative inputs (NULL
+    counts as 0), ``max`` keeps the largest non-NULL input (NaN ranks above
+    every number).
     A ``column`` of None counts rows.
     """
 
@@ -64,14 +65,6 @@ def _local(kind: str, col: str, frame) -> Column:
     raise ValueError(kind)
 
 
-def _partial(kind: str, col: str) -> Column:
-    if kind == "count":
-        return F.count(col)
-    if kind == "sum":
-        return F.coalesce(F.sum(col), F.lit(0))
-    return F.max(col)
-
-
 def _merge(kind: str, col: str) -> Column:
     """Combine already-aggregated partials of a lower level."""
     if kind in ("count", "sum"):
@@ -138,12 +131,13 @@ def keyed_scan(
         local = local.withColumn(f"_scan_in{i}", _local(s.kind, f"_scan_a{i}", incl))
         local = local.withColumn(f"_scan_ex{i}", _local(s.kind, f"_scan_a{i}", excl))
 
-    # 2. Partials per (key, chunk) at every level.  The first level reads the
-    # rows after the window's shuffle, which is already clustered by (key,
-    # finest chunk), so the input is decoded and shuffled only once.
+    # 2. Partials per (key, chunk) at every level.  The finest level is read
+    # off the window's running columns (a running count or max ends at the
+    # chunk total), so it reuses the rows already clustered by (key, finest
+    # chunk): no second pass over the input and no extra shuffle.
     partials = [
         local.groupBy(KEY, *all_level_cols).agg(
-            *[_partial(s.kind, f"_scan_a{i}").alias(f"_scan_p{i}") for i, s in enumerate(specs)]
+            *[F.max(f"_scan_in{i}").alias(f"_scan_p{i}") for i, _ in enumerate(specs)]
         )
     ]
     for lv in range(1, len(levels)):
@@ -200,20 +194,65 @@ def keyed_scan(
 
 # --- Chunk hierarchies of the arrival orders used by the jobs ---------------
 
-def numeric_levels(prefix: list[Column], position: Column, shifts=(12, 22, 32, 42)) -> list[list[Column]]:
+# Largest number of chunks one window partition may hold at any level.
+FANOUT = 4096
+
+
+def numeric_levels(
+    prefix: list[Column], position: Column, span: int, parts: int = 1, first_shift: int = 12, step: int = 10
+) -> list[list[Column]]:
     """Chunks of a numeric position, optionally inside a prefix (a partition).
 
-    Each level groups 2**shift consecutive positions: 4,096 rows, then 1,024
-    finest chunks per level above.
+    The finest level groups 2**first_shift consecutive positions; each level
+    above groups 2**step chunks of the one below.  Levels are added only
+    while a key could touch more than ``FANOUT`` chunks at the top, given
+    ``span`` (largest position range within a prefix value) and ``parts``
+    (number of prefix values), so small inputs run one level and large ones
+    stay bounded.
     """
+    shifts = [first_shift]
+    while parts * ((max(span, 0) >> shifts[-1]) + 1) > FANOUT:
+        shifts.append(shifts[-1] + step)
+    return shift_levels(prefix, position, shifts)
+
+
+def shift_levels(prefix: list[Column], position: Column, shifts) -> list[list[Column]]:
+    """Chunk levels of 2**shift consecutive positions, for the given shifts."""
     return [prefix + [F.shiftright(position, s)] for s in shifts]
 
 
-def file_levels(file_ordinal: Column, line_no: Column) -> list[list[Column]]:
-    """Chunks of (file, line) order: 4,096-line pieces, then runs of files."""
-    return [
-        [file_ordinal, F.shiftright(line_no, 12)],
-        [F.shiftright(file_ordinal, 10)],
-        [F.shiftright(file_ordinal, 20)],
-        [F.shiftright(file_ordinal, 30)],
-    ]
+def position_span(df: DataFrame, position: str, prefix: list[str] | None = None) -> tuple[int, int]:
+    """(number of prefix values, largest position range within one of them)."""
+    prefix = prefix or []
+    if prefix:
+        ranges = df.groupBy(*prefix).agg((F.max(position) - F.min(position)).alias("_r"))
+        row = ranges.agg(F.count("*").alias("n"), F.max("_r").alias("r")).first()
+    else:
+        row = df.agg(F.lit(1).alias("n"), (F.max(position) - F.min(position)).alias("r")).first()
+    return int(row["n"] or 1), int(row["r"] or 0)
+
+
+def file_levels(file_ordinal: Column, line_no: Column, n_files: int, lines_shift: int = 12) -> list[list[Column]]:
+    """Chunks of (file, line) order: pieces of 4,096 lines, then runs of files.
+
+    File ordinals grow with the path but are not dense (a sorted partition's
+    index sits in the high bits), so each run level groups 1,024 ordinals;
+    runs are added while the files could exceed ``FANOUT`` chunks per key.
+    """
+    levels = [[file_ordinal, F.shiftright(line_no, lines_shift)]]
+    shift, top = 0, n_files
+    while top > FANOUT:
+        shift += 10
+        levels.append([F.shiftright(file_ordinal, shift)])
+        top = (n_files >> shift) + 1 + (n_files >> 20)
+    return levels
+
+
+def file_run_levels(file_ordinal: Column, n_files: int) -> list[list[Column]]:
+    """Chunks of file order alone (rows already one per file and key)."""
+    levels = [[F.shiftright(file_ordinal, 10)]]
+    shift = 10
+    while (n_files >> shift) + 1 + (n_files >> 20) > FANOUT:
+        shift += 10
+        levels.append([F.shiftright(file_ordinal, shift)])
+    return levels

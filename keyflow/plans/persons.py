@@ -58,18 +58,20 @@ def person_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql(PERSON_NAME_COUNTS_SQL.format(view=view))
 
 
-def person_states(events: DataFrame) -> DataFrame:
-    return keyed_scan(events, ["user_id"], TOPIC_ORDER, topic_levels(), PERSON_AGGS)
+def person_states(events: DataFrame, messages: DataFrame) -> DataFrame:
+    return keyed_scan(events, ["user_id"], TOPIC_ORDER, topic_levels(messages), PERSON_AGGS)
 
 
 def person_stats_retract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retract changelog of per-user stats over the person topic."""
-    return retract_log(person_states(person_topic_decode(spark, base_dir)), TOPIC_ORDER, ["user_id"], PERSON_AGGS)
+    messages = tables.person_topic(spark, base_dir)
+    return retract_log(person_states(person_events(messages), messages), TOPIC_ORDER, ["user_id"], PERSON_AGGS)
 
 
 def person_upsert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-record upsert log: each event that changes its user's stats."""
-    return upsert_log(person_states(person_topic_decode(spark, base_dir)), TOPIC_ORDER + ["user_id"], PERSON_AGGS)
+    messages = tables.person_topic(spark, base_dir)
+    return upsert_log(person_states(person_events(messages), messages), TOPIC_ORDER + ["user_id"], PERSON_AGGS)
 
 
 def person_retract_print_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,8 +96,9 @@ def uid_counts(events: DataFrame) -> DataFrame:
 
 def uid_counts_retract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retract changelog of per-user event counts for ids matching LIKE 'uid_%'."""
-    events = uid_events(person_topic_decode(spark, base_dir))
-    states = keyed_scan(events, ["user_id"], TOPIC_ORDER, topic_levels(), UID_AGGS)
+    messages = tables.person_topic(spark, base_dir)
+    events = uid_events(person_events(messages))
+    states = keyed_scan(events, ["user_id"], TOPIC_ORDER, topic_levels(messages), UID_AGGS)
     return retract_log(states, TOPIC_ORDER, ["user_id"], UID_AGGS)
 
 

@@ -26,7 +26,7 @@ from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import retract_log
 from keyflow.operators.decode import decode_lines, line_reasons, plain_columns, plain_reason
 from keyflow.operators.rows import keep_rows
-from keyflow.operators.scan import Agg, file_levels, keyed_scan
+from keyflow.operators.scan import Agg, file_levels, file_run_levels, keyed_scan
 from keyflow.session import scratch_path
 from keyflow.sinks import files as file_sink
 from keyflow.sinks import jdbc
@@ -66,8 +66,9 @@ def sensor_stats_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_states(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Readings with their sensor's state before and after, in (path, line_no) order."""
-    ordered = with_file_ordinal(rows, paths=paths)
-    return keyed_scan(ordered, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no")), SENSOR_AGGS)
+    ordered, n_files = with_file_ordinal(rows, paths=paths)
+    levels = file_levels(F.col("fid"), F.col("line_no"), n_files)
+    return keyed_scan(ordered, ["id"], ["fid", "line_no"], levels, SENSOR_AGGS)
 
 
 def sensor_running_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,21 +95,22 @@ def sensor_retract_print_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensor_retract_lines(sensor_retract_files(spark, base_dir))
 
 
-def stats_per_file(rows: DataFrame) -> DataFrame:
+def stats_per_file(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """State of each sensor after each file that has its readings, in path order.
 
     What a continuous aggregate in update mode emits when every micro-batch
     takes one file.  Per (id, path) partials are scanned in file order.
     """
     per_file = rows.groupBy("id", "path").agg(F.count("id").alias("_c"), F.max("temp").alias("_m"))
-    ordered = with_file_ordinal(per_file)
-    levels = [[F.shiftright("fid", 10)], [F.shiftright("fid", 20)], [F.shiftright("fid", 30)]]
+    ordered, n_files = with_file_ordinal(per_file, paths=paths)
+    levels = file_run_levels(F.col("fid"), n_files)
     aggs = [Agg("cnt", "sum", "_c"), Agg("max_temp", "max", "_m")]
     return keyed_scan(ordered, ["id"], ["fid"], levels, aggs).select("path", "id", "cnt", "max_temp")
 
 
 def sensor_stats_per_file_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stats_per_file(sensor_csv_decode(spark, base_dir))
+    lines = tables.sensor_files(spark, base_dir)
+    return stats_per_file(readings(lines), lines.select("path"))
 
 
 # --- Encoders ----------------------------------------------------------------
@@ -303,15 +305,15 @@ def decode_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_reasons(lines, ["path"]).groupBy("path", "reason").agg(F.count("*").alias("lines"))
 
 
-def late_readings(rows: DataFrame) -> DataFrame:
+def late_readings(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Per sensor: readings, late ones, largest lateness, first and last ts.
 
     A reading is late when its ts is below the largest ts of its sensor
     among earlier readings; the running maximum comes from ``keyed_scan``.
     """
-    timed = with_file_ordinal(keep_rows(rows, F.col("id").isNotNull() & F.col("ts").isNotNull()))
+    timed, n_files = with_file_ordinal(keep_rows(rows, F.col("id").isNotNull() & F.col("ts").isNotNull()), paths=paths)
     states = keyed_scan(
-        timed, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no")),
+        timed, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no"), n_files),
         [Agg("max_ts", "max", "ts")],
     )
     lateness = F.when(F.col("ts") < F.col("max_ts_prev"), F.col("max_ts_prev") - F.col("ts"))
@@ -325,7 +327,8 @@ def late_readings(rows: DataFrame) -> DataFrame:
 
 
 def late_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return late_readings(sensor_csv_decode(spark, base_dir))
+    lines = tables.sensor_files(spark, base_dir)
+    return late_readings(readings(lines), lines.select("path"))
 
 
 # --- Reference SQL (DuckDB) over the sensor_files table --------------------------

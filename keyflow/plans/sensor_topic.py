@@ -14,15 +14,17 @@ from keyflow.functions.encode import csv_value, value_text
 from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import fold_retract, retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
-from keyflow.operators.scan import keyed_scan, numeric_levels
+from keyflow.operators.scan import keyed_scan, numeric_levels, position_span
 from keyflow.plans.sensor_files import SENSOR_AGGS, sensor_csv_decode, sensor_stats
 from keyflow.sources import tables
 
 TOPIC_ORDER = ["partition", "offset"]
 
 
-def topic_levels():
-    return numeric_levels([F.col("partition")], F.col("offset"))
+def topic_levels(messages: DataFrame):
+    """Chunk levels of (partition, offset) order, sized from the raw messages."""
+    parts, span = position_span(messages, "offset", ["partition"])
+    return numeric_levels([F.col("partition")], F.col("offset"), span, parts)
 
 
 def topic_readings(messages: DataFrame) -> DataFrame:
@@ -40,18 +42,20 @@ def sensor_stats_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensor_stats(sensor_topic_decode(spark, base_dir))
 
 
-def topic_states(readings: DataFrame) -> DataFrame:
-    return keyed_scan(readings, ["id"], TOPIC_ORDER, topic_levels(), SENSOR_AGGS)
+def topic_states(readings: DataFrame, messages: DataFrame) -> DataFrame:
+    return keyed_scan(readings, ["id"], TOPIC_ORDER, topic_levels(messages), SENSOR_AGGS)
 
 
 def sensor_topic_retract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retract changelog of sensor stats over the topic, from the earliest offset."""
-    return retract_log(topic_states(sensor_topic_decode(spark, base_dir)), TOPIC_ORDER, ["id"], SENSOR_AGGS)
+    messages = tables.sensor_topic(spark, base_dir)
+    return retract_log(topic_states(topic_readings(messages), messages), TOPIC_ORDER, ["id"], SENSOR_AGGS)
 
 
 def sensor_topic_upsert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-record upsert log: the new state of each reading that changes its sensor."""
-    return upsert_log(topic_states(sensor_topic_decode(spark, base_dir)), TOPIC_ORDER + ["id"], SENSOR_AGGS)
+    messages = tables.sensor_topic(spark, base_dir)
+    return upsert_log(topic_states(topic_readings(messages), messages), TOPIC_ORDER + ["id"], SENSOR_AGGS)
 
 
 def retract_messages(log: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.lines import tuple_text
 from keyflow.functions.text import tokens
-from keyflow.operators.scan import Agg, keyed_scan, numeric_levels
+from keyflow.operators.scan import Agg, keyed_scan, numeric_levels, position_span
 from keyflow.sources import tables
 
 WORD_AGGS = [Agg("cnt", "count", None)]
@@ -47,19 +47,22 @@ def word_count_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return word_totals(text_tokens(spark, base_dir))
 
 
-def running_counts(toks: DataFrame) -> DataFrame:
+def running_counts(toks: DataFrame, lines: DataFrame) -> DataFrame:
     """Each token with its word's running count in (seq, pos) order.
 
-    Chunks are 1,024 lines, then 1,024 chunks per level, so a very common
-    word is counted in many tasks and combined through carries.
+    Chunks are 1,024 lines, then 1,024 chunks per level as the stream grows,
+    so a very common word is counted in many tasks and combined through
+    carries.
     """
-    levels = numeric_levels([], F.col("seq"), shifts=(10, 20, 30, 40))
+    _, span = position_span(lines, "seq")
+    levels = numeric_levels([], F.col("seq"), span, first_shift=10)
     return keyed_scan(toks, ["word"], ["seq", "pos"], levels, WORD_AGGS).select("seq", "pos", "word", "cnt")
 
 
 def word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of each word, one result per token in arrival order."""
-    return running_counts(text_tokens(spark, base_dir))
+    lines = tables.text_lines(spark, base_dir)
+    return running_counts(line_tokens(lines), lines)
 
 
 def print_lines(running: DataFrame) -> DataFrame:

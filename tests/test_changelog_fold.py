@@ -3,14 +3,14 @@
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import fold_retract, retract_log
-from keyflow.operators.scan import Agg, keyed_scan, numeric_levels
+from keyflow.operators.scan import Agg, keyed_scan, shift_levels
 
 
 def test_fold_equals_final_state(spark):
     rows = [(0, i, k, float(v)) for i, (k, v) in enumerate([("a", 1), ("b", 5), ("a", 3), (None, 2), ("a", 2), ("b", 9), ("c", 1)])]
     df = spark.createDataFrame(rows, "p int, o bigint, id string, temp double")
     aggs = [Agg("cnt", "count", "id"), Agg("max_temp", "max", "temp")]
-    states = keyed_scan(df, ["id"], ["p", "o"], numeric_levels([F.col("p")], F.col("o"), shifts=(1, 2)), aggs)
+    states = keyed_scan(df, ["id"], ["p", "o"], shift_levels([F.col("p")], F.col("o"), (1, 2)), aggs)
     log = retract_log(states, ["p", "o"], ["id"], aggs)
     # Deliver every message of offset 2 twice, as an at-least-once sink may.
     doubled = log.unionByName(log.where(F.col("o") == 2))

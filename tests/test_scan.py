@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import retract_log, upsert_log
-from keyflow.operators.scan import Agg, keyed_scan, numeric_levels
+from keyflow.operators.scan import Agg, keyed_scan, shift_levels
 
 AGGS = [Agg("cnt", "count", "k"), Agg("mx", "max", "v")]
 
@@ -52,7 +52,7 @@ def test_scan_matches_fold_across_levels(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "p int, o bigint, k string, v double")
     # Tiny chunks so that every level of the hierarchy carries state.
-    levels = numeric_levels([F.col("p")], F.col("o"), shifts=(4, 7, 10))
+    levels = shift_levels([F.col("p")], F.col("o"), (4, 7, 10))
     got = keyed_scan(df, ["k"], ["p", "o"], levels, AGGS).collect()
     expect = _brute(rows)
     assert len(got) == len(rows)
@@ -67,7 +67,7 @@ def test_scan_matches_fold_across_levels(spark):
 def test_retract_and_upsert_logs(spark):
     rows = _rows(seed=11, n=800)
     df = spark.createDataFrame(rows, "p int, o bigint, k string, v double")
-    levels = numeric_levels([F.col("p")], F.col("o"), shifts=(3, 6))
+    levels = shift_levels([F.col("p")], F.col("o"), (3, 6))
     states = keyed_scan(df, ["k"], ["p", "o"], levels, AGGS)
     log = retract_log(states, ["p", "o"], ["k"], AGGS).collect()
     ups = upsert_log(states, ["p", "o", "k"], AGGS).collect()
@@ -97,7 +97,7 @@ def test_sensor_sample_changelog(spark):
     rows = [(i + 1, k, ts, t) for i, (k, ts, t) in enumerate(SAMPLE)]
     df = spark.createDataFrame(rows, "seq bigint, id string, ts bigint, temp double")
     aggs = [Agg("cnt", "count", "id"), Agg("max_temp", "max", "temp")]
-    states = keyed_scan(df, ["id"], ["seq"], numeric_levels([], F.col("seq"), shifts=(2, 4)), aggs)
+    states = keyed_scan(df, ["id"], ["seq"], shift_levels([], F.col("seq"), (2, 4)), aggs)
     log = retract_log(states, ["seq"], ["id"], aggs).collect()
     assert len(log) == 27
     assert sum(1 for r in log if r["is_add"]) == 15
@@ -107,3 +107,16 @@ def test_sensor_sample_changelog(spark):
     ]
     last = {r["id"]: (r["cnt"], r["max_temp"]) for r in states.collect() if r["seq"] in (11, 13, 15)}
     assert last == {"s1": (11, 19.31), "s2": (2, 18.12), "s3": (2, 14.2)}
+
+
+def test_levels_grow_with_the_data(spark):
+    from keyflow.operators.scan import FANOUT, file_levels, numeric_levels
+
+    assert len(numeric_levels([], F.col("seq"), span=60_000)) == 1
+    assert len(numeric_levels([F.col("p")], F.col("o"), span=2**40, parts=64)) >= 3
+    big = numeric_levels([], F.col("seq"), span=2**50, first_shift=10)
+    # The top level holds at most FANOUT chunks of the whole range.
+    top_shift = 10 + 10 * (len(big) - 1)
+    assert (2**50 >> top_shift) + 1 <= FANOUT
+    assert len(file_levels(F.col("fid"), F.col("line_no"), n_files=72)) == 1
+    assert len(file_levels(F.col("fid"), F.col("line_no"), n_files=600_000_000)) >= 3

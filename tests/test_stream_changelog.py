@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import retract_log
-from keyflow.operators.scan import Agg, keyed_scan, numeric_levels
+from keyflow.operators.scan import Agg, keyed_scan, shift_levels
 from keyflow.streaming.changelog_state import ChangelogSpec, StreamAgg
 
 SCHEMA = "p int, o bigint, id string, temp double"
@@ -51,7 +51,7 @@ def test_stream_retract_equals_batch(spark):
 
     batch = spark.createDataFrame(rows, SCHEMA).dropDuplicates(["p", "o"])
     aggs = [Agg("cnt", "count", "id"), Agg("max_temp", "max", "temp")]
-    states = keyed_scan(batch, ["id"], ["p", "o"], numeric_levels([F.col("p")], F.col("o"), shifts=(2, 4)), aggs)
+    states = keyed_scan(batch, ["id"], ["p", "o"], shift_levels([F.col("p")], F.col("o"), (2, 4)), aggs)
     expect = retract_log(states, ["p", "o"], ["id"], aggs)
 
     def norm(df):
