@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import parse_double, parse_long, strip_space
+from keyflow.operators.rows import keep_rows
 
 # One field per match over the record with a comma put in front, so every
 # match starts with its separator and none is empty (an empty match would
@@ -30,8 +31,13 @@ def drop_trailing_cr(line: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Raw CSV fields of a record, as ARRAY<STRING>; quotes are kept."""
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+    """Raw CSV fields of a record, as ARRAY<STRING>; quotes are kept.
+
+    Records without a double quote (nearly all) take a plain split on the
+    comma, which the JVM does without a regular expression engine.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1))
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -98,8 +104,8 @@ def decode_staged(df: DataFrame, text_col: str, schema: tuple[FieldSpec, ...], k
     width = len(schema)
     split = df.select(*keep, F.col(text_col).alias("_text"), split_fields(F.col(text_col)).alias("_f"))
     # Guarded so the optimizer keeps the split array as one column instead
-    # of inlining the regular expression into this condition.
-    kept = split.where(F.coalesce(F.when(F.spark_partition_id() >= 0, (~is_blank(F.col("_text"))) & (F.size("_f") <= width)), F.lit(False)))
+    # of inlining the split into this condition (see keep_rows).
+    kept = keep_rows(split, (~is_blank(F.col("_text"))) & (F.size("_f") <= width))
     raw = kept.select(*keep, *[field(F.col("_f"), i + 1).alias(f"_r{i}") for i in range(width)])
     stripped = raw.select(
         *keep,

@@ -3,10 +3,12 @@
 Catalyst pushes a filter on a grouping key below the aggregate and rewrites
 it in terms of the projections underneath.  When the key is decoded from raw
 text, that inlines the whole decoding into the scan's filter, once per
-reference.  ``keep_rows`` guards the condition with an always-true test of
-the task's partition id; the optimizer does not move a non-deterministic
-condition, so it is evaluated on the rows as they are (after an aggregate,
-on one row per key), with the same result.
+reference.  ``keep_rows`` first projects the task's partition id, a
+non-deterministic column, and guards the condition with an always-true test
+of it; the optimizer moves no filter below a projection with such a column,
+so the condition is evaluated on the rows as they are (after an aggregate,
+on one row per key; after a decode, on the decoded columns), with the same
+result.
 """
 
 from __future__ import annotations
@@ -17,5 +19,6 @@ from pyspark.sql import functions as F
 
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
     """``df.where(condition)``, evaluated on ``df``'s rows, not pushed below them."""
-    anchored = F.when(F.spark_partition_id() >= 0, condition)
-    return df.where(F.coalesce(anchored, F.lit(False)))
+    guarded = df.withColumn("_keep_guard", F.spark_partition_id())
+    anchored = F.when(F.col("_keep_guard") >= 0, condition)
+    return guarded.where(F.coalesce(anchored, F.lit(False))).drop("_keep_guard")

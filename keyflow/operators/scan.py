@@ -38,9 +38,8 @@ KEY = "_scan_key"
 class Agg:
     """One running aggregate: output name, kind and input column.
 
-    ``count`` counts non-NULL inputs, ``sum`` adds non-negative inputs (NULL
-    counts as 0), ``max`` keeps the largest non-NULL input (NaN ranks above
-    every number).
+    ``count`` counts non-NULL inputs, ``sum`` adds them (NULL counts as 0),
+    ``max`` keeps the largest non-NULL input (NaN ranks above every number).
     A ``column`` of None counts rows.
     """
 
@@ -65,6 +64,14 @@ def _local(kind: str, col: str, frame) -> Column:
     raise ValueError(kind)
 
 
+def _partial(kind: str, col: str) -> Column:
+    if kind == "count":
+        return F.count(col)
+    if kind == "sum":
+        return F.coalesce(F.sum(col), F.lit(0))
+    return F.max(col)
+
+
 def _merge(kind: str, col: str) -> Column:
     """Combine already-aggregated partials of a lower level."""
     if kind in ("count", "sum"):
@@ -131,13 +138,13 @@ def keyed_scan(
         local = local.withColumn(f"_scan_in{i}", _local(s.kind, f"_scan_a{i}", incl))
         local = local.withColumn(f"_scan_ex{i}", _local(s.kind, f"_scan_a{i}", excl))
 
-    # 2. Partials per (key, chunk) at every level.  The finest level is read
-    # off the window's running columns (a running count or max ends at the
-    # chunk total), so it reuses the rows already clustered by (key, finest
-    # chunk): no second pass over the input and no extra shuffle.
+    # 2. Partials per (key, chunk) at every level.  The finest level is a
+    # partial (map-side) aggregation of the input, so only one row per key
+    # and chunk and map task crosses the network for it; the rows themselves
+    # are shuffled once, for the window above.
     partials = [
-        local.groupBy(KEY, *all_level_cols).agg(
-            *[F.max(f"_scan_in{i}").alias(f"_scan_p{i}") for i, _ in enumerate(specs)]
+        base.groupBy(KEY, *all_level_cols).agg(
+            *[_partial(s.kind, f"_scan_a{i}").alias(f"_scan_p{i}") for i, s in enumerate(specs)]
         )
     ]
     for lv in range(1, len(levels)):

@@ -26,13 +26,13 @@ from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import retract_log
 from keyflow.operators.decode import decode_lines, line_reasons, plain_columns, plain_reason
 from keyflow.operators.rows import keep_rows
-from keyflow.operators.scan import Agg, file_levels, file_run_levels, keyed_scan
+from keyflow.operators.scan import Agg, keyed_scan
 from keyflow.session import scratch_path
 from keyflow.sinks import files as file_sink
 from keyflow.sinks import jdbc
 from keyflow.sinks.index import bulk_bodies, index_docs
 from keyflow.sources import tables
-from keyflow.sources.landing import with_file_ordinal
+from keyflow.sources.landing import file_order
 
 SENSOR_AGGS = [Agg("cnt", "count", "id"), Agg("max_temp", "max", "temp")]
 
@@ -66,9 +66,8 @@ def sensor_stats_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_states(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Readings with their sensor's state before and after, in (path, line_no) order."""
-    ordered, n_files = with_file_ordinal(rows, paths=paths)
-    levels = file_levels(F.col("fid"), F.col("line_no"), n_files)
-    return keyed_scan(ordered, ["id"], ["fid", "line_no"], levels, SENSOR_AGGS)
+    ordered, order, levels = file_order(rows, paths)
+    return keyed_scan(ordered, ["id"], order, levels, SENSOR_AGGS)
 
 
 def sensor_running_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,10 +101,9 @@ def stats_per_file(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame
     takes one file.  Per (id, path) partials are scanned in file order.
     """
     per_file = rows.groupBy("id", "path").agg(F.count("id").alias("_c"), F.max("temp").alias("_m"))
-    ordered, n_files = with_file_ordinal(per_file, paths=paths)
-    levels = file_run_levels(F.col("fid"), n_files)
+    ordered, order, levels = file_order(per_file, paths, line_col=None)
     aggs = [Agg("cnt", "sum", "_c"), Agg("max_temp", "max", "_m")]
-    return keyed_scan(ordered, ["id"], ["fid"], levels, aggs).select("path", "id", "cnt", "max_temp")
+    return keyed_scan(ordered, ["id"], order, levels, aggs).select("path", "id", "cnt", "max_temp")
 
 
 def sensor_stats_per_file_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,11 +309,8 @@ def late_readings(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     A reading is late when its ts is below the largest ts of its sensor
     among earlier readings; the running maximum comes from ``keyed_scan``.
     """
-    timed, n_files = with_file_ordinal(keep_rows(rows, F.col("id").isNotNull() & F.col("ts").isNotNull()), paths=paths)
-    states = keyed_scan(
-        timed, ["id"], ["fid", "line_no"], file_levels(F.col("fid"), F.col("line_no"), n_files),
-        [Agg("max_ts", "max", "ts")],
-    )
+    timed, order, levels = file_order(keep_rows(rows, F.col("id").isNotNull() & F.col("ts").isNotNull()), paths)
+    states = keyed_scan(timed, ["id"], order, levels, [Agg("max_ts", "max", "ts")])
     lateness = F.when(F.col("ts") < F.col("max_ts_prev"), F.col("max_ts_prev") - F.col("ts"))
     return states.groupBy("id").agg(
         F.count("*").alias("readings"),

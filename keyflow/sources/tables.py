@@ -13,8 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table stored as ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """One table stored as ``{base_dir}/{name}.parquet``, spread over the cores.
+
+    A table stored as a few unsplittable files (one row group each) would be
+    decoded by a few tasks while the rest of the cluster waits; such an input
+    is spread round-robin over the default parallelism first.  A large table
+    already arrives in many splits and is read as it is.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark, df)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Repartition round-robin when ``df`` has fewer partitions than cores."""
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def sensor_files(spark: SparkSession, base_dir: str) -> DataFrame:
