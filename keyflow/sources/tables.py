@@ -10,6 +10,7 @@ stats are merged into.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -17,7 +18,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     A table stored as a few unsplittable files (one row group each) would be
     decoded by a few tasks while the rest of the cluster waits; such an input
-    is spread round-robin over the default parallelism first.  A large table
+    is spread over the default parallelism first.  A large table
     already arrives in many splits and is read as it is.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -25,10 +26,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Repartition round-robin when ``df`` has fewer partitions than cores."""
+    """Spread ``df`` over the cores when it has fewer partitions than cores.
+
+    Rows are hash-partitioned on all their columns: as even as round-robin
+    (only identical rows share a target), and deterministic on a retry
+    without the per-task sort that round-robin needs for that.
+    """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *[F.col(c) for c in df.columns])
     return df
 
 
