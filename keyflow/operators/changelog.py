@@ -71,10 +71,17 @@ def fold_retract(messages: DataFrame, keys: list[str], order: list[str], values:
         F.max_by(F.when(F.col("is_add"), vals), F.when(F.col("is_add"), pos)).alias("_vals"),
         F.max(F.when(F.col("is_add"), pos)).alias("_pos"),
     ).where(F.col("_pos").isNotNull())
-    retractions = msgs.where(~F.col("is_add")).select(*keys, pos.alias("_rpos"), vals.alias("_rvals"))
+    # The latest retraction of each (key, values) pair: one row per distinct
+    # state, so joining it to the last adds spreads even a hot key evenly.
+    retractions = (
+        msgs.where(~F.col("is_add"))
+        .groupBy(*keys, vals.alias("_rvals"))
+        .agg(F.max(pos).alias("_rpos"))
+    )
+    cond = [last_add[k].eqNullSafe(retractions[k]) for k in keys] + [last_add["_vals"].eqNullSafe(retractions["_rvals"])]
     removed = (
-        last_add.join(retractions, [last_add[k].eqNullSafe(retractions[k]) for k in keys], "inner")
-        .where((F.col("_rpos") > F.col("_pos")) & F.col("_rvals").eqNullSafe(F.col("_vals")))
+        last_add.join(retractions, cond, "inner")
+        .where(F.col("_rpos") > F.col("_pos"))
         .select(*[last_add[k] for k in keys])
         .distinct()
     )

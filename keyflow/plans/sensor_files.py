@@ -10,7 +10,7 @@ Every job takes ``(spark, base_dir)`` and reads its tables from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import csv
@@ -242,14 +242,15 @@ def strict_rejected_files(lines: DataFrame) -> DataFrame:
 def strict_scan(lines: DataFrame) -> DataFrame:
     """Lines of files with no malformed line, decoded strictly.
 
-    A file is judged whole with a window over its lines (a file is one
-    window partition, bounded by the file size), so no second pass is needed.
+    Malformed lines are counted per file with a partial (map-side)
+    aggregation, and the lines of the files that have any are removed with
+    an anti-join on path, so even one very large file is judged by many
+    tasks.
     """
-    judged = _strict_lines(lines).withColumn(
-        "_file_ok", F.min(F.col("_ok").cast("int")).over(Window.partitionBy("path")) == 1
-    )
+    judged = _strict_lines(lines)
+    bad_files = keep_rows(judged, ~F.col("_ok")).select("path").distinct()
     fields = csv.split_fields(F.col("_text"))
-    return judged.where("_file_ok").select(
+    return judged.join(bad_files, "path", "left_anti").select(
         "path",
         "line_no",
         csv.empty_to_null(csv.field(fields, 1)).alias("id"),
