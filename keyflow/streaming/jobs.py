@@ -17,10 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions import csv
 from keyflow.functions.lines import retract_line, tuple_text
 from keyflow.functions.text import tokens
-from keyflow.operators.decode import decode_lines, decode_messages
+from keyflow.operators.decode import decode_lines, decode_messages, plain_columns
+from keyflow.operators.rows import keep_rows
 from keyflow.plans.persons import UID_PATTERN, uid_messages
 from keyflow.plans.sensor_files import hg_test_docs
 from keyflow.sinks import jdbc
+from keyflow.sinks.files import processing_time
 from keyflow.sources.landing import read_landing_stream
 from keyflow.sources.topic import read_exported_stream
 from keyflow.streaming.changelog_state import ChangelogSpec, StreamAgg
@@ -277,3 +279,46 @@ def word_count_stream(
             batch.unpersist()
 
     return _run(running.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+
+
+# --- Processing-time job -------------------------------------------------------
+
+class ProctimeBatchWriter:
+    """Appends a batch's typed readings and sets its invalid lines aside.
+
+    Valid lines become (path, line_no, id, temperature, timestamp, pt) with
+    one processing time per batch; invalid lines go to ``quarantine`` with the
+    first reason.  Both folders are written per batch id, so a replay changes
+    nothing; a preview of the rows is shown on the console.
+    """
+
+    def __init__(self, rows: str, quarantine: str, show_rows: int = 20):
+        self.rows = rows
+        self.quarantine = quarantine
+        self.show_rows = show_rows
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from keyflow.plans.sensor_files import proctime_split
+
+        judged = proctime_split(batch).persist()
+        try:
+            valid = keep_rows(judged, F.col("reason").isNull()).select(
+                "path", "line_no", *plain_columns(F.col("_text")), processing_time().alias("pt")
+            )
+            write_batch_folder(valid, self.rows, batch_id)
+            write_batch_folder(
+                keep_rows(judged, F.col("reason").isNotNull()).select("path", "line_no", "line", "reason"),
+                self.quarantine,
+                batch_id,
+            )
+            valid.show(self.show_rows, truncate=False)
+        finally:
+            judged.unpersist()
+
+
+def proctime_stream(
+    spark: SparkSession, root: str, folder: str, writer: ProctimeBatchWriter, checkpoint: str, files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Landed lines split on commas and stamped with processing time, append-only."""
+    lines = read_landing_stream(spark, root, folder, files_per_trigger)
+    return _run(lines.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
