@@ -123,88 +123,92 @@ class ChangelogSpec:
 
     # --- per-key fold ----------------------------------------------------
     def _fold(self, key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(pdfs), ignore_index=True)
-        order = [n for n, _ in self.position]
-        batch = batch.sort_values(order, kind="mergesort").reset_index(drop=True)
+        frames = list(pdfs)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        cols = {c: batch[c].to_numpy() for c in batch.columns}
+        # Arrival order: lexsort takes its keys last-first.
+        idx = np.lexsort([cols[n] for n, _ in reversed(self.position)])
+        cols = {c: v[idx] for c, v in cols.items()}
         prev = state.get if state.exists else None
         hwm = _parse_hwm(prev[-1] if prev else None)
         if self.dedupe:
-            part, off = self.dedupe
-            batch = batch.drop_duplicates(subset=[part, off], keep="first")
-            limit = batch[part].map(lambda p: hwm.get(int(p), -(2**63)))
-            batch = batch[batch[off].to_numpy() > limit.to_numpy()].reset_index(drop=True)
-            if len(batch):
-                for p, o in batch.groupby(part)[off].max().items():
-                    hwm[int(p)] = max(int(o), hwm.get(int(p), -(2**63)))
-        if len(batch) == 0:
+            cols, hwm = _drop_copies(cols, self.dedupe, hwm)
+        n = len(next(iter(cols.values())))
+        if n == 0:
             if prev is not None:
                 state.update(prev[:-1] + (_format_hwm(hwm),))
             return
-        n = len(batch)
         rows0 = prev[0] if prev else 0
-        out = {name: batch[name].to_numpy() for name, _ in self.position}
-        keys = {name: [key[i]] * n for i, (name, _) in enumerate(self.keys)}
         rows_prev = rows0 + np.arange(n, dtype=np.int64)
-        incl, excl, new_state = [], [], [rows0 + n]
         changed = rows_prev == 0
+        incl, excl, new_state = {}, {}, [rows0 + n]
         for i, a in enumerate(self.aggs):
-            v = batch[f"_v{i}"].to_numpy()
-            isnull = batch[f"_null{i}"].to_numpy().astype(bool)
-            if prev:
-                c_v, c_null, c_nan = prev[1 + 3 * i], prev[2 + 3 * i], prev[3 + 3 * i]
-            else:
-                c_v, c_null, c_nan = None, True, False
+            isnull = cols[f"_null{i}"].astype(bool)
+            c_v, c_null, c_nan = (prev[1 + 3 * i], prev[2 + 3 * i], prev[3 + 3 * i]) if prev else (None, True, False)
             if a.kind == "count":
                 base = int(c_v or 0)
-                cum = base + np.cumsum((~isnull).astype(np.int64))
-                before = np.concatenate([[base], cum[:-1]])
-                inc_vals, exc_vals = pd.array(cum, dtype="Int64"), pd.array(before, dtype="Int64")
+                cum = base + np.cumsum(~isnull, dtype=np.int64)
+                before = cum - (~isnull).astype(np.int64)
                 changed |= cum != before
+                incl[a.name], excl[a.name] = cum, before
                 new_state += [int(cum[-1]), False, False]
             else:
-                inc_vals, exc_vals, st, moved = _running_max(v, isnull, c_v, c_null, c_nan, a.dtype)
+                inc_vals, exc_vals, st, moved = _running_max(cols[f"_v{i}"], isnull, c_v, c_null, c_nan, a.dtype)
                 changed |= moved
+                incl[a.name], excl[a.name] = inc_vals, exc_vals
                 new_state += st
-            incl.append(inc_vals)
-            excl.append(exc_vals)
         new_state.append(_format_hwm(hwm))
         state.update(tuple(new_state))
 
-        names = [a.name for a in self.aggs]
-        wire = [f.name for f in self._wire_schema().fields]
         if self.mode == "running":
-            frame = _split_nan(pd.DataFrame({**out, **keys, **dict(zip(names, incl))}), self._nan_flags())
-            yield frame[wire]
-            return
-        sel = np.flatnonzero(changed)
-        adds = pd.DataFrame({**{k: v[sel] for k, v in out.items()}, **{k: [key[i]] * len(sel) for i, (k, _) in enumerate(self.keys)}})
-        for nm, vals in zip(names, incl):
-            adds[nm] = vals[sel]
-        if self.mode == "upsert":
-            yield _split_nan(adds, self._nan_flags())[wire]
-            return
-        adds["is_add"] = True
-        rsel = np.flatnonzero(changed & (rows_prev > 0))
-        rets = pd.DataFrame({**{k: v[rsel] for k, v in out.items()}, **{k: [key[i]] * len(rsel) for i, (k, _) in enumerate(self.keys)}})
-        for nm, vals in zip(names, excl):
-            rets[nm] = vals[rsel]
-        rets["is_add"] = False
-        frame = pd.concat([_split_nan(rets, self._nan_flags()), _split_nan(adds, self._nan_flags())], ignore_index=True)
-        yield frame[wire]
-
-
-def _split_nan(frame: pd.DataFrame, names: list[str]) -> pd.DataFrame:
-    """Move NaN out of double columns into ``_nan_<name>`` flags (NULL stays NULL)."""
-    for name in names:
-        col = frame[name]
-        values = col.to_numpy(dtype="float64", na_value=np.nan) if hasattr(col, "array") else np.asarray(col, dtype="float64")
-        nulls = col.isna().to_numpy() if not isinstance(col.dtype, np.dtype) else np.zeros(len(col), bool)
-        flag = np.isnan(values) & ~nulls
-        frame[f"_nan_{name}"] = flag
-        fixed = pd.array(np.where(flag, 0.0, values), dtype="Float64")
-        fixed[nulls] = pd.NA
-        frame[name] = fixed
-    return frame
+            yield self._frame(key, cols, incl, np.arange(n), None)
+        elif self.mode == "upsert":
+            yield self._frame(key, cols, incl, np.flatnonzero(changed), None)
+        else:
+            rsel = np.flatnonzero(changed & (rows_prev > 0))
+            asel = np.flatnonzero(changed)
+            yield pd.concat(
+                [self._frame(key, cols, excl, rsel, False), self._frame(key, cols, incl, asel, True)],
+                ignore_index=True,
+            )
+
+    def _frame(self, key: tuple, cols: dict, states: dict, sel: np.ndarray, is_add: bool | None) -> pd.DataFrame:
+        """Output rows ``sel`` in the wire layout (double maxima with NaN flags)."""
+        out = {name: cols[name][sel] for name, _ in self.position}
+        if is_add is not None:
+            out["is_add"] = np.full(len(sel), is_add)
+        for i, (name, _) in enumerate(self.keys):
+            out[name] = [key[i]] * len(sel)
+        flags = {}
+        for a in self.aggs:
+            vals = states[a.name][sel]
+            if a.name in self._nan_flags():
+                raw = np.asarray(vals.to_numpy(dtype="float64", na_value=0.0))
+                mask = np.asarray(vals.isna())
+                nan = np.isnan(raw)
+                flags[f"_nan_{a.name}"] = nan
+                vals = pd.arrays.FloatingArray(np.where(nan, 0.0, raw), mask)
+            out[a.name] = vals
+        out.update(flags)
+        return pd.DataFrame(out)[[f.name for f in self._wire_schema().fields]]
+
+
+def _drop_copies(cols: dict, dedupe: tuple[str, str], hwm: dict[int, int]) -> tuple[dict, dict[int, int]]:
+    """Drop exported copies: repeats in the batch and offsets at or below the mark."""
+    part, off = dedupe
+    p, o = cols[part].astype(np.int64), cols[off].astype(np.int64)
+    keep = np.ones(len(p), dtype=bool)
+    if len(p) > 1:
+        keep[1:] = (p[1:] != p[:-1]) | (o[1:] != o[:-1])
+    if hwm:
+        marks = np.array([hwm.get(int(x), -(2**63)) for x in p], dtype=np.int64)
+        keep &= o > marks
+    cols = {c: v[keep] for c, v in cols.items()}
+    p, o = p[keep], o[keep]
+    for x in np.unique(p):
+        top = int(o[p == x].max())
+        hwm[int(x)] = max(top, hwm.get(int(x), -(2**63)))
+    return cols, hwm
 
 
 def _running_max(v, isnull, c_v, c_null, c_nan, dtype):
@@ -231,8 +235,7 @@ def _running_max(v, isnull, c_v, c_null, c_nan, dtype):
     seed = lo if (c_null or c_v is None) else int(c_v)
     cm = np.maximum.accumulate(np.concatenate([[seed], num]))
     any_seen = np.logical_or.accumulate(np.concatenate([[not c_null], ~isnull]))
-    res = pd.array(cm, dtype="Int64")
-    res[~any_seen] = pd.NA
+    res = pd.arrays.IntegerArray(cm, ~any_seen)
     inc, exc = res[1:], res[:n]
     same = (any_seen[1:] == any_seen[:n]) & (cm[1:] == cm[:n])
     last_null = not any_seen[-1]
