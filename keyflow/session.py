@@ -34,8 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` (or a folder set with
-    ``SparkContext.setCheckpointDir``).  Raises if neither is set, since a
-    guessed local folder would not survive the loss of an executor.
+    ``SparkContext.setCheckpointDir``).  When neither is set, a single-machine
+    application (a ``local[...]`` master) gets a fresh temporary folder, since
+    that machine is all of its cluster; on a cluster it raises, because a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +47,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir().rstrip("/")
+    if sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: set it to a folder every executor can reach"
     )
@@ -67,8 +74,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    marker = "keyflow.package.shipped"
-    if sc.getLocalProperty(marker) == "1" or getattr(sc, "_keyflow_shipped", False):
+    if getattr(sc, "_keyflow_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = scratch_path(spark, "package") + ".zip"

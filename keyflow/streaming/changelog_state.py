@@ -95,6 +95,9 @@ class ChangelogSpec:
     # --- plan ------------------------------------------------------------
     def apply(self, stream: DataFrame) -> DataFrame:
         """The changelog of a streaming DataFrame, in append mode."""
+        from keyflow.session import ship_package
+
+        ship_package(stream.sparkSession)
         cols = [F.col(n) for n, _ in self.keys + self.position]
         for i, a in enumerate(self.aggs):
             if a.kind == "count":

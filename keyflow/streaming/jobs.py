@@ -39,8 +39,24 @@ PERSON_STREAM_AGGS = [StreamAgg("cnt", "count", "user_name"), StreamAgg("max_ts"
 UID_STREAM_AGGS = [StreamAgg("ct", "count", "user_id")]
 
 
-def _run(writer, checkpoint: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Start with an ``availableNow`` trigger and the given shuffle partitions.
+
+    A stateful query fixes its number of state partitions when it first
+    starts; it is taken from ``state_partitions`` (default: twice the
+    cluster's parallelism) rather than from whatever the session holds, and
+    a restart keeps the number recorded in the checkpoint.  The query
+    captures its settings when it starts, so the session setting is put back
+    right after.
+    """
+    spark = writer._df.sparkSession
+    partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
