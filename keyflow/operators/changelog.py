@@ -60,30 +60,23 @@ def fold_retract(messages: DataFrame, keys: list[str], order: list[str], values:
 
     Repeated messages (same position and flag) count once.  Per key, in
     order, an add sets the row and a retraction removes the row when it
-    equals the retracted values.  The row left is the last add, unless a
-    later retraction of the key repeats it.
+    equals the retracted values.  The row left is the key's last add, unless
+    a later retraction repeats it.
+
+    One pass over the log: per (key, values) the latest add and the latest
+    retraction (partial aggregation; one row per distinct state of a key),
+    then per key the state of the latest add, kept when no retraction of
+    that same state comes after it.
     """
     msgs = messages.dropDuplicates(order + ["is_add"])
     # A retraction sorts before the add of the same position.
     pos = F.struct(*[F.col(c) for c in order], F.col("is_add").cast("int").alias("_flag"))
-    vals = F.struct(*[F.col(v) for v in values])
-    last_add = msgs.groupBy(*keys).agg(
-        F.max_by(F.when(F.col("is_add"), vals), F.when(F.col("is_add"), pos)).alias("_vals"),
-        F.max(F.when(F.col("is_add"), pos)).alias("_pos"),
-    ).where(F.col("_pos").isNotNull())
-    # The latest retraction of each (key, values) pair: one row per distinct
-    # state, so joining it to the last adds spreads even a hot key evenly.
-    retractions = (
-        msgs.where(~F.col("is_add"))
-        .groupBy(*keys, vals.alias("_rvals"))
-        .agg(F.max(pos).alias("_rpos"))
+    per_state = msgs.groupBy(*keys, F.struct(*[F.col(v) for v in values]).alias("_vals")).agg(
+        F.max(F.when(F.col("is_add"), pos)).alias("_add"),
+        F.max(F.when(~F.col("is_add"), pos)).alias("_ret"),
     )
-    cond = [last_add[k].eqNullSafe(retractions[k]) for k in keys] + [last_add["_vals"].eqNullSafe(retractions["_rvals"])]
-    removed = (
-        last_add.join(retractions, cond, "inner")
-        .where(F.col("_rpos") > F.col("_pos"))
-        .select(*[last_add[k] for k in keys])
-        .distinct()
+    last = per_state.where(F.col("_add").isNotNull()).groupBy(*keys).agg(
+        F.max_by(F.struct("_vals", "_add", "_ret"), F.col("_add")).alias("_last")
     )
-    kept = last_add.join(removed, [last_add[k].eqNullSafe(removed[k]) for k in keys], "left_anti")
-    return kept.select(*keys, *[F.col(f"_vals.{v}").alias(v) for v in values])
+    kept = last.where(F.col("_last._ret").isNull() | (F.col("_last._ret") < F.col("_last._add")))
+    return kept.select(*keys, *[F.col(f"_last._vals.{v}").alias(v) for v in values])

@@ -25,3 +25,21 @@ def test_fold_removes_retracted_row(spark):
     )
     folded = {r["id"] for r in fold_retract(msgs, ["id"], ["p", "o"], ["cnt", "max_temp"]).collect()}
     assert folded == {"b"}
+
+
+def test_fold_edge_cases(spark):
+    msgs = spark.createDataFrame(
+        [
+            # a: retraction of another state leaves the add in place.
+            (0, 1, True, "a", 1, 1.0), (0, 2, False, "a", 9, 9.0),
+            # b: the add is retracted twice (a repeat at another position).
+            (0, 3, True, "b", 1, 2.0), (0, 4, False, "b", 1, 2.0), (0, 5, False, "b", 1, 2.0),
+            # c: retracted, then the same state added again.
+            (0, 6, True, "c", 1, 3.0), (0, 7, False, "c", 1, 3.0), (0, 8, True, "c", 1, 3.0),
+            # NULL key and NULL value are ordinary.
+            (0, 9, True, None, 0, None),
+        ],
+        "p int, o bigint, is_add boolean, id string, cnt bigint, max_temp double",
+    )
+    folded = {r["id"]: (r["cnt"], r["max_temp"]) for r in fold_retract(msgs, ["id"], ["p", "o"], ["cnt", "max_temp"]).collect()}
+    assert folded == {"a": (1, 1.0), "c": (1, 3.0), None: (0, None)}
