@@ -141,7 +141,9 @@ def uid_upsert_avro_value(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per message-time hour: exact event count and estimated distinct users (HLL++)."""
     named = keep_rows(events, F.col("user_id").isNotNull())
-    return named.groupBy(F.date_trunc("hour", F.col("msg_time")).alias("hour")).agg(
+    # The UTC hour, whatever the session's time zone: whole hours since the epoch.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_time") / 3600) * 3600)
+    return named.groupBy(hour.alias("hour")).agg(
         F.count("*").alias("events"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"),
     )
