@@ -39,24 +39,37 @@ PERSON_STREAM_AGGS = [StreamAgg("cnt", "count", "user_name"), StreamAgg("max_ts"
 UID_STREAM_AGGS = [StreamAgg("ct", "count", "user_id")]
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Start with an ``availableNow`` trigger and the given shuffle partitions.
-
-    A stateful query fixes its number of state partitions when it first
-    starts; it is taken from ``state_partitions`` (default: twice the
-    cluster's parallelism) rather than from whatever the session holds, and
-    a restart keeps the number recorded in the checkpoint.  The query
-    captures its settings when it starts, so the session setting is put back
-    right after.
+    """Start with an ``availableNow`` trigger, sized state and a scalable store.
+
+    A stateful query fixes its number of state partitions and its state store
+    when it first starts.  The partitions come from ``state_partitions``
+    (default: twice the cluster's parallelism) rather than from whatever the
+    session holds, and state goes to the RocksDB store (off the JVM heap,
+    changelog commits) unless the session names another provider.  A restart
+    keeps what the checkpoint recorded.  The query captures its settings when
+    it starts, so the session settings are put back right after.
     """
     spark = writer._df.sparkSession
-    partitions = state_partitions or 2 * spark.sparkContext.defaultParallelism
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or 2 * spark.sparkContext.defaultParallelism)}
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(provider, "") or "HDFSBackedStateStoreProvider"):
+        settings[provider] = ROCKSDB
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
