@@ -107,6 +107,7 @@ def stats_per_file(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame
 
 
 def sensor_stats_per_file_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, its state after each landed file that has its readings (path order)."""
     lines = tables.sensor_files(spark, base_dir)
     return stats_per_file(readings(lines), lines.select("path"))
 
