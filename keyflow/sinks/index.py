@@ -33,11 +33,16 @@ def index_docs(stats: DataFrame, index: str, doc_type: str, id_col: str, fields:
     )
 
 
-def bulk_bodies(docs: DataFrame, actions_per_request: int = 1, buckets: int = 64) -> DataFrame:
+# Largest number of documents numbered together in one bucket.
+BUCKET_DOCS = 100_000
+
+
+def bulk_bodies(docs: DataFrame, actions_per_request: int = 1, buckets: int | None = None) -> DataFrame:
     """Bulk request bodies of up to ``actions_per_request`` upserts each.
 
     Documents are spread over ``buckets`` by a hash of the id (ids are
-    unique, so buckets are even); inside a bucket they are taken in id order
+    unique, so buckets are even; by default one bucket per ``BUCKET_DOCS``
+    documents, counted first); inside a bucket they are taken in id order
     and cut into requests of the given size, as an executor-side sender
     batches its partition.  Each action is a metadata line
     ``{"update":{...}}`` and a ``{"doc":...,"doc_as_upsert":true}`` line.
@@ -45,6 +50,8 @@ def bulk_bodies(docs: DataFrame, actions_per_request: int = 1, buckets: int = 64
     """
     if actions_per_request < 1:
         raise ValueError("actions_per_request must be at least 1")
+    if buckets is None:
+        buckets = max(1, -(-docs.count() // BUCKET_DOCS))
     meta = F.to_json(F.struct(F.struct(F.col("_index"), F.col("_type"), F.col("_id")).alias("update")))
     action = F.concat(
         meta, F.lit("\n"), F.lit('{"doc":'), F.col("doc"), F.lit(',"doc_as_upsert":true}'), F.lit("\n")
