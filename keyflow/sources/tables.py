@@ -25,16 +25,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spread(spark, df)
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cores when it has fewer partitions than cores.
+# Stored (compressed) input bytes per task when a table is spread: about
+# 25,000 landed lines, a fraction of a second of decoding.
+SPREAD_BYTES = 1 << 18
+
 
-    Rows are hash-partitioned on all their columns: as even as round-robin
-    (only identical rows share a target), and deterministic on a retry
-    without the per-task sort that round-robin needs for that.
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread ``df`` when it has fewer partitions than its size calls for.
+
+    The target is one partition per ``SPREAD_BYTES`` of input (the optimizer's
+    estimate), at most the cluster's cores, so a tiny table stays as it is
+    and a large cluster does not get thousands of empty tasks.  Rows are
+    hash-partitioned on all their columns: as even as round-robin (only
+    identical rows share a target), and deterministic on a retry without the
+    per-task sort that round-robin needs for that.
     """
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(cores, max(1, size // SPREAD_BYTES))
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *[F.col(c) for c in df.columns])
     return df
 
 
