@@ -41,7 +41,10 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     per-task sort that round-robin needs for that.
     """
     cores = spark.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # the estimate is unavailable (no JVM plan): spread to the cores
+        size = cores * SPREAD_BYTES
     target = min(cores, max(1, size // SPREAD_BYTES))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, *[F.col(c) for c in df.columns])

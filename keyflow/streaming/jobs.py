@@ -42,7 +42,7 @@ UID_STREAM_AGGS = [StreamAgg("ct", "count", "user_id")]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Start with an ``availableNow`` trigger, sized state and a scalable store.
 
     A stateful query fixes its number of state partitions and its state store
@@ -53,7 +53,6 @@ def _run(writer, checkpoint: str, state_partitions: int | None = None) -> Stream
     keeps what the checkpoint recorded.  The query captures its settings when
     it starts, so the session settings are put back right after.
     """
-    spark = writer._df.sparkSession
     settings = {"spark.sql.shuffle.partitions": str(state_partitions or 2 * spark.sparkContext.defaultParallelism)}
     provider = "spark.sql.streaming.stateStore.providerClass"
     if "HDFSBackedStateStoreProvider" in (spark.conf.get(provider, "") or "HDFSBackedStateStoreProvider"):
@@ -99,7 +98,7 @@ def stats_to_table(
     """Continuous sensor stats; each batch upserts its changed keys into ``table``."""
     stats = _stats(sensor_readings_stream(spark, root, folder, files_per_trigger))
     writer = stats.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(spark, b, i))
-    return _run(writer, checkpoint)
+    return _run(spark, writer, checkpoint)
 
 
 def stats_updates(
@@ -120,7 +119,7 @@ def stats_updates(
             batch.select(F.lit(batch_id).cast("bigint").alias("batch"), "path", "id", "cnt", "max_temp"), out, batch_id
         )
 
-    return _run(stats.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    return _run(spark, stats.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
 
 
 class JdbcBatchWriter:
@@ -145,7 +144,7 @@ def stats_to_jdbc(
     spark: SparkSession, root: str, folder: str, writer: JdbcBatchWriter, checkpoint: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
     stats = _stats(sensor_readings_stream(spark, root, folder, files_per_trigger))
-    return _run(stats.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    return _run(spark, stats.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
 
 
 def sensor_changelog(readings: DataFrame, mode: str = "retract") -> DataFrame:
@@ -193,7 +192,7 @@ def index_stream(
 ) -> StreamingQuery:
     """The file-to-index job as a stream: retract log computed once, two sinks."""
     log = sensor_changelog(sensor_readings_stream(spark, root, folder, files_per_trigger))
-    return _run(log.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
+    return _run(spark, log.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
 
 
 # --- Topics ------------------------------------------------------------------
@@ -211,7 +210,7 @@ def topic_retract_stream(
         dedupe=("partition", "offset"),
     )
     log = spec.apply(readings)
-    return _run(log.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return _run(spark, log.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
 def person_events_stream(spark: SparkSession, export: str, files_per_trigger: int = 1) -> DataFrame:
@@ -237,7 +236,7 @@ def person_stats_stream(
         last = _last_per_key(batch, ["user_id"], ["partition", "offset"], ["cnt", "max_ts"])
         table.upsert(spark, last, batch_id)
 
-    return _run(adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(spark, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
 
 
 def uid_upsert_stream(
@@ -261,7 +260,7 @@ def uid_upsert_stream(
         last = _last_per_key(batch, ["user_id"], ["partition", "offset"], ["ct"])
         topic.upsert(spark, uid_messages(last), batch_id)
 
-    return _run(adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(spark, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
 
 
 # --- Line stream -------------------------------------------------------------
@@ -280,7 +279,7 @@ def line_landing_stream(
     """Append every line once to the landing table, per batch id."""
     lines = read_lines_stream(spark, export, files_per_trigger)
     writer = lines.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch_folder(b, landing, i))
-    return _run(writer, checkpoint)
+    return _run(spark, writer, checkpoint)
 
 
 def word_count_stream(
@@ -307,7 +306,7 @@ def word_count_stream(
         finally:
             batch.unpersist()
 
-    return _run(running.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(spark, running.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
 
 
 # --- Processing-time job -------------------------------------------------------
@@ -350,4 +349,4 @@ def proctime_stream(
 ) -> StreamingQuery:
     """Landed lines split on commas and stamped with processing time, append-only."""
     lines = read_landing_stream(spark, root, folder, files_per_trigger)
-    return _run(lines.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
+    return _run(spark, lines.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
