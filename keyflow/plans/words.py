@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.lines import tuple_text
 from keyflow.functions.text import tokens
 from keyflow.operators.scan import Agg, keyed_scan, numeric_levels, position_span
+from keyflow.operators.sketches import heavy_hitters
 from keyflow.sources import tables
 
 WORD_AGGS = [Agg("cnt", "count", None)]
@@ -20,12 +21,6 @@ WORD_AGGS = [Agg("cnt", "count", None)]
 # Heavy hitters: words at or above this share of all tokens.
 HEAVY_SHARE = 0.001
 
-HEAVY_HITTERS_SQL = """
-SELECT word, cnt AS cnt_est FROM {totals}
-WHERE cnt >= {share} * (SELECT sum(cnt) FROM {totals})
-"""
-
-
 def line_tokens(lines: DataFrame) -> DataFrame:
     """One row per token: seq, pos (0-based), word."""
     return lines.select("seq", F.posexplode(tokens(F.col("line"))).alias("pos", "word")).select(
@@ -84,22 +79,20 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     )
 
 
-def heavy_hitters(spark: SparkSession, toks: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+def word_heavy_hitters_of(toks: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Words making up at least ``share`` of all tokens, with their counts.
 
-    Counting is a partial (map-side) aggregation, so each task keeps one
-    counter per distinct word it sees and spills beyond memory; the total
-    comes from a scalar subquery.  The counts are exact, which meets any
-    error allowance.
+    Mergeable Misra-Gries summaries per partition (bounded memory) pick the
+    candidates, which are then counted exactly; see
+    ``keyflow.operators.sketches``.  The counts are exact, within any error
+    allowance.
     """
-    view = "word_totals_for_heavy_hitters"
-    word_totals(toks).createOrReplaceTempView(view)
-    return spark.sql(HEAVY_HITTERS_SQL.format(totals=view, share=repr(float(share))))
+    return heavy_hitters(toks, "word", share).select("word", F.col("count").alias("cnt_est"))
 
 
 def word_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that make up at least 0.1% of all tokens, with counts."""
-    return heavy_hitters(spark, text_tokens(spark, base_dir))
+    return word_heavy_hitters_of(text_tokens(spark, base_dir))
 
 
 # --- Reference SQL (DuckDB) over the text_lines table ----------------------------
@@ -137,3 +130,9 @@ SELECT seq, pos,
        CAST(count(*) OVER (PARTITION BY word ORDER BY seq, pos ROWS UNBOUNDED PRECEDING) AS VARCHAR) || ')' AS line
 FROM tokens
 """
+
+# Words at or above 0.1% of all tokens, with their exact counts.
+WORD_HEAVY_HITTERS_SQL = _TOKENS_CTE + """
+SELECT word, count(*) AS cnt_est FROM tokens GROUP BY word
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM tokens)
+"""

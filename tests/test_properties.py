@@ -84,3 +84,19 @@ def test_avro_long_matches_zigzag_varint(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v bigint")
     got = {r["i"]: r["h"] for r in df.select("i", avro_long_hex(F.col("v")).alias("h")).collect()}
     assert [got[i] for i in range(len(values))] == [py_zigzag_hex(v) for v in values]
+
+
+def test_misra_gries_candidates_hold_every_heavy_item(spark):
+    import random
+
+    from keyflow.operators.sketches import heavy_hitters
+
+    rnd = random.Random(1)
+    # A skewed made-up stream: a few very common items and a long tail.
+    items = [f"w{min(int(rnd.paretovariate(1.1)), 5000)}" for _ in range(60000)]
+    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(7)
+    got = {r["word"]: r["count"] for r in heavy_hitters(df, "word", 0.001).collect()}
+    exact = {}
+    for w in items:
+        exact[w] = exact.get(w, 0) + 1
+    assert got == {w: c for w, c in exact.items() if c >= 0.001 * len(items)}

@@ -13,6 +13,7 @@ CASES = [
     (words.word_count_totals, words.WORD_COUNT_TOTALS_SQL),
     (words.word_count_running, words.WORD_COUNT_RUNNING_SQL),
     (words.word_count_print_lines, words.WORD_COUNT_PRINT_LINES_SQL),
+    (words.word_heavy_hitters, words.WORD_HEAVY_HITTERS_SQL),
     (sensor_topic.sensor_topic_progress, sensor_topic.TOPIC_PROGRESS_SQL),
     (sensor_files.sensor_csv_decode, sensor_files.SENSOR_CSV_DECODE_SQL),
     (sensor_files.sensor_stats_files, sensor_files.SENSOR_STATS_FILES_SQL),
