@@ -7,7 +7,10 @@ its own version from the same predecessor, so the table ends the same.  A
 version counts once Spark's job commit has written its ``_SUCCESS`` marker.
 
 Versions are full copies, so a batch costs one pass over the table; this
-suits tables of per-key aggregates, whose size is the number of keys.
+suits tables of per-key aggregates, whose size is the number of keys.  A
+table keeps the two newest versions it wrote itself in this run (a replayed
+batch needs the one before it) and removes older ones it wrote; versions
+from earlier runs are left as they are.
 """
 
 from __future__ import annotations
@@ -25,10 +28,14 @@ def _fs(spark: SparkSession, folder: str):
 class KeyedTable:
     """Versioned table at ``folder`` with primary key ``keys``."""
 
+    # Versions this table keeps of those it wrote in this run.
+    KEEP = 2
+
     def __init__(self, folder: str, keys: list[str], schema: str):
         self.folder = folder.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self._written: list[int] = []
 
     def versions(self, spark: SparkSession) -> list[int]:
         """Committed versions, ascending (a seed version is -1)."""
@@ -55,6 +62,7 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows (version -1)."""
         rows.write.mode("overwrite").parquet(self._path(-1))
+        self._written.append(-1)
 
     def upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         """Write version ``batch_id``: the earlier version with ``rows`` upserted."""
@@ -68,3 +76,15 @@ class KeyedTable:
             *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(current[c]).alias(c) for c in cols],
         )
         merged.write.mode("overwrite").parquet(self._path(batch_id))
+        self._retire(spark, batch_id)
+
+    def _retire(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove versions this table wrote in this run, beyond the newest two."""
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        self._written.sort()
+        fs, _ = _fs(spark, self.folder)
+        jvm = spark.sparkContext._jvm
+        while len(self._written) > self.KEEP:
+            old = self._written.pop(0)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._path(old)), True)

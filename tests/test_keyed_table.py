@@ -18,4 +18,8 @@ def test_upsert_and_replay(spark):
     table.upsert(spark, b1, 1)
     got = {r["id"]: (r["cnt"], r["max_temp"]) for r in table.read(spark).collect()}
     assert got == {"a": (2, 3.0), "b": (2, 4.0), "old": (9, None), None: (0, 5.0)}
-    assert table.versions(spark) == [-1, 0, 1]
+    assert table.versions(spark) == [0, 1]
+    for batch in range(2, 6):
+        table.upsert(spark, spark.createDataFrame([("c", batch, None)], SCHEMA), batch)
+    assert table.versions(spark) == [4, 5]
+    assert {r["id"]: r["cnt"] for r in table.read(spark).collect()}["c"] == 5
