@@ -37,14 +37,15 @@ def split_rejects(stats: DataFrame, id_col: str = "id", limit: int = ID_LIMIT) -
 
 
 def conform(stats: DataFrame) -> DataFrame:
-    """Cast to the sink's column types: max_temp as DOUBLE(10,2), rounded half up."""
+    """Cast to the sink's column types: max_temp as DOUBLE(10,2).
+
+    Rounded half away from zero on the decimal form (2.675 gives 2.68);
+    NaN and infinities pass unchanged.
+    """
     return stats.select(
         F.col("id").cast("string"),
         F.col("cnt").cast("bigint"),
-        F.when(F.isnan("max_temp"), F.col("max_temp"))
-        .otherwise(F.round("max_temp", 2))
-        .cast("double")
-        .alias("max_temp"),
+        F.round("max_temp", 2).cast("double").alias("max_temp"),
     )
 
 
