@@ -133,6 +133,7 @@ def uid_avro_values(counts: DataFrame) -> DataFrame:
 
 
 def uid_upsert_avro_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The uid count upsert messages with both key and value in Avro (hex)."""
     return uid_avro_values(uid_counts(person_topic_decode(spark, base_dir)))
 
 
@@ -150,4 +151,5 @@ def hourly_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_hourly_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour of message time: person events and an estimate of distinct users."""
     return hourly_users(person_events(tables.person_topic(spark, base_dir), with_time=True))

@@ -121,6 +121,7 @@ def stats_csv(stats: DataFrame) -> DataFrame:
 
 
 def sensor_stats_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sensor stats encoded as CSV message values keyed by sensor id."""
     return stats_csv(sensor_stats_files(spark, base_dir))
 
 
@@ -150,6 +151,7 @@ def stats_avro(stats: DataFrame) -> DataFrame:
 
 
 def sensor_stats_avro_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sensor stats as Avro key and value records (hex) for an Avro topic."""
     return stats_avro(sensor_stats_files(spark, base_dir))
 
 
@@ -261,10 +263,12 @@ def strict_scan(lines: DataFrame) -> DataFrame:
 
 
 def sensor_csv_strict_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed lines decoded strictly, files holding a malformed line set aside."""
     return strict_scan(tables.sensor_files(spark, base_dir))
 
 
 def sensor_strict_rejected_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed files the strict scan sets aside, with their first malformed line."""
     return strict_rejected_files(tables.sensor_files(spark, base_dir))
 
 
@@ -324,6 +328,7 @@ def late_readings(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
 
 
 def late_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, readings that arrive older than one already seen, and by how much."""
     lines = tables.sensor_files(spark, base_dir)
     return late_readings(readings(lines), lines.select("path"))
 

@@ -43,3 +43,12 @@ def test_uid_job_last_message_per_key_is_the_final_count(spark, data_dir):
     compacted = last.select("user_id", "m.ct", "m.key_hex", "m.value")
     assert _rows(compacted) == _rows(persons.uid_upsert_messages(spark, base))
     assert spark.read.parquet(folder).count() == out.count()
+
+
+def test_command_line_runs_a_job(spark, data_dir):
+    from keyflow.__main__ import JOBS, main
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert "sensor_stats_files" in JOBS
+    assert main(["sensor_stats_files", "--tables", f"{data_dir}/sf0.001", "--out", f"{out}/stats"]) == 0
+    assert spark.read.parquet(f"{out}/stats").count() == sensor_files.sensor_stats_files(spark, f"{data_dir}/sf0.001").count()
