@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="keyflow", description="Run a keyflow batch job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--tables", help="folder holding the input tables as <name>.parquet")
-    parser.add_argument("--out", help="folder to write the result to (replaced)")
+    parser.add_argument("--out", help="folder to write the result to (must not exist)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     from keyflow.session import configure
 
     spark = configure(SparkSession.builder.appName(f"keyflow-{args.job}").getOrCreate())
-    JOBS[args.job](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.tables).write.parquet(args.out)
     return 0
 
 

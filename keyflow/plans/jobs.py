@@ -39,7 +39,7 @@ def run_sensor_jdbc_job(spark: SparkSession, base_dir: str, merge: Sink, rejects
     """Per-sensor stats from landed files, aggregated in SQL over a named table.
 
     Rows breaking the sink's declared constraints are written to ``rejects``
-    (parquet, with the reason); the rest, conformed to the sink's types, go to
+    (a new parquet folder, with the reason); the rest, conformed to the sink's types, go to
     ``merge`` as absolute values.  The stats are computed once for both.
     Returns the rows merged, still persisted; call ``unpersist()`` when done.
     """
@@ -48,7 +48,7 @@ def run_sensor_jdbc_job(spark: SparkSession, base_dir: str, merge: Sink, rejects
     stats = spark.sql(sensor_files.SENSOR_STATS_SQL.format(view=view)).persist()
     try:
         accepted, rejected = jdbc.split_rejects(stats)
-        rejected.write.mode("overwrite").parquet(rejects)
+        rejected.write.parquet(rejects)
         rows = jdbc.conform(accepted).persist()
         merge(rows)
         return rows

@@ -18,7 +18,7 @@ def _rows(df):
 
 def test_jdbc_job(spark, data_dir):
     base = f"{data_dir}/sf0.001"
-    merged, rejects = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="rejects-")
+    merged, rejects = tempfile.mkdtemp(prefix="merge-"), tempfile.mkdtemp(prefix="rejects-") + "/rejects"
     rows = jobs.run_sensor_jdbc_job(spark, base, _folder_sink(merged), rejects)
     assert _rows(spark.read.parquet(merged)) == _rows(rows)
     assert _rows(spark.read.parquet(rejects)) == _rows(sensor_files.sensor_jdbc_rejects(spark, base))
