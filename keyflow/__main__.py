@@ -1,6 +1,6 @@
 """Run a batch job from the command line and write its result as parquet.
 
-    spark-submit --py-files keyflow.zip -m keyflow sensor_stats_files \\
+    spark-submit keyflow/__main__.py sensor_stats_files \\
         --tables /data/tables --out /data/out/sensor_stats
 
     python -m keyflow --list
