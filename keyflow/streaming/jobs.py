@@ -88,7 +88,7 @@ def _last_per_key(adds: DataFrame, keys: list[str], order: list[str], values: li
 
 # --- Landed files ------------------------------------------------------------
 
-def sensor_readings_stream(spark: SparkSession, root: str, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def sensor_readings_stream(spark: SparkSession, root: str, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
     return decode_lines(read_landing_stream(spark, root, folder, files_per_trigger), csv.SENSOR_SCHEMA)
 
 
@@ -102,7 +102,7 @@ def stats_to_table(
 
 
 def stats_updates(
-    spark: SparkSession, root: str, folder: str, out: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, root: str, folder: str, out: str, checkpoint: str, files_per_trigger: int | None = 1
 ) -> StreamingQuery:
     """Update-mode output of the continuous sensor stats, batch by batch.
 
