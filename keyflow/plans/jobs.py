@@ -108,3 +108,27 @@ def run_uid_upsert_job(spark: SparkSession, base_dir: str, publish: Sink, show_r
     publish(topic_records(out, F.unhex("key_hex"), F.col("value")))
     log.unpersist()
     return out
+
+
+def run_person_stats_job(spark: SparkSession, base_dir: str, show_rows: int = 20) -> DataFrame:
+    """Per-user stats over the person topic: the retract log printed with label t1.
+
+    The log is computed once; its lines go to the console (a preview of
+    ``show_rows``) and the last add per user is the table a consumer holds,
+    returned still persisted (call ``unpersist()`` when done).
+    """
+    log = persons.person_stats_retract(spark, base_dir).persist()
+    line = retract_line(
+        "t1", F.col("is_add"), [(F.col("user_id"), "string"), (F.col("cnt"), "bigint"), (F.col("max_ts"), "bigint")]
+    )
+    print_lines(log.select(line.alias("line")), max_rows=show_rows)
+    last = (
+        log.where("is_add")
+        .groupBy("user_id")
+        .agg(F.max_by(F.struct("cnt", "max_ts"), F.struct("partition", "offset")).alias("_s"))
+        .select("user_id", "_s.cnt", "_s.max_ts")
+        .persist()
+    )
+    last.count()
+    log.unpersist()
+    return last

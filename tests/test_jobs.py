@@ -52,3 +52,9 @@ def test_command_line_runs_a_job(spark, data_dir):
     assert "sensor_stats_files" in JOBS
     assert main(["sensor_stats_files", "--tables", f"{data_dir}/sf0.001", "--out", f"{out}/stats"]) == 0
     assert spark.read.parquet(f"{out}/stats").count() == sensor_files.sensor_stats_files(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_person_job_ends_in_the_final_table(spark, data_dir):
+    base = f"{data_dir}/odd"
+    last = jobs.run_person_stats_job(spark, base, show_rows=3)
+    assert _rows(last) == _rows(persons.person_stats_final(spark, base))
