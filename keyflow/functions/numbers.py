@@ -37,14 +37,6 @@ def parse_double(c: Column) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
-def is_long(c: Column) -> Column:
-    return F.coalesce(parse_long(c).isNotNull(), F.lit(False))
-
-
-def is_double(c: Column) -> Column:
-    return F.coalesce(parse_double(c).isNotNull(), F.lit(False))
-
-
 def double_text(c: Column) -> Column:
     """Shortest text that reads back to the same double.
 

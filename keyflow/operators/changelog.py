@@ -15,14 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.scan import Agg, keyed_scan
-
-
-def with_states(
-    rows: DataFrame, keys: list[str], order: list[str], levels, aggs: list[Agg]
-) -> DataFrame:
-    """Rows plus each aggregate's state after (``name``) and before (``name_prev``)."""
-    return keyed_scan(rows, keys, order, levels, aggs)
+from keyflow.operators.scan import Agg
 
 
 def changed(aggs: list[Agg]) -> Column:
