@@ -48,3 +48,19 @@ def test_topic_records_and_reader_options(spark):
     rec = topic_records(df, F.col("k"), F.col("v"), {"offset": F.col("o").cast("string")}).first()
     assert bytes(rec["key"]) == b"s1" and bytes(rec["value"]) == b"true,s1,1,1.5"
     assert [(h["key"], bytes(h["value"])) for h in rec["headers"]] == [("offset", b"7")]
+
+
+def test_console_stream_prints_lines(spark):
+    import tempfile
+
+    from keyflow.sinks.console import start_console
+
+    folder = tempfile.mkdtemp(prefix="console-src-")
+    spark.createDataFrame([("res> (true,(s1,1,1.5))",)], "line string").write.mode("overwrite").parquet(folder + "/in")
+    stream = spark.readStream.schema("line string").parquet(folder + "/in")
+    query = start_console(stream, tempfile.mkdtemp(prefix="console-ckpt-"))
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["numInputRows"] == 1
+    finally:
+        query.stop()
