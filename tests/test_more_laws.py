@@ -64,3 +64,19 @@ def test_console_stream_prints_lines(spark):
         assert query.lastProgress["numInputRows"] == 1
     finally:
         query.stop()
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from keyflow.plans.persons import approx_hourly_users
+
+    base = f"{data_dir}/sf0.001"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    seen = []
+    try:
+        for tz in ["UTC", "America/New_York"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.append(sorted((r["hour"].timestamp(), r["events"]) for r in approx_hourly_users(spark, base).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seen[0] == seen[1]
+    assert all(t % 3600 == 0 for t, _ in seen[0])
