@@ -65,26 +65,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``keyflow`` importable in Python workers that lack an install.
 
-    Jobs with Python stages (keyed stream state) need the package on the
-    executors.  Where it is not installed there, the package is zipped into
-    the shared checkpoint folder once per application and added with
-    ``addPyFile``, as ``--py-files`` would.
+    Jobs with Python stages need the package on the executors.  It is zipped
+    once per application on the machine that submits the job, and
+    ``addPyFile`` hands it to every executor, as ``--py-files`` would.
     """
     import os
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_keyflow_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "package") + ".zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    archive = os.path.join(tempfile.mkdtemp(prefix="keyflow-package-"), "keyflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(target)
+    sc.addPyFile(archive)
     sc._keyflow_shipped = True
