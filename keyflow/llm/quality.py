@@ -179,8 +179,8 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 400, seed: int = 7) -
     return net
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000) -> DataFrame:
-    """``docs`` with ``score``, the probability (0 to 1) that a text is of good quality.
+def score_quality(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_000, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the probability (0 to 1) that a text is of good quality.
 
     ``labelled`` holds (doc_id, quality 0 or 1) of documents to learn from; the
     network is fitted on at most ``max_labelled`` of them, drawn by a hash of
@@ -218,7 +218,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, max_labelled: int = 20_0
         for texts in batches:
             yield pd.Series(network.probability(_pooled(texts.tolist(), vectors.value, terms)))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def learnable_labels(labels: DataFrame) -> DataFrame:
