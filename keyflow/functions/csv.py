@@ -20,8 +20,9 @@ from keyflow.operators.rows import keep_rows
 # One field per match over the record with a comma put in front, so every
 # match starts with its separator and none is empty (an empty match would
 # make the matcher skip a character).  Group 1 is the raw field, quotes kept.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"\z'
+# The repetition is possessive, so that a long field needs no stack.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*)'
+QUOTED_FIELD = r'^"(?:[^"]|"")*+"\z'
 BLANK_PATTERN = r"^\s*\z"
 
 

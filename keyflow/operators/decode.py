@@ -31,7 +31,7 @@ def message_text(messages: DataFrame, keep=("partition", "offset"), dedupe: bool
     """
     source = distinct_messages(messages) if dedupe else messages
     return source.select(
-        *keep, F.col("timestamp").alias("msg_time"), utf8_text(F.col("value")).alias("_text")
+        *keep, F.col("timestamp").alias("msg_time"), csv.drop_trailing_cr(utf8_text(F.col("value"))).alias("_text")
     )
 
 

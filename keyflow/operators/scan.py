@@ -215,12 +215,17 @@ def numeric_levels(
     while a key could touch more than ``FANOUT`` chunks at the top, given
     ``span`` (largest position range within a prefix value) and ``parts``
     (number of prefix values), so small inputs run one level and large ones
-    stay bounded.
+    stay bounded.  Once a prefix value is one chunk, further levels group
+    2**step prefix values, by the first prefix column, a number.
     """
     shifts = [first_shift]
-    while parts * ((max(span, 0) >> shifts[-1]) + 1) > FANOUT:
+    while span >> shifts[-1] > 0 and parts * ((span >> shifts[-1]) + 1) > FANOUT:
         shifts.append(shifts[-1] + step)
-    return shift_levels(prefix, position, shifts)
+    levels, group = shift_levels(prefix, position, shifts), 0
+    while parts * ((span >> shifts[-1]) + 1) >> group > FANOUT:
+        group += step
+        levels.append([F.shiftright(prefix[0], group)])
+    return levels
 
 
 def shift_levels(prefix: list[Column], position: Column, shifts) -> list[list[Column]]:
@@ -239,14 +244,25 @@ def position_span(df: DataFrame, position: str, prefix: list[str] | None = None)
     return int(row["n"] or 1), int(row["r"] or 0)
 
 
-def file_levels(file_ordinal: Column, line_no: Column, n_files: int, lines_shift: int = 12) -> list[list[Column]]:
-    """Chunks of (file, line) order: pieces of 4,096 lines, then runs of files.
+def line_levels(file: Column, line_no: Column, n_files: int, last_line: int, lines_shift: int = 12) -> list[list[Column]]:
+    """Chunks of 4,096 lines, and of 1,024 of the chunks below while files of up to
+    ``last_line`` lines could exceed ``FANOUT`` chunks and are more than one each."""
+    shifts = [lines_shift]
+    while last_line >> shifts[-1] > 0 and n_files * ((last_line >> shifts[-1]) + 1) > FANOUT:
+        shifts.append(shifts[-1] + 10)
+    return shift_levels([file], line_no, shifts)
+
+
+def file_levels(
+    file_ordinal: Column, line_no: Column, n_files: int, last_line: int = 0, lines_shift: int = 12
+) -> list[list[Column]]:
+    """Chunks of (file, line) order: pieces of files, then runs of files.
 
     File ordinals grow with the path but are not dense (a sorted partition's
     index sits in the high bits), so each run level groups 1,024 ordinals;
     runs are added while the files could exceed ``FANOUT`` chunks per key.
     """
-    levels = [[file_ordinal, F.shiftright(line_no, lines_shift)]]
+    levels = line_levels(file_ordinal, line_no, n_files, last_line, lines_shift)
     shift, top = 0, n_files
     while top > FANOUT:
         shift += 10

@@ -56,7 +56,7 @@ def run_sensor_jdbc_job(spark: SparkSession, base_dir: str, merge: Sink, rejects
         stats.unpersist()
 
 
-def run_sensor_topic_job(spark: SparkSession, base_dir: str, publish: Sink, show_rows: int = 20) -> DataFrame:
+def run_sensor_topic_job(spark: SparkSession, base_dir: str, publish: Sink) -> DataFrame:
     """Sensor stats over the topic as a retract log: printed, and published.
 
     Each message is keyed by the sensor id, carries the CSV value with the add
@@ -71,7 +71,7 @@ def run_sensor_topic_job(spark: SparkSession, base_dir: str, publish: Sink, show
         ["id"],
         sensor_files.SENSOR_AGGS,
     ).persist()
-    print_lines(sensor_topic.retract_print_lines(log), max_rows=show_rows)
+    print_lines(sensor_topic.retract_print_lines(log))
     out = sensor_topic.retract_messages(log).persist()
     publish(
         topic_records(
@@ -85,7 +85,7 @@ def run_sensor_topic_job(spark: SparkSession, base_dir: str, publish: Sink, show
     return out
 
 
-def run_uid_upsert_job(spark: SparkSession, base_dir: str, publish: Sink, show_rows: int = 20) -> DataFrame:
+def run_uid_upsert_job(spark: SparkSession, base_dir: str, publish: Sink) -> DataFrame:
     """Events of users matching LIKE 'uid_%': an upsert message per change, and the retract log printed.
 
     The per-event running counts are computed once: every add is an upsert
@@ -96,7 +96,7 @@ def run_uid_upsert_job(spark: SparkSession, base_dir: str, publish: Sink, show_r
     """
     log = persons.uid_counts_retract(spark, base_dir).persist()
     line = retract_line("agg", F.col("is_add"), [(F.col("user_id"), "string"), (F.col("ct"), "bigint")])
-    print_lines(log.select(line.alias("line")), max_rows=show_rows)
+    print_lines(log.select(line.alias("line")))
     out = log.where("is_add").select(
         "partition",
         "offset",
@@ -110,18 +110,17 @@ def run_uid_upsert_job(spark: SparkSession, base_dir: str, publish: Sink, show_r
     return out
 
 
-def run_person_stats_job(spark: SparkSession, base_dir: str, show_rows: int = 20) -> DataFrame:
+def run_person_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user stats over the person topic: the retract log printed with label t1.
 
-    The log is computed once; its lines go to the console (a preview of
-    ``show_rows``) and the last add per user is the table a consumer holds,
+    The log is computed once; its lines go to the console and the last add per user is the table a consumer holds,
     returned still persisted (call ``unpersist()`` when done).
     """
     log = persons.person_stats_retract(spark, base_dir).persist()
     line = retract_line(
         "t1", F.col("is_add"), [(F.col("user_id"), "string"), (F.col("cnt"), "bigint"), (F.col("max_ts"), "bigint")]
     )
-    print_lines(log.select(line.alias("line")), max_rows=show_rows)
+    print_lines(log.select(line.alias("line")))
     last = (
         log.where("is_add")
         .groupBy("user_id")

@@ -389,12 +389,11 @@ def run_sensor_index_job(
     base_dir: str,
     send,
     actions_per_request: int = 1,
-    show_rows: int = 20,
 ) -> DataFrame:
     """Upsert per-sensor documents into the index and print the retract log.
 
     The retract log is computed once and kept for both sinks: its lines go to
-    the console (a preview of ``show_rows``), and each sensor's last add is its
+    the console, and each sensor's last add is its
     document, sent in bulk requests of ``actions_per_request`` upserts through
     ``send`` (called on the executors with one request body).  Returns the
     documents sent, still persisted; call ``unpersist()`` when done with them.
@@ -406,7 +405,7 @@ def run_sensor_index_job(
     log = retract_log(sensor_states(readings(lines), lines.select("path")), ["path", "line_no"], ["id"], SENSOR_AGGS)
     log = log.persist()
     try:
-        print_lines(sensor_retract_lines(log), max_rows=show_rows)
+        print_lines(sensor_retract_lines(log))
         adds = log.where("is_add")
         last = adds.groupBy("id").agg(
             F.max_by(F.struct("cnt", "max_temp"), F.struct("path", "line_no")).alias("_s")

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from keyflow.sources.topic import KafkaTopic
 
 
-def print_lines(lines: DataFrame, line_col: str = "line", max_rows: int = 20) -> None:
-    """Show printed lines on the console of a batch job (a bounded preview)."""
-    lines.select(line_col).show(max_rows, truncate=False)
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        print(*row, flush=True)
+
+
+def print_lines(lines: DataFrame, line_col: str = "line") -> None:
+    """Print every line, on the standard output of the executor that holds it."""
+    lines.select(line_col).foreachPartition(_print_rows)
 
 
 def start_console(lines: DataFrame, checkpoint: str, line_col: str = "line"):

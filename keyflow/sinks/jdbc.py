@@ -60,6 +60,23 @@ def merged_table(stored: DataFrame, accepted: DataFrame, key: str = "id") -> Dat
     )
 
 
+MERGE = (
+    "MERGE INTO {table} t USING {staging} s ON (t.id = s.id) "
+    "WHEN MATCHED THEN UPDATE SET cnt = s.cnt, max_temp = s.max_temp "
+    "WHEN NOT MATCHED THEN INSERT (id, cnt, max_temp) VALUES (s.id, s.cnt, s.max_temp)"
+)
+MYSQL_UPSERT = (
+    "INSERT INTO {table} (id, cnt, max_temp) SELECT id, cnt, max_temp FROM {staging} "
+    "ON DUPLICATE KEY UPDATE cnt = VALUES(cnt), max_temp = VALUES(max_temp)"
+)
+
+
+def upsert_statement(url: str, table: str, staging: str) -> str:
+    """The statement that upserts the staged rows, in the dialect of the JDBC URL."""
+    mysql = url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+    return (MYSQL_UPSERT if mysql else MERGE).format(table=table, staging=staging)
+
+
 def write_upsert(
     spark: SparkSession,
     accepted: DataFrame,
@@ -71,22 +88,17 @@ def write_upsert(
     """Upsert ``accepted`` into ``table`` of a live database.
 
     The staging table is overwritten from the executors, then a single
-    ``MERGE`` (ANSI SQL; MySQL users can swap in ``INSERT ... ON DUPLICATE
-    KEY UPDATE``) runs in the database.  Both steps are idempotent.
+    statement (``upsert_statement``) runs in the database.  Both steps are
+    idempotent.
     """
     staging = staging_table or f"{table}_staging"
     accepted.write.mode("overwrite").jdbc(url, staging, properties=properties)
-    statement = (
-        f"MERGE INTO {table} t USING {staging} s ON (t.id = s.id) "
-        "WHEN MATCHED THEN UPDATE SET cnt = s.cnt, max_temp = s.max_temp "
-        "WHEN NOT MATCHED THEN INSERT (id, cnt, max_temp) VALUES (s.id, s.cnt, s.max_temp)"
-    )
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        conn.createStatement().executeUpdate(statement)
+        conn.createStatement().executeUpdate(upsert_statement(url, table, staging))
     finally:
         conn.close()

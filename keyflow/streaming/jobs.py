@@ -22,6 +22,7 @@ from keyflow.operators.rows import keep_rows
 from keyflow.plans.persons import UID_PATTERN, uid_messages
 from keyflow.plans.sensor_files import hg_test_docs
 from keyflow.sinks import jdbc
+from keyflow.sinks.console import print_lines
 from keyflow.sinks.files import processing_time
 from keyflow.sources.landing import read_landing_stream
 from keyflow.sources.topic import read_exported_stream
@@ -164,11 +165,10 @@ class IndexBatchWriter:
     last add per sensor becomes its document, upserted into ``index``.
     """
 
-    def __init__(self, spark: SparkSession, index: KeyedTable, log: str, show_rows: int = 20):
+    def __init__(self, spark: SparkSession, index: KeyedTable, log: str):
         self.spark = spark
         self.index = index
         self.log = log
-        self.show_rows = show_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -178,7 +178,7 @@ class IndexBatchWriter:
             )
             lines = batch.select("path", "line_no", "is_add", "id", "cnt", "max_temp", line.alias("line"))
             write_batch_folder(lines, self.log, batch_id)
-            lines.select("line").show(self.show_rows, truncate=False)
+            print_lines(lines)
             adds = batch.where("is_add")
             last = _last_per_key(adds, ["id"], ["path", "line_no"], ["cnt", "max_temp"])
             docs = hg_test_docs(last).select("_id", "_index", "_type", "cnt", "max_tmp", "doc")
@@ -283,7 +283,7 @@ def line_landing_stream(
 
 
 def word_count_stream(
-    spark: SparkSession, export: str, out: str, checkpoint: str, files_per_trigger: int = 1, show_rows: int = 20
+    spark: SparkSession, export: str, out: str, checkpoint: str, files_per_trigger: int = 1
 ) -> StreamingQuery:
     """Stream word count: per-token running counts, printed and kept per batch."""
     toks = read_lines_stream(spark, export, files_per_trigger).select(
@@ -302,7 +302,7 @@ def word_count_stream(
         try:
             write_batch_folder(batch, out, batch_id)
             line = tuple_text([(F.col("word"), "string"), (F.col("cnt"), "bigint")])
-            batch.select(line.alias("line")).show(show_rows, truncate=False)
+            print_lines(batch.select(line.alias("line")))
         finally:
             batch.unpersist()
 
@@ -317,13 +317,12 @@ class ProctimeBatchWriter:
     Valid lines become (path, line_no, id, temperature, timestamp, pt) with
     one processing time per batch; invalid lines go to ``quarantine`` with the
     first reason.  Both folders are written per batch id, so a replay changes
-    nothing; a preview of the rows is shown on the console.
+    nothing; the rows are printed.
     """
 
-    def __init__(self, rows: str, quarantine: str, show_rows: int = 20):
+    def __init__(self, rows: str, quarantine: str):
         self.rows = rows
         self.quarantine = quarantine
-        self.show_rows = show_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from keyflow.plans.sensor_files import proctime_split
@@ -339,7 +338,7 @@ class ProctimeBatchWriter:
                 self.quarantine,
                 batch_id,
             )
-            valid.show(self.show_rows, truncate=False)
+            print_lines(valid.select(F.concat_ws(",", *[F.col(c).cast("string") for c in valid.columns]).alias("line")))
         finally:
             judged.unpersist()
 

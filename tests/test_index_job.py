@@ -20,7 +20,7 @@ def file_sender(folder):
 def test_index_job_sends_every_document(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     folder = tempfile.mkdtemp(prefix="bulk-")
-    docs = run_sensor_index_job(spark, base, file_sender(folder), actions_per_request=3, show_rows=3)
+    docs = run_sensor_index_job(spark, base, file_sender(folder), actions_per_request=3)
     bodies = []
     for name in os.listdir(folder):
         with open(os.path.join(folder, name), encoding="utf-8") as fh:

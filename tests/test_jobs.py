@@ -28,7 +28,7 @@ def test_jdbc_job(spark, data_dir):
 def test_topic_job_publishes_the_retract_messages(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     folder = tempfile.mkdtemp(prefix="topic-")
-    out = jobs.run_sensor_topic_job(spark, base, _folder_sink(folder), show_rows=3)
+    out = jobs.run_sensor_topic_job(spark, base, _folder_sink(folder))
     published = spark.read.parquet(folder)
     assert published.count() == sensor_topic.sensor_retract_topic_messages(spark, base).count()
     values = published.select(F.col("value").cast("string").alias("v")).where(F.col("v").startswith("true,"))
@@ -38,7 +38,7 @@ def test_topic_job_publishes_the_retract_messages(spark, data_dir):
 def test_uid_job_last_message_per_key_is_the_final_count(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     folder = tempfile.mkdtemp(prefix="uid-")
-    out = jobs.run_uid_upsert_job(spark, base, _folder_sink(folder), show_rows=3)
+    out = jobs.run_uid_upsert_job(spark, base, _folder_sink(folder))
     last = out.groupBy("user_id").agg(F.max_by(F.struct("ct", "key_hex", "value"), F.struct("partition", "offset")).alias("m"))
     compacted = last.select("user_id", "m.ct", "m.key_hex", "m.value")
     assert _rows(compacted) == _rows(persons.uid_upsert_messages(spark, base))
@@ -56,5 +56,5 @@ def test_command_line_runs_a_job(spark, data_dir):
 
 def test_person_job_ends_in_the_final_table(spark, data_dir):
     base = f"{data_dir}/odd"
-    last = jobs.run_person_stats_job(spark, base, show_rows=3)
+    last = jobs.run_person_stats_job(spark, base)
     assert _rows(last) == _rows(persons.person_stats_final(spark, base))
