@@ -89,7 +89,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     before = heads.select(
         F.coalesce(F.lead("range").over(around), F.min("range").over(Window.partitionBy())).alias("before"), "head.at", "head.tie"
     )
-    added = ordered.join(before, ["at", "tie"]).dropDuplicates(["before"])
+    # There are no more heads than ranges, so the texts need not be shuffled to find theirs.
+    added = ordered.join(F.broadcast(before), ["at", "tie"]).dropDuplicates(["before"])
     rows = ranged.withColumn("added", F.lit(False)).unionByName(
         added.select("doc_id", "text", "at", "tie", F.col("before").alias("range"), F.lit(True).alias("added"))
     )
