@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -125,8 +127,8 @@ def sample_pieces(texts: list[str], keys: np.ndarray, pieces: Pieces) -> tuple[n
     """Ids drawn for all ``texts``, one after the other, and the offsets of the texts."""
     words = [WORDS.findall(" " + text) for text in texts]
     counts = np.array([len(w) for w in words], np.int64)
-    numbers: dict[str, int] = {}
-    number = np.fromiter((numbers.setdefault(w, len(numbers)) for text in words for w in text), np.int64, counts.sum())
+    numbers: dict[str, int] = defaultdict(count().__next__)  # distinct words in the order of their first use
+    number = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
     lattice = Lattice(list(numbers), pieces)
     node = lattice.ends[number]
     place = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
