@@ -9,7 +9,9 @@ never holds the documents.  Upserts by id make a replayed batch harmless.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from urllib.request import Request, urlopen
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,3 +82,30 @@ def send_bulk(bodies: DataFrame, sender: Callable[[str], None]) -> None:
             sender(row["body"])
 
     bodies.select("body").foreachPartition(_send)
+
+
+class BulkEndpoint:
+    """A sender for ``send_bulk``: posts each body to the bulk address of a search index.
+
+    An answer that reports failed actions raises, so that Spark repeats the task;
+    upserts by id make that harmless.
+    """
+
+    def __init__(self, url: str, headers: dict[str, str] | None = None, timeout: float = 60):
+        self.url = url.rstrip("/") + "/_bulk"
+        self.headers = {"Content-Type": "application/x-ndjson"} | (headers or {})
+        self.timeout = timeout
+
+    def request(self, body: str) -> Request:
+        return Request(self.url, body.encode("utf-8"), self.headers, method="POST")
+
+    @staticmethod
+    def check(answer: bytes) -> None:
+        result = json.loads(answer)
+        if result.get("errors"):
+            failed = [item for item in result["items"] if any("error" in action for action in item.values())]
+            raise RuntimeError(f"{len(failed)} actions failed, the first: {failed[:1]}")
+
+    def __call__(self, body: str) -> None:
+        with urlopen(self.request(body), timeout=self.timeout) as answer:
+            self.check(answer.read())

@@ -1,38 +1,39 @@
 """Streaming jobs: the file, topic and line-stream jobs as Structured Streaming.
 
-Every job reads its source with a bounded amount per micro-batch, keeps its
-progress and state in ``checkpoint``, and writes through a sink that a
-replayed batch cannot change: keyed tables versioned by batch id, folders
-overwritten per batch id, or Spark's exactly-once file sink.  Jobs run with
-``availableNow`` triggers so that a run processes what has arrived and
-stops; running again with the same checkpoint resumes where it stopped.
+Every job takes its source as a streaming DataFrame (a landing folder, a live
+topic or an export of one), keeps its progress and state in ``checkpoint``, and
+writes through a sink that a replayed batch cannot change: keyed tables and folders
+written per batch id, messages with absolute values, or Spark's exactly-once file
+sink.  ``trigger`` holds the arguments of Spark's ``trigger``: by default a job
+processes what has arrived and stops, and ``{"processingTime": "10 seconds"}``
+keeps it running.  With the same checkpoint it resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import csv
 from keyflow.functions.lines import retract_line, tuple_text
-from keyflow.functions.text import tokens
 from keyflow.operators.decode import decode_lines, decode_messages, plain_columns
 from keyflow.operators.rows import keep_rows
 from keyflow.plans.persons import UID_PATTERN, uid_messages
-from keyflow.plans.sensor_files import hg_test_docs
+from keyflow.plans.sensor_files import hg_test_docs, sensor_stats
+from keyflow.plans.words import line_tokens, running_counts
 from keyflow.sinks import jdbc
-from keyflow.sinks.console import print_lines
+from keyflow.sinks.console import print_lines, topic_records, write_topic
 from keyflow.sinks.files import processing_time
-from keyflow.sources.landing import read_landing_stream
-from keyflow.sources.topic import read_exported_stream
+from keyflow.sinks.index import bulk_bodies, send_bulk
+from keyflow.sources.topic import KafkaTopic
 from keyflow.streaming.changelog_state import ChangelogSpec, StreamAgg
 from keyflow.streaming.keyed_table import KeyedTable
 
 SENSOR_STATS_SCHEMA = "id string, cnt bigint, max_temp double"
 PERSON_STATS_SCHEMA = "user_id string, cnt bigint, max_ts bigint"
-UID_MESSAGES_SCHEMA = "user_id string, ct bigint, key_hex string, value string"
-INDEX_SCHEMA = "_id string, _index string, _type string, cnt bigint, max_tmp double, doc string"
 TEXT_LINES_SCHEMA = "seq bigint, received timestamp, line string"
 
 SENSOR_STREAM_AGGS = [StreamAgg("cnt", "count", "id"), StreamAgg("max_temp", "max", "temp", "double")]
@@ -43,8 +44,8 @@ UID_STREAM_AGGS = [StreamAgg("ct", "count", "user_id")]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Start with an ``availableNow`` trigger, sized state and a scalable store.
+def _run(stream: DataFrame, writer, checkpoint: str, trigger: dict | None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the writer of ``stream`` with sized state and a scalable store.
 
     A stateful query fixes its number of state partitions and its state store
     when it first starts.  The partitions come from ``state_partitions``
@@ -54,6 +55,7 @@ def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | N
     keeps what the checkpoint recorded.  The query captures its settings when
     it starts, so the session settings are put back right after.
     """
+    spark = stream.sparkSession
     settings = {"spark.sql.shuffle.partitions": str(state_partitions or 2 * spark.sparkContext.defaultParallelism)}
     provider = "spark.sql.streaming.stateStore.providerClass"
     if "HDFSBackedStateStoreProvider" in (spark.conf.get(provider, "") or "HDFSBackedStateStoreProvider"):
@@ -63,7 +65,7 @@ def _run(spark: SparkSession, writer, checkpoint: str, state_partitions: int | N
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     finally:
         for k, v in before.items():
             if v is None:
@@ -77,10 +79,6 @@ def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
 
 
-def _stats(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("id").agg(F.count("id").alias("cnt"), F.max("temp").alias("max_temp"))
-
-
 def _last_per_key(adds: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """The last row per key of a batch's upsert rows, in arrival order."""
     pick = F.max_by(F.struct(*values), F.struct(*order))
@@ -89,28 +87,24 @@ def _last_per_key(adds: DataFrame, keys: list[str], order: list[str], values: li
 
 # --- Landed files ------------------------------------------------------------
 
-def sensor_readings_stream(spark: SparkSession, root: str, folder: str, files_per_trigger: int | None = 1) -> DataFrame:
-    return decode_lines(read_landing_stream(spark, root, folder, files_per_trigger), csv.SENSOR_SCHEMA)
-
-
 def stats_to_table(
-    spark: SparkSession, root: str, folder: str, table: KeyedTable, checkpoint: str, files_per_trigger: int = 1
+    lines: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Continuous sensor stats; each batch upserts its changed keys into ``table``."""
-    stats = _stats(sensor_readings_stream(spark, root, folder, files_per_trigger))
-    writer = stats.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(spark, b, i))
-    return _run(spark, writer, checkpoint)
+    stats = sensor_stats(decode_lines(lines, csv.SENSOR_SCHEMA))
+    writer = stats.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(b.sparkSession, b, i))
+    return _run(lines, writer, checkpoint, trigger)
 
 
 def stats_updates(
-    spark: SparkSession, root: str, folder: str, out: str, checkpoint: str, files_per_trigger: int | None = 1
+    lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Update-mode output of the continuous sensor stats, batch by batch.
 
     Rows: batch, path (the newest file of the key in the batch; with one
     file per trigger, the batch's file), id, cnt, max_temp.
     """
-    readings = sensor_readings_stream(spark, root, folder, files_per_trigger)
+    readings = decode_lines(lines, csv.SENSOR_SCHEMA)
     stats = readings.groupBy("id").agg(
         F.count("id").alias("cnt"), F.max("temp").alias("max_temp"), F.max("path").alias("path")
     )
@@ -120,7 +114,7 @@ def stats_updates(
             batch.select(F.lit(batch_id).cast("bigint").alias("batch"), "path", "id", "cnt", "max_temp"), out, batch_id
         )
 
-    return _run(spark, stats.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    return _run(lines, stats.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
 
 
 class JdbcBatchWriter:
@@ -130,22 +124,21 @@ class JdbcBatchWriter:
     Calling it twice with the same batch leaves the same table.
     """
 
-    def __init__(self, spark: SparkSession, table: KeyedTable, rejects: str):
-        self.spark = spark
+    def __init__(self, table: KeyedTable, rejects: str):
         self.table = table
         self.rejects = rejects
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = jdbc.split_rejects(batch)
         write_batch_folder(rejected, self.rejects, batch_id)
-        self.table.upsert(self.spark, jdbc.conform(accepted), batch_id)
+        self.table.upsert(batch.sparkSession, jdbc.conform(accepted), batch_id)
 
 
 def stats_to_jdbc(
-    spark: SparkSession, root: str, folder: str, writer: JdbcBatchWriter, checkpoint: str, files_per_trigger: int = 1
+    lines: DataFrame, writer: JdbcBatchWriter, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    stats = _stats(sensor_readings_stream(spark, root, folder, files_per_trigger))
-    return _run(spark, stats.writeStream.outputMode("update").foreachBatch(writer), checkpoint)
+    stats = sensor_stats(decode_lines(lines, csv.SENSOR_SCHEMA))
+    return _run(lines, stats.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger)
 
 
 def sensor_changelog(readings: DataFrame, mode: str = "retract") -> DataFrame:
@@ -162,13 +155,14 @@ class IndexBatchWriter:
     """Feeds one computed batch of the retract log to both sinks of the index job.
 
     The retract lines go to the console and to ``log`` (per batch id); the
-    last add per sensor becomes its document, upserted into ``index``.
+    last add per sensor becomes its document, upserted into the index by
+    ``send``, which gets the body of each bulk request on an executor.
     """
 
-    def __init__(self, spark: SparkSession, index: KeyedTable, log: str):
-        self.spark = spark
-        self.index = index
+    def __init__(self, log: str, send: Callable[[str], None], actions_per_request: int = 500):
         self.log = log
+        self.send = send
+        self.actions_per_request = actions_per_request
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -181,27 +175,39 @@ class IndexBatchWriter:
             print_lines(lines)
             adds = batch.where("is_add")
             last = _last_per_key(adds, ["id"], ["path", "line_no"], ["cnt", "max_temp"])
-            docs = hg_test_docs(last).select("_id", "_index", "_type", "cnt", "max_tmp", "doc")
-            self.index.upsert(self.spark, docs, batch_id)
+            send_bulk(bulk_bodies(hg_test_docs(last), self.actions_per_request), self.send)
         finally:
             batch.unpersist()
 
 
 def index_stream(
-    spark: SparkSession, root: str, folder: str, writer: IndexBatchWriter, checkpoint: str, files_per_trigger: int = 1
+    lines: DataFrame, writer: IndexBatchWriter, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """The file-to-index job as a stream: retract log computed once, two sinks."""
-    log = sensor_changelog(sensor_readings_stream(spark, root, folder, files_per_trigger))
-    return _run(spark, log.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
+    log = sensor_changelog(decode_lines(lines, csv.SENSOR_SCHEMA))
+    return _run(lines, log.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
 
 
 # --- Topics ------------------------------------------------------------------
 
+BatchSink = Callable[[DataFrame, int], None]
+
+
+def topic_sink(topic: KafkaTopic) -> BatchSink:
+    """Publishes the upsert messages of each batch to ``topic``."""
+    return lambda messages, batch_id: write_topic(topic_records(messages, F.unhex("key_hex"), F.col("value")), topic)
+
+
+def folder_sink(folder: str) -> BatchSink:
+    """Keeps the messages of each batch under ``folder``, with the batch's number in column ``batch``."""
+    return lambda messages, batch_id: write_batch_folder(messages, folder, batch_id)
+
+
 def topic_retract_stream(
-    spark: SparkSession, export: str, out: str, checkpoint: str, files_per_trigger: int = 1
+    messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Sensor topic retract changelog into an exactly-once file sink."""
-    readings = decode_messages(read_exported_stream(spark, export, files_per_trigger), csv.SENSOR_SCHEMA, dedupe=False)
+    readings = decode_messages(messages, csv.SENSOR_SCHEMA, dedupe=False)
     spec = ChangelogSpec(
         keys=[("id", "string")],
         position=[("partition", "int"), ("offset", "bigint")],
@@ -210,17 +216,15 @@ def topic_retract_stream(
         dedupe=("partition", "offset"),
     )
     log = spec.apply(readings)
-    return _run(spark, log.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    return _run(messages, log.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
 
 
-def person_events_stream(spark: SparkSession, export: str, files_per_trigger: int = 1) -> DataFrame:
-    return decode_messages(
-        read_exported_stream(spark, export, files_per_trigger), csv.PERSON_SCHEMA, comments=True, dedupe=False
-    )
+def person_events(messages: DataFrame) -> DataFrame:
+    return decode_messages(messages, csv.PERSON_SCHEMA, comments=True, dedupe=False)
 
 
 def person_stats_stream(
-    spark: SparkSession, export: str, table: KeyedTable, checkpoint: str, files_per_trigger: int = 1
+    messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per-user stats; each batch upserts its changed users into ``table``."""
     spec = ChangelogSpec(
@@ -230,23 +234,24 @@ def person_stats_stream(
         mode="upsert",
         dedupe=("partition", "offset"),
     )
-    adds = spec.apply(person_events_stream(spark, export, files_per_trigger))
+    adds = spec.apply(person_events(messages))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         last = _last_per_key(batch, ["user_id"], ["partition", "offset"], ["cnt", "max_ts"])
-        table.upsert(spark, last, batch_id)
+        table.upsert(batch.sparkSession, last, batch_id)
 
-    return _run(spark, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(messages, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
 
 
 def uid_upsert_stream(
-    spark: SparkSession, export: str, topic: KeyedTable, checkpoint: str, files_per_trigger: int = 1
+    messages: DataFrame, publish: BatchSink, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Per-user counts of uid_% events, one upsert message per changed user per batch.
 
-    ``topic`` stands for the compacted output topic: the last message per key.
+    ``publish`` gets the messages (user_id, ct, key_hex, value) of each batch; a
+    compacted topic keeps the last one of each key, so repeating a batch changes nothing.
     """
-    events = person_events_stream(spark, export, files_per_trigger).where(F.col("user_id").like(UID_PATTERN))
+    events = person_events(messages).where(F.col("user_id").like(UID_PATTERN))
     spec = ChangelogSpec(
         keys=[("user_id", "string")],
         position=[("partition", "int"), ("offset", "bigint")],
@@ -258,9 +263,9 @@ def uid_upsert_stream(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         last = _last_per_key(batch, ["user_id"], ["partition", "offset"], ["ct"])
-        topic.upsert(spark, uid_messages(last), batch_id)
+        publish(uid_messages(last), batch_id)
 
-    return _run(spark, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(messages, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
 
 
 # --- Line stream -------------------------------------------------------------
@@ -273,40 +278,34 @@ def read_lines_stream(spark: SparkSession, export: str, files_per_trigger: int =
     )
 
 
-def line_landing_stream(
-    spark: SparkSession, export: str, landing: str, checkpoint: str, files_per_trigger: int = 1
-) -> StreamingQuery:
+def line_landing_stream(lines: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every line once to the landing table, per batch id."""
-    lines = read_lines_stream(spark, export, files_per_trigger)
     writer = lines.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch_folder(b, landing, i))
-    return _run(spark, writer, checkpoint)
+    return _run(lines, writer, checkpoint, trigger)
 
 
 def word_count_stream(
-    spark: SparkSession, export: str, out: str, checkpoint: str, files_per_trigger: int = 1
+    lines: DataFrame, counts: KeyedTable, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Stream word count: per-token running counts, printed and kept per batch."""
-    toks = read_lines_stream(spark, export, files_per_trigger).select(
-        "seq", F.posexplode(tokens(F.col("line"))).alias("pos", "word")
-    ).select("seq", F.col("pos").cast("bigint").alias("pos"), "word")
-    spec = ChangelogSpec(
-        keys=[("word", "string")],
-        position=[("seq", "bigint"), ("pos", "bigint")],
-        aggs=[StreamAgg("cnt", "count", "word")],
-        mode="running",
-    )
-    running = spec.apply(toks)
+    """Stream word count: per-token running counts, printed and kept per batch.
+
+    ``counts`` holds each word's count after the last batch.  A batch continues
+    from it with the scan of the batch job, which splits frequent words over tasks.
+    """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        running = running_counts(line_tokens(batch), batch, counts.read(batch.sparkSession, before=batch_id)).persist()
         try:
-            write_batch_folder(batch, out, batch_id)
+            write_batch_folder(running, out, batch_id)
             line = tuple_text([(F.col("word"), "string"), (F.col("cnt"), "bigint")])
-            print_lines(batch.select(line.alias("line")))
+            print_lines(running.select(line.alias("line")))
+            counts.upsert(batch.sparkSession, running.groupBy("word").agg(F.max("cnt").alias("cnt")), batch_id)
         finally:
+            running.unpersist()
             batch.unpersist()
 
-    return _run(spark, running.writeStream.outputMode("append").foreachBatch(emit), checkpoint)
+    return _run(lines, lines.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
 
 
 # --- Processing-time job -------------------------------------------------------
@@ -344,8 +343,7 @@ class ProctimeBatchWriter:
 
 
 def proctime_stream(
-    spark: SparkSession, root: str, folder: str, writer: ProctimeBatchWriter, checkpoint: str, files_per_trigger: int = 1
+    lines: DataFrame, writer: ProctimeBatchWriter, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Landed lines split on commas and stamped with processing time, append-only."""
-    lines = read_landing_stream(spark, root, folder, files_per_trigger)
-    return _run(spark, lines.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
+    return _run(lines, lines.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)

@@ -1,16 +1,14 @@
 """A keyed table that micro-batches upsert into, idempotently.
 
-Each batch writes a new version of the table, ``v=<batch id>``: the latest
-version from an *earlier* batch with the batch's rows upserted by key.  A
-batch that is delivered again (a failure between write and commit) rewrites
-its own version from the same predecessor, so the table ends the same.  A
-version counts once Spark's job commit has written its ``_SUCCESS`` marker.
-
-Versions are full copies, so a batch costs one pass over the table; this
-suits tables of per-key aggregates, whose size is the number of keys.  A
-table keeps the two newest versions it wrote itself in this run (a replayed
-batch needs the one before it) and removes older ones it wrote; versions
-from earlier runs are left as they are.
+Each batch writes only its own rows, to ``v=<batch id>``; a reader takes the
+newest row of each key.  A batch that is delivered again (a failure between
+write and commit) rewrites its own folder, so the table ends the same.  A folder
+counts once Spark's job commit has written its ``_SUCCESS`` marker.
+
+Every ``compact_every`` batches the newest rows are written together to
+``base=<batch id>``, and readers start from there.  What the base before it
+already covers is removed if this table wrote it in this run; a replayed batch can
+therefore still read the state before it.
 """
 
 from __future__ import annotations
@@ -26,65 +24,66 @@ def _fs(spark: SparkSession, folder: str):
 
 
 class KeyedTable:
-    """Versioned table at ``folder`` with primary key ``keys``."""
+    """Table at ``folder`` with primary key ``keys``."""
 
-    # Versions this table keeps of those it wrote in this run.
-    KEEP = 2
-
-    def __init__(self, folder: str, keys: list[str], schema: str):
+    def __init__(self, folder: str, keys: list[str], schema: str, compact_every: int = 50):
         self.folder = folder.rstrip("/")
         self.keys = keys
         self.schema = schema
-        self._written: list[int] = []
+        self.compact_every = compact_every
+        self._written: set[tuple[str, int]] = set()
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Committed versions, ascending (a seed version is -1)."""
+    def _committed(self, spark: SparkSession, kind: str) -> list[int]:
         fs, path = _fs(spark, self.folder)
         if not fs.exists(path):
             return []
         found = []
         for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[2:]))
+            name, _, number = status.getPath().getName().partition("=")
+            if name == kind and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(number))
         return sorted(found)
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v={version}"
+    def versions(self, spark: SparkSession) -> list[int]:
+        """Batches with committed rows that were not removed, ascending (seeded rows are -1)."""
+        return self._committed(spark, "v")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The latest committed version (below ``before`` when given)."""
-        vs = [v for v in self.versions(spark) if before is None or v < before]
-        if not vs:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._path(vs[-1]))
+        """The newest row of each key (of batches below ``before`` when given)."""
+        bases = [b for b in self._committed(spark, "base") if before is None or b < before][-1:]
+        batches = [v for v in self.versions(spark) if (before is None or v < before) and (not bases or v > bases[0])]
+        empty = spark.createDataFrame([], self.schema)
+        paths = [f"{self.folder}/base={b}" for b in bases] + [f"{self.folder}/v={v}" for v in batches]
+        if not paths:
+            return empty
+        rows = spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
+        values = [c for c in empty.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_newest"))
+        return newest.select(*[F.col(c if c in self.keys else f"_newest.{c}") for c in empty.columns])
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        fields = rows.sparkSession.createDataFrame([], self.schema).schema
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], F.lit(batch_id).cast("bigint").alias("_batch"))
+        typed.write.mode("overwrite").parquet(f"{self.folder}/{kind}={batch_id}")
+        self._written.add((kind, batch_id))
 
     def seed(self, rows: DataFrame) -> None:
-        """Start the table from existing rows (version -1)."""
-        rows.write.mode("overwrite").parquet(self._path(-1))
-        self._written.append(-1)
+        """Start the table from existing rows."""
+        self._write(rows, "v", -1)
 
     def upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the earlier version with ``rows`` upserted."""
-        current = self.read(spark, before=batch_id)
-        cols = [c for c in current.columns if c not in self.keys]
-        new = rows.select(*self.keys, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
-        cond = [current[k].eqNullSafe(new[k]) for k in self.keys]
-        joined = current.join(new, cond, "full_outer")
-        merged = joined.select(
-            *[F.when(F.col("_hit"), new[k]).otherwise(current[k]).alias(k) for k in self.keys],
-            *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(current[c]).alias(c) for c in cols],
-        )
-        merged.write.mode("overwrite").parquet(self._path(batch_id))
-        self._retire(spark, batch_id)
-
-    def _retire(self, spark: SparkSession, batch_id: int) -> None:
-        """Remove versions this table wrote in this run, beyond the newest two."""
-        if batch_id not in self._written:
-            self._written.append(batch_id)
-        self._written.sort()
+        """Write the rows of batch ``batch_id``, at most one per key."""
+        self._write(rows, "v", batch_id)
+        bases = self._committed(spark, "base")
+        if sum(v > max(bases, default=-2) for v in self.versions(spark)) >= self.compact_every:
+            self._compact(spark, batch_id, bases)
+
+    def _compact(self, spark: SparkSession, batch_id: int, bases: list[int]) -> None:
+        self._write(self.read(spark), "base", batch_id)
+        if not bases:
+            return
         fs, _ = _fs(spark, self.folder)
-        jvm = spark.sparkContext._jvm
-        while len(self._written) > self.KEEP:
-            old = self._written.pop(0)
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._path(old)), True)
+        covered = {(kind, i) for kind, i in self._written if i < bases[-1] or (kind, i) == ("v", bases[-1])}
+        for kind, i in covered:
+            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}={i}"), True)
+        self._written -= covered

@@ -1,10 +1,12 @@
 """Search-index documents and bulk request bodies."""
 
 import json
+import pickle
 
+import pytest
 from pyspark.sql import functions as F
 
-from keyflow.sinks.index import bulk_bodies, index_docs
+from keyflow.sinks.index import BulkEndpoint, bulk_bodies, index_docs
 
 
 def test_bulk_bodies_group_actions(spark):
@@ -27,3 +29,14 @@ def test_bulk_bodies_group_actions(spark):
             assert body["doc_as_upsert"] is True and body["doc"]["id"] == action["_id"]
             seen.add(action["_id"])
     assert seen == {f"s{i}" for i in range(25)}
+
+
+def test_bulk_endpoint_posts_bodies_and_reports_failed_actions():
+    endpoint = pickle.loads(pickle.dumps(BulkEndpoint("http://index.example:9200/", {"X-Team": "sensors"})))
+    request = endpoint.request('{"update":{}}\n{"doc":{"name":"é"}}\n')
+    assert (request.full_url, request.get_method()) == ("http://index.example:9200/_bulk", "POST")
+    assert request.data.decode("utf-8").endswith('"é"}}\n')
+    assert request.get_header("Content-type") == "application/x-ndjson" and request.get_header("X-team") == "sensors"
+    endpoint.check(b'{"errors": false, "items": []}')
+    with pytest.raises(RuntimeError, match="1 actions failed"):
+        endpoint.check(b'{"errors": true, "items": [{"update": {"status": 200}}, {"update": {"error": {"type": "x"}}}]}')
