@@ -76,7 +76,7 @@ class Pieces:
 
 class Lattice:
     """The filtered lattices of some words laid end to end: edges sorted by the character
-    that they end with, each with the cumulative share of its weight there."""
+    that they end with, each with the cumulative share of its weight there; ``first`` is each character's first edge."""
 
     def __init__(self, words: list[str], pieces: Pieces):
         chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
@@ -99,29 +99,40 @@ class Lattice:
                 rows = [np.append(a, b) for a, b in zip(rows, (other, other, codes, np.full(len(other), -30.0)))]
             for column, values in zip((starts, stops, ids, weights), rows):
                 column.append(values)
-        start, stop, piece, weight = map(np.concatenate, (starts, stops, ids, weights))
-        place = stop - (np.repeat(ends, np.diff(ends, prepend=0)) - np.diff(np.append(0, ends)).repeat(np.diff(ends, prepend=0)))[stop]
-        order = np.lexsort((stop, place))  # all words' first characters, then all second ones
-        start, stop, piece, weight, place = start[order], stop[order], piece[order], weight[order], place[order]
+        # Long pieces first: they are drawn most often, so that a draw looks at few edges.
+        start, stop, piece, weight = (np.concatenate(column[::-1]) for column in (starts, stops, ids, weights))
+        by_stop = np.argsort(stop, kind="stable")
+        start, stop, piece, weight = start[by_stop], stop[by_stop], piece[by_stop], weight[by_stop]
         sums = np.zeros(len(chars) + 1)  # sums[i + 1]: log weight of all ways to write a word up to character i
         first_char = np.append(True, left[1:] != left[:-1] - 1)
-        steps = np.searchsorted(place, np.arange(place[-1] + 2 if len(place) else 1))
+        place = (np.arange(len(chars)) - np.maximum.accumulate(np.where(first_char, np.arange(len(chars)), 0)))[stop]
+        # All words' first characters, then all second ones; small integers are sorted in linear time.
+        order = np.argsort(place.astype(np.min_scalar_type(place.max())), kind="stable")
+        steps = np.append(0, np.cumsum(np.bincount(place)))
+        opens = first_char[start]
         for low, high in zip(steps, steps[1:]):
-            before = np.where(first_char[start[low:high]], 0.0, sums[start[low:high]])
-            weight[low:high] += before
-            node = stop[low:high]
+            edges = order[low:high]
+            here, node = weight[edges] + np.where(opens[edges], 0.0, sums[start[edges]]), stop[edges]
+            weight[edges] = here
             head = np.flatnonzero(np.append(True, node[1:] != node[:-1]))
-            sums[node[head] + 1] = np.logaddexp.reduceat(weight[low:high], head)
-        order = np.argsort(stop, kind="stable")
-        start, stop = start[order], stop[order]
-        total = np.cumsum(np.exp(weight[order] - sums[stop + 1]))
+            sums[node[head] + 1] = np.logaddexp.reduceat(here, head)
+        total = np.cumsum(np.exp(weight - sums[stop + 1]))
         last = np.append(stop[1:] != stop[:-1], True)
-        before = np.append(0.0, total[last])[stop]
-        self.shares = np.where(last, stop + 1.0, stop + np.minimum(total - before, 1.0))
-        self.ids = piece[order]
-        self.origins = np.where(first_char[start], -1, start - 1)
+        self.first = np.append(0, np.flatnonzero(last) + 1)
+        self.shares = np.where(last, 1.0, np.minimum(total - np.append(0.0, total[last])[stop], 1.0))
+        self.ids = piece
+        self.origins = np.where(opens, -1, start - 1)
         self.ends = ends - 1
 
+    def draw(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """For each node the edge into it that ``chance`` (0 to below 1) falls on."""
+        edge = self.first[node]
+        later = np.flatnonzero(self.shares[edge] <= chance)
+        while len(later):
+            edge[later] += 1
+            later = later[self.shares[edge[later]] <= chance[later]]
+        return edge
+
 
 def sample_pieces(texts: list[str], keys: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids drawn for all ``texts``, one after the other, and the offsets of the texts."""
@@ -136,7 +147,7 @@ def sample_pieces(texts: list[str], keys: np.ndarray, pieces: Pieces) -> tuple[n
     active, drawn, lengths = np.arange(len(node)), [], np.zeros(len(node), np.int64)
     while len(active):
         state = mix(state + _STEP)
-        edge = np.searchsorted(lattice.shares, node + (state >> np.uint64(11)) * 2.0**-53, "right")
+        edge = lattice.draw(node, (state >> np.uint64(11)) * 2.0**-53)
         drawn.append((active, lattice.ids[edge]))
         lengths[active] += 1
         node = lattice.origins[edge]
@@ -168,7 +179,7 @@ def encode(docs: DataFrame, model: bytes, seed: int = 0, alpha: float = 1.0) ->
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             keys = batch.column("key").to_numpy(zero_copy_only=False).view(np.uint64)
-            for part in text_slices(texts, 2_000_000):
+            for part in text_slices(texts, 3_000_000):
                 ids, offsets = sample_pieces(texts[part], keys[part], pieces)
                 whole = [pieces.decode(ids[a:b]) == t for a, b, t in zip(offsets, offsets[1:], texts[part])]
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
