@@ -174,9 +174,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("_keyflow_text"), F.posexplode(found).alias("at", "entity"))
     mentions = stored(spark, texts.groupBy("_keyflow_text", "at").agg(F.min("entity").alias("entity")), "mentions")
     names = surrogates(spark, mentions.select("entity").distinct(), key)
-    ordered = (
+    # Written first, so that the join below can split a text with very many copies over tasks.
+    ordered = stored(
+        spark,
         mentions.join(names, "entity").groupBy("_keyflow_text")
-        .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_keyflow_new"))
+        .agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_keyflow_new")),
+        "replacements",
     )
     parts = F.split("text", ENTITY, -1)
     filled = F.array_join(
