@@ -1,8 +1,9 @@
 """Winnowing fingerprints of texts, with DataFrame functions only.
 
-Every ``GRAM`` consecutive words are hashed; of every ``WINDOW`` consecutive
+Every ``GRAM`` consecutive characters are hashed; of every ``WINDOW`` consecutive
 hashes the smallest is kept, the rightmost of equals, with its position.  Two
-texts that share GRAM + WINDOW - 1 words in a row therefore share a kept hash.
+texts that share GRAM + WINDOW - 1 characters in a row therefore share a kept hash,
+also where a script has no spaces between words.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.tables import read
 
-GRAM, WINDOW = 4, 8
+GRAM, WINDOW = 8, 8
+PIECE = 32  # hashes taken from one piece of a text: finding a character takes time in proportion to what is before it
 POSITION_BITS = 24  # a kept number is the hash's upper 40 bits and its position from the end of the range
 NO_ID = -(1 << 63)  # a NULL doc_id: after all others
 
@@ -28,24 +30,35 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def fingerprint(text: Column) -> Column:
     """The kept hashes with their positions, as an array of long in text order.
 
-    A text of fewer words than a gram has one hash, and one of fewer hashes
-    than a window keeps the smallest; NULL and blank texts count as one empty word.
+    Case and the kind and amount of white space make no difference.  A text
+    shorter than a gram has one hash, and one of fewer hashes than a window
+    keeps the smallest; NULL and blank texts count as empty.
     """
     last = (1 << POSITION_BITS) - 1
 
-    def hashes(words: Column) -> Column:
-        grams = F.slice(words, F.lit(1), F.greatest(F.size(words) - (GRAM - 1), F.lit(1)))
-        return F.transform(
-            grams,
-            lambda word, i: F.xxhash64(word, *[F.get(words, i + n) for n in range(1, GRAM)]).bitwiseAND(F.lit(~last))
-            + (F.lit(last) - F.pmod(i, F.lit(last + 1))),
-        )
+    def hashes(plain: Column) -> Column:
+        overlapping = F.lit(rf"(?s)(?=(.{{{GRAM},{PIECE + GRAM - 1}}})).{{1,{PIECE}}}")
+        pieces = F.when(F.length(plain) < GRAM, F.array(plain)).otherwise(F.regexp_extract_all(plain, overlapping, F.lit(1)))
 
-    def kept(ranked: Column) -> Column:
-        windows = F.slice(ranked, F.lit(1), F.greatest(F.size(ranked) - (WINDOW - 1), F.lit(1)))
-        return F.array_distinct(F.transform(windows, lambda _, i: F.array_min(F.slice(ranked, i + 1, F.lit(WINDOW)))))
+        def of_piece(piece: Column, n: Column) -> Column:
+            first = F.pmod(n.cast("long") * PIECE, F.lit(last + 1))
+            positions = F.sequence(first, first + F.greatest(F.length(piece) - GRAM, F.lit(0)))
+            return F.transform(
+                positions, lambda at, i: F.xxhash64(F.substring(piece, i + 1, F.lit(GRAM))).bitwiseOR(F.lit(last)) - at
+            )
 
-    return _let(F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+"), lambda words: _let(hashes(words), kept))
+        return F.flatten(F.transform(pieces, of_piece))
+
+    def smallest(ranked: Column, span: int) -> Column:
+        """From the smallest of every ``span`` hashes to that of every window."""
+        if span == WINDOW:
+            return F.slice(ranked, F.lit(1), F.greatest(F.size(ranked) - (WINDOW - 1), F.lit(1)))
+        step = min(span, WINDOW - span)
+        later = F.slice(ranked, F.lit(step + 1), F.size(ranked))
+        return _let(F.zip_with(ranked, later, lambda one, other: F.least(one, other)), lambda wider: smallest(wider, span + step))
+
+    plain = F.regexp_replace(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+", " ")
+    return _let(_let(plain, hashes), lambda ranked: F.array_distinct(smallest(ranked, 1)))
 
 
 def written(kept: Column) -> Column:
@@ -83,6 +96,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     if len(splits) < 3:
         splits.insert(1, 0.0)
     ranged = Bucketizer(splits=splits, inputCol="id", outputCol="range").transform(ordered.withColumn("id", F.col("at").cast("double"))).drop("id")
+    ranged = ranged.withColumn("range", F.col("range").cast("int"))
     heads = ranged.groupBy("range").agg(F.max(F.struct("at", "tie")).alias("head"))
     # One row per range; the range above takes the head, the lowest one takes the very first.
     around = Window.orderBy("range")
@@ -95,8 +109,10 @@ def with_next(docs: DataFrame) -> DataFrame:
         added.select("doc_id", "text", "at", "tie", F.col("before").alias("range"), F.lit(True).alias("added"))
     )
     following = Window.partitionBy("range").orderBy("added", F.desc("at"), F.desc("tie"))
+    # Dealt and sorted before the fingerprints are taken, which would take more disk than the texts.
+    dealt = rows.repartition("range").sortWithinPartitions("range", "added", F.desc("at"), F.desc("tie"))
     return (
-        rows.withColumn("kept", fingerprint(F.col("text")))
+        dealt.withColumn("kept", fingerprint(F.col("text")))
         .withColumn("next", F.lead(F.struct("text", "kept")).over(following))
         .where("NOT added").select("doc_id", "text", "kept", "next")
     )

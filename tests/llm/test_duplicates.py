@@ -71,10 +71,17 @@ def test_repeated_rows_lose_nothing_to_each_other(documents, prose):
 
 
 def test_fingerprints_keep_shared_passages(documents, prose):
-    shared = prose(13, winnow.GRAM + winnow.WINDOW - 1)
+    shared = prose(13, 20)[: winnow.GRAM + winnow.WINDOW - 1]
     texts = [prose(14, 70) + " " + shared, shared + " " + prose(15, 90), None, "", "one", "b a " * 50]
     docs = documents(texts).withColumn("kept", winnow.fingerprint(F.col("text")))
     kept = {r.doc_id: {x >> winnow.POSITION_BITS for x in r.kept} for r in docs.collect()}
     assert kept[0] & kept[1] and kept[2] == kept[3] and len(kept[4]) == 1
     following = {r.doc_id: r.next.text for r in winnow.with_next(documents(texts)).collect()}
     assert following == {i: texts[i - 1] for i in range(len(texts))}
+
+
+def test_short_and_unspaced_texts_stay_like_their_edited_copies(documents):
+    texts = ["a few short words here and", "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少" * 3, "q7Zk" + "0123456789abcdef" * 9]
+    cut = F.expr("substring(text, 1, 2 * length(text) div 3) || 'another end'")
+    alike = winnow.likeness(winnow.fingerprint(F.col("text")), winnow.fingerprint(cut))
+    assert all(r[0] > 0 for r in documents(texts).select(alike).collect())
