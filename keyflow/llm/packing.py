@@ -92,7 +92,7 @@ class Packer:
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per piece of a document in a sequence, with the columns of ``SCHEMA``.
 
-    A document is its text's ids and id 0; NULL and empty texts are id 0 alone,
+    A document is its text's ids, end-of-text markers in it among them, and id 0; NULL and empty texts are id 0 alone,
     and repeated rows are packed as documents of their own.  Every id is in
     exactly one piece.  Each task packs the documents it reads, so the job
     needs no shuffle.
@@ -100,7 +100,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = [column.split()[0] for column in SCHEMA.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = vocabulary.encoder()
+        encode = vocabulary.encoder(markers=True)
         packer = Packer(TaskContext.get().partitionId())
 
         def packed() -> pa.RecordBatch:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+END_OF_TEXT = {"<|endoftext|>": 50_256}
+
 # The vocabulary's own split of a text into pieces that are merged separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,10 +26,16 @@ class Vocabulary:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
             return cls(file.read())
 
-    def encoder(self):
-        """A function from a text to its ids; strings that look like special tokens are plain text."""
+    def encoder(self, markers: bool = False):
+        """A function from a text to its ids.
+
+        With ``markers``, an end-of-text marker inside a text is its own id, as
+        in the vocabulary's tokenizer file; otherwise it is plain text.
+        """
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.ranks.splitlines())}
-        encode = tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        return lambda text: np.array(encode(text or ""), np.uint32)
+        encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        if markers:
+            return lambda text: np.array(encoding.encode(text or "", allowed_special="all"), np.uint32)
+        return lambda text: np.array(encoding.encode_ordinary(text or ""), np.uint32)

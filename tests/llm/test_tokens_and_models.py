@@ -10,7 +10,7 @@ from keyflow.llm import language_model, packing, pieces, pii, quality, token_fil
 from keyflow.llm.shingles import WordHashes
 from keyflow.llm.tokens import Vocabulary
 
-ODD = ["Hello world, hello", None, "", "  two  spaces ▁ 你好 🎉\n\ttab ", "<|endoftext|>", "a" * 3000, "word " * 5000]
+ODD = ["Hello world, hello", None, "", "  two  spaces ▁ 你好 🎉\n\ttab ", "<|endoftext|>", "a <|endoftext|> b", "a" * 3000, "word " * 5000]
 
 
 def test_sampled_pieces_decode_and_repeat(documents, vocabulary_folder):
@@ -25,7 +25,6 @@ def test_sampled_pieces_decode_and_repeat(documents, vocabulary_folder):
 
 def test_packed_pieces_hold_every_id_once(documents, vocabulary_folder):
     tokenizer = Tokenizer.from_file(f"{vocabulary_folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(documents(ODD), Vocabulary.read(vocabulary_folder)).toPandas()
     for i, text in enumerate(ODD):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
@@ -36,6 +35,12 @@ def test_packed_pieces_hold_every_id_once(documents, vocabulary_folder):
         assert window.offset.tolist() == [0, *window.length.cumsum()[:-1]] and window.length.sum() <= 1024
 
 
+def test_markers_are_plain_text_unless_asked_for(vocabulary_folder):
+    vocabulary = Vocabulary.read(vocabulary_folder)
+    assert vocabulary.encoder(markers=True)("a <|endoftext|> b").tolist() == [64, 220, 50256, 275]
+    assert 50256 not in vocabulary.encoder()("a <|endoftext|> b")
+
+
 def test_token_files_are_stitched_across_blocks(spark, tmp_path):
     end, lengths = 9, [0, 5, 0, 23, 1, 40]
     ids = np.concatenate([np.append(np.ones(n), end) for n in lengths] + [np.ones(3)]).astype("<u2")
