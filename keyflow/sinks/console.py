@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -11,8 +12,10 @@ from keyflow.sources.topic import KafkaTopic
 
 
 def _print_rows(rows: Iterator[Row]) -> None:
-    for row in rows:
-        print(*row, flush=True)
+    """Text and line break go out in one write: workers share their output."""
+    for (line,) in rows:
+        sys.stdout.write(f"{line}\n")
+        sys.stdout.flush()
 
 
 def print_lines(lines: DataFrame, line_col: str = "line") -> None:

@@ -29,15 +29,15 @@ def test_levels_end_and_stay_bounded(spark):
 PRINT_JOB = """
 from pyspark.sql import SparkSession
 from keyflow.sinks.console import print_lines
-spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
-print_lines(spark.range(1000).selectExpr("concat('line ', id) AS line"))
+spark = SparkSession.builder.master("local[8]").config("spark.ui.enabled", "false").getOrCreate()
+print_lines(spark.range(100000).selectExpr("concat('line ', id) AS line"))
 """
 
 
 def test_every_line_is_printed():
     """In a process of its own: executors print to the output they were started with."""
     run = subprocess.run([sys.executable, "-c", PRINT_JOB], capture_output=True, text=True, check=True)
-    assert {f"line {i}" for i in range(1000)} <= set((run.stdout + run.stderr).splitlines())
+    assert {f"line {i}" for i in range(100_000)} <= set((run.stdout + run.stderr).splitlines())
 
 
 def test_upsert_statement_follows_the_database():
