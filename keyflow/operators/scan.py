@@ -97,6 +97,7 @@ def keyed_scan(
     order: list[str],
     levels: list[list[Column]],
     aggs: list[Agg],
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per key in arrival order.
 
@@ -110,6 +111,8 @@ def keyed_scan(
             level, and ordering chunks by their expressions must follow the
             arrival order.
         aggs: the running aggregates.
+        before: where earlier rows left off, one row per key: the keys,
+            ``key_rows`` (their number) and each aggregate by its name.
 
     Returns:
         ``df`` plus, for each aggregate, ``name`` (state after the row) and
@@ -169,8 +172,15 @@ def keyed_scan(
             *[_merge_window(s.kind, f"_scan_p{i}", frame).alias(f"_scan_c{i}") for i, s in enumerate(specs)],
         )
 
-    # 4. Fold carries down: a chunk's carry adds its parent's total carry.
+    # 4. Fold carries down: a chunk's carry adds its parent's total carry, and
+    # the top chunks' carries what came before all rows.
     carry = prefix(len(levels) - 1)
+    if before is not None:
+        names = ["key_rows"] + [a.name for a in aggs]
+        earlier = before.select(F.struct(*keys).alias(KEY), *[F.col(n).alias(f"_scan_b{i}") for i, n in enumerate(names)])
+        carry = carry.join(earlier, KEY, "left").select(
+            KEY, *level_names[-1], *[_combine(s.kind, F.col(f"_scan_b{i}"), F.col(f"_scan_c{i}")).alias(f"_scan_c{i}") for i, s in enumerate(specs)]
+        )
     for lv in range(len(levels) - 2, -1, -1):
         here = prefix(lv)
         parent_keys = [KEY] + [n for names in level_names[lv + 1:] for n in names]
@@ -279,3 +289,8 @@ def file_run_levels(file_ordinal: Column, n_files: int) -> list[list[Column]]:
         shift += 10
         levels.append([F.shiftright(file_ordinal, shift)])
     return levels
+
+
+def totals_after(states: DataFrame, keys: list[str], aggs: list[Agg]) -> DataFrame:
+    """Where the rows of a scan leave off, as the ``before`` of the next: counts and maxima only grow."""
+    return states.groupBy(*keys).agg((F.max("key_rows_prev") + 1).alias("key_rows"), *[F.max(a.name).alias(a.name) for a in aggs])

@@ -15,6 +15,7 @@ from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
 from keyflow.operators.rows import keep_rows
+from keyflow.operators.runs import value_runs
 from keyflow.operators.scan import Agg, keyed_scan
 from keyflow.plans.sensor_topic import TOPIC_ORDER, topic_levels
 from keyflow.sources import tables
@@ -51,6 +52,23 @@ def person_stats_final(spark: SparkSession, base_dir: str) -> DataFrame:
     return person_stats(person_topic_decode(spark, base_dir))
 
 
+def name_history(events: DataFrame) -> DataFrame:
+    """The names each user went by: (user_id, user_name, valid_from, valid_to, events).
+
+    Events without user, name or time don't count, and of events at the same time
+    only the last message does.  ``valid_to`` is NULL for the current name.
+    """
+    named = keep_rows(events, F.col("user_id").isNotNull() & F.col("user_name").isNotNull() & F.col("ts").isNotNull())
+    once = named.groupBy("user_id", "ts").agg(F.max(F.struct("partition", "offset", "user_name")).alias("last"))
+    runs = value_runs(once.select("user_id", "ts", "last.user_name"), ["user_id"], "ts", "user_name")
+    return runs.select("user_id", "user_name", F.col("first").alias("valid_from"), F.col("next").alias("valid_to"), F.col("rows").alias("events"))
+
+
+def person_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History of the names each user went by, with periods of validity in event time."""
+    return name_history(person_topic_decode(spark, base_dir))
+
+
 def person_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL variant: named events per user, over the registered event table."""
     view = "person_events_source"

@@ -64,23 +64,27 @@ def sensor_stats_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensor_stats(sensor_csv_decode(spark, base_dir))
 
 
-def sensor_states(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
-    """Readings with their sensor's state before and after, in (path, line_no) order."""
-    ordered, order, levels = file_order(rows, paths)
-    return keyed_scan(ordered, ["id"], order, levels, SENSOR_AGGS)
+def sensor_states(rows: DataFrame, lines: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
+    """Readings with their sensor's state before and after, in (path, line_no) order.
+
+    ``lines`` are the landed lines behind the readings, and ``before`` is where
+    earlier readings left off (``keyed_scan``).
+    """
+    ordered, order, levels = file_order(rows, lines)
+    return keyed_scan(ordered, ["id"], order, levels, SENSOR_AGGS, before)
 
 
 def sensor_running_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-record upsert log: each reading's new count and maximum for its sensor."""
     lines = tables.sensor_files(spark, base_dir)
-    states = sensor_states(readings(lines), lines.select("path"))
+    states = sensor_states(readings(lines), lines)
     return states.select("path", "line_no", "id", "cnt", "max_temp")
 
 
 def sensor_retract_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retract changelog of sensor stats over landed files."""
     lines = tables.sensor_files(spark, base_dir)
-    states = sensor_states(readings(lines), lines.select("path"))
+    states = sensor_states(readings(lines), lines)
     return retract_log(states, ["path", "line_no"], ["id"], SENSOR_AGGS)
 
 
@@ -112,6 +116,38 @@ def sensor_stats_per_file_batch(spark: SparkSession, base_dir: str) -> DataFrame
     return stats_per_file(readings(lines), lines.select("path"))
 
 
+# --- Hourly windows ------------------------------------------------------------
+
+WINDOWS_SCHEMA = "id string, hour bigint, readings bigint, temps bigint, min_temp double, max_temp double, sum_temp double"
+
+
+def hourly_windows(rows: DataFrame) -> DataFrame:
+    """Readings with an id and a time, summed up per sensor and hour of event time (WINDOWS_SCHEMA).
+
+    ``hour`` counts whole hours since 1970, rounded down for earlier times too.
+    """
+    hour = F.expr("ts div 3600000 - CASE WHEN ts % 3600000 < 0 THEN 1 ELSE 0 END").alias("hour")
+    timed = keep_rows(rows, F.col("id").isNotNull() & F.col("ts").isNotNull())
+    return timed.groupBy("id", hour).agg(
+        F.count("*").alias("readings"), F.count("temp").alias("temps"), F.min("temp").alias("min_temp"),
+        F.max("temp").alias("max_temp"), F.sum("temp").alias("sum_temp"),
+    )
+
+
+def merge_windows(windows: DataFrame) -> DataFrame:
+    """Several sums of a window, over different readings, as one."""
+    return windows.groupBy("id", "hour").agg(
+        F.sum("readings").alias("readings"), F.sum("temps").alias("temps"), F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"), F.sum("sum_temp").alias("sum_temp"),
+    )
+
+
+def window_temperatures(windows: DataFrame) -> DataFrame:
+    """Windows with their mean temperature: (id, hour, readings, min_temp, max_temp, avg_temp)."""
+    mean = F.col("sum_temp") / F.nullif("temps", F.lit(0))
+    return windows.select("id", "hour", "readings", "min_temp", "max_temp", mean.alias("avg_temp"))
+
+
 # --- Encoders ----------------------------------------------------------------
 
 def stats_csv(stats: DataFrame) -> DataFrame:
@@ -200,6 +236,21 @@ def sensor_jdbc_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return jdbc.merged_table(stored, jdbc.conform(accepted))
 
 
+def _expected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stats rows that the SQL table should hold, as the upsert writes them."""
+    return jdbc.conform(jdbc.split_rejects(sensor_stats_files(spark, base_dir))[0])
+
+
+def sensor_table_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensors whose row in the SQL table is missing, outdated or without readings behind it."""
+    return jdbc.differences(tables.sensor_stats_db(spark, base_dir), _expected_rows(spark, base_dir))
+
+
+def sensor_mysql_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A MySQL statement per sensor that upserts its stats into the SQL table."""
+    return jdbc.mysql_statements(_expected_rows(spark, base_dir))
+
+
 # --- CSV file table ----------------------------------------------------------
 
 def sensor_file_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,7 +381,7 @@ def late_readings(rows: DataFrame, paths: DataFrame | None = None) -> DataFrame:
 def late_reading_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, readings that arrive older than one already seen, and by how much."""
     lines = tables.sensor_files(spark, base_dir)
-    return late_readings(readings(lines), lines.select("path"))
+    return late_readings(readings(lines), lines)
 
 
 # --- Reference SQL (DuckDB) over the sensor_files table --------------------------
@@ -402,7 +453,7 @@ def run_sensor_index_job(
     from keyflow.sinks.index import send_bulk
 
     lines = tables.sensor_files(spark, base_dir)
-    log = retract_log(sensor_states(readings(lines), lines.select("path")), ["path", "line_no"], ["id"], SENSOR_AGGS)
+    log = retract_log(sensor_states(readings(lines), lines), ["path", "line_no"], ["id"], SENSOR_AGGS)
     log = log.persist()
     try:
         print_lines(sensor_retract_lines(log))

@@ -14,8 +14,10 @@ from keyflow.functions.encode import csv_value, value_text
 from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import fold_retract, retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
+from keyflow.operators.rows import keep_rows
 from keyflow.operators.scan import keyed_scan, numeric_levels, position_span
 from keyflow.plans.sensor_files import SENSOR_AGGS, sensor_csv_decode, sensor_stats
+from keyflow.sinks.console import topic_records
 from keyflow.sources import tables
 
 TOPIC_ORDER = ["partition", "offset"]
@@ -58,15 +60,52 @@ def sensor_topic_upsert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert_log(topic_states(topic_readings(messages), messages), TOPIC_ORDER + ["id"], SENSOR_AGGS)
 
 
-def retract_messages(log: DataFrame) -> DataFrame:
-    """Retract log rows as topic messages: key (the id) and CSV value, add flag first."""
-    value = csv_value(
+def retract_value() -> F.Column:
+    """A retract log row as a CSV value, add flag first."""
+    return csv_value(
         value_text(F.col("is_add"), "boolean"),
         F.col("id"),
         value_text(F.col("cnt"), "bigint"),
         value_text(F.col("max_temp"), "double"),
     )
-    return log.select("partition", "offset", "is_add", F.col("id").alias("key"), value.alias("value"))
+
+
+def retract_messages(log: DataFrame) -> DataFrame:
+    """Retract log rows as topic messages: key (the id) and CSV value."""
+    return log.select("partition", "offset", "is_add", F.col("id").alias("key"), retract_value().alias("value"))
+
+
+def retract_records(log: DataFrame) -> DataFrame:
+    """The messages of a log with ``reading`` as a topic writer takes them, origin and number in the headers."""
+    headers = {name: F.col(name).cast("string") for name in [*TOPIC_ORDER, "reading"]}
+    return topic_records(log, F.col("id"), retract_value(), headers)
+
+
+def consumed_stats(records: DataFrame) -> DataFrame:
+    """What a consumer of the retract topic holds: (id, cnt, max_temp, adds, retractions).
+
+    A message is known by its sensor, its number among the sensor's readings and its
+    add flag, so repeated deliveries count once, in whatever order they come.
+    """
+    number = F.filter("headers", lambda h: h["key"] == "reading")[0]["value"].cast("string").cast("bigint")
+    fields = csv.lenient_columns(F.col("value").cast("string"), RETRACT_VALUE_SCHEMA)
+    messages = records.select(F.col("key").cast("string").alias("_key"), number.alias("_reading"), *fields).drop("id")
+    once = messages.dropDuplicates(["_key", "_reading", "is_add"])
+    is_add = F.col("is_add") == "true"
+    return once.groupBy(F.col("_key").alias("id")).agg(
+        F.max(F.when(is_add, F.struct("_reading", "cnt", "max_temp"))).alias("last"),
+        F.count_if(is_add).alias("adds"), F.count_if(~is_add).alias("retractions"),
+    ).select("id", "last.cnt", "last.max_temp", "adds", "retractions")
+
+
+LATEST_SCHEMA = "id string, ts bigint, temp double, partition int, offset bigint, msg_time timestamp"
+
+
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Each sensor's reading with the largest ts, then partition, then offset (LATEST_SCHEMA)."""
+    timed = keep_rows(readings, F.col("id").isNotNull() & F.col("ts").isNotNull())
+    newest = F.max(F.struct("ts", "partition", "offset", "temp", "msg_time")).alias("newest")
+    return timed.groupBy("id").agg(newest).select("id", *[f"newest.{c}" for c in ("ts", "temp", "partition", "offset", "msg_time")])
 
 
 def sensor_retract_topic_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from keyflow.operators.sketches import heavy_hitters
 from keyflow.sources import tables
 
 WORD_AGGS = [Agg("cnt", "count", None)]
-BEFORE_ALL = -(1 << 62)  # a position before every line
 
 # Heavy hitters: words at or above this share of all tokens.
 HEAVY_SHARE = 0.001
@@ -48,19 +47,12 @@ def running_counts(toks: DataFrame, lines: DataFrame, counted: DataFrame | None
 
     Chunks are 1,024 lines, then 1,024 chunks per level as the stream grows,
     so a very common word is counted in many tasks and combined through
-    carries.  ``counted`` (word, cnt) holds what came before these tokens; a
-    word's earlier count goes in front of its tokens as a row of its own.
+    carries.  ``counted`` (word, cnt) holds what came before these tokens.
     """
     _, span = position_span(lines, "seq")
     levels = numeric_levels([], F.col("seq"), span, first_shift=10)
-    if counted is None:
-        return keyed_scan(toks, ["word"], ["seq", "pos"], levels, WORD_AGGS).select("seq", "pos", "word", "cnt")
-    earlier = counted.join(toks.select("word").distinct(), "word", "left_semi").select(
-        F.lit(BEFORE_ALL).alias("seq"), F.lit(0).cast("bigint").alias("pos"), "word", F.col("cnt").alias("n"), F.lit(True).alias("earlier")
-    )
-    rows = toks.select("seq", "pos", "word", F.lit(1).cast("bigint").alias("n"), F.lit(False).alias("earlier")).union(earlier)
-    scanned = keyed_scan(rows, ["word"], ["seq", "pos"], levels, [Agg("cnt", "sum", "n")])
-    return scanned.where("NOT earlier").select("seq", "pos", "word", "cnt")
+    before = None if counted is None else counted.withColumn("key_rows", F.col("cnt"))
+    return keyed_scan(toks, ["word"], ["seq", "pos"], levels, WORD_AGGS, before).select("seq", "pos", "word", "cnt")
 
 
 def word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:

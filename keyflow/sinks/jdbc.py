@@ -60,6 +60,46 @@ def merged_table(stored: DataFrame, accepted: DataFrame, key: str = "id") -> Dat
     )
 
 
+def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Ids whose stored and expected rows (id, cnt, max_temp) differ.
+
+    ``status`` is 'missing' (expected, not stored), 'outdated' (stored with other
+    values) or 'unbacked' (stored, not expected).  NULL equals only NULL, and NaN only NaN.
+    """
+    old = stored.select("id", F.col("cnt").alias("stored_cnt"), F.col("max_temp").alias("stored_max_temp"), F.lit(True).alias("_old"))
+    both = expected.select("id", "cnt", "max_temp", F.lit(True).alias("_new")).join(old, "id", "full_outer")
+    same = F.col("cnt").eqNullSafe(F.col("stored_cnt")) & F.col("max_temp").eqNullSafe(F.col("stored_max_temp"))
+    status = F.when(F.col("_old").isNull(), "missing").when(F.col("_new").isNull(), "unbacked").when(~same, "outdated")
+    found = both.select("id", status.alias("status"), "cnt", "max_temp", "stored_cnt", "stored_max_temp")
+    return found.where("status IS NOT NULL")
+
+
+# The SQL table.  This collation tells all ids apart: by case, accents and trailing spaces.
+MYSQL_TABLE = """
+CREATE TABLE IF NOT EXISTS temp_count (
+  id VARCHAR(64) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin NOT NULL PRIMARY KEY,
+  cnt BIGINT,
+  max_temp DOUBLE(10,2)
+)
+"""
+
+
+def mysql_statements(rows: DataFrame, table: str = "temp_count") -> DataFrame:
+    """One statement per row (id, cnt, max_temp) that inserts it or replaces the row of its id.
+
+    Values are absolute, so running a statement twice changes nothing.  A maximum
+    that DOUBLE(10,2) can't hold (NaN, infinite, 100,000,000 or more) becomes NULL.
+    """
+    text = F.concat(F.lit("'"), F.regexp_replace("id", r"([\\'])", "$1$1"), F.lit("'"))
+    number = lambda value: F.coalesce(value.cast("string"), F.lit("NULL"))
+    statement = F.concat(
+        F.lit(f"INSERT INTO {table} (id, cnt, max_temp) VALUES ("), text, F.lit(", "), number(F.col("cnt")), F.lit(", "),
+        number(F.col("max_temp").try_cast("decimal(10,2)")),
+        F.lit(") ON DUPLICATE KEY UPDATE cnt = VALUES(cnt), max_temp = VALUES(max_temp);"),
+    )
+    return rows.select("id", statement.alias("statement"))
+
+
 MERGE = (
     "MERGE INTO {table} t USING {staging} s ON (t.id = s.id) "
     "WHEN MATCHED THEN UPDATE SET cnt = s.cnt, max_temp = s.max_temp "

@@ -67,14 +67,14 @@ MESSAGE_SCHEMA = (
 )
 
 
-def read_exported_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_exported_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Streaming read of a folder of exported topic messages (parquet files).
 
     The files carry the columns a topic reader yields, so every job runs
-    unchanged on a live topic or on an export of one.
+    unchanged on a live topic or on an export of one.  With
+    ``max_files_per_trigger`` None a batch takes every new file.
     """
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", str(max_files_per_trigger))
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)

@@ -3,10 +3,13 @@
 Every job takes its source as a streaming DataFrame (a landing folder, a live
 topic or an export of one), keeps its progress and state in ``checkpoint``, and
 writes through a sink that a replayed batch cannot change: keyed tables and folders
-written per batch id, messages with absolute values, or Spark's exactly-once file
-sink.  ``trigger`` holds the arguments of Spark's ``trigger``: by default a job
+written per batch id, messages with absolute values, or messages numbered per
+key.  ``trigger`` holds the arguments of Spark's ``trigger``: by default a job
 processes what has arrived and stops, and ``{"processingTime": "10 seconds"}``
 keeps it running.  With the same checkpoint it resumes where it stopped.
+
+Changelogs with a message per reading continue from each key's stored totals with
+the scan of the batch jobs, which spreads a frequent key over many tasks.
 """
 
 from __future__ import annotations
@@ -20,26 +23,28 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions import csv
 from keyflow.functions.lines import retract_line, tuple_text
 from keyflow.operators.decode import decode_lines, decode_messages, plain_columns
+from keyflow.operators.changelog import retract_log
 from keyflow.operators.rows import keep_rows
-from keyflow.plans.persons import UID_PATTERN, uid_messages
-from keyflow.plans.sensor_files import hg_test_docs, sensor_stats
+from keyflow.operators.scan import keyed_scan, totals_after
+from keyflow.plans.persons import person_stats, uid_counts, uid_messages
+from keyflow.plans.sensor_files import SENSOR_AGGS, hg_test_docs, hourly_windows, merge_windows, sensor_states, sensor_stats
+from keyflow.plans.sensor_topic import TOPIC_ORDER, latest_readings, retract_records, topic_levels
 from keyflow.plans.words import line_tokens, running_counts
 from keyflow.sinks import jdbc
 from keyflow.sinks.console import print_lines, topic_records, write_topic
 from keyflow.sinks.files import processing_time
 from keyflow.sinks.index import bulk_bodies, send_bulk
-from keyflow.sources.topic import KafkaTopic
-from keyflow.streaming.changelog_state import ChangelogSpec, StreamAgg
-from keyflow.streaming.keyed_table import KeyedTable
+from keyflow.sources.landing import LandedFiles
+from keyflow.sources.topic import KafkaTopic, read_topic_stream
+from keyflow.streaming.keyed_table import KeyedTable, write_batch_folder
+from keyflow.streaming.taken import TakenOffsets
 
 SENSOR_STATS_SCHEMA = "id string, cnt bigint, max_temp double"
 PERSON_STATS_SCHEMA = "user_id string, cnt bigint, max_ts bigint"
 TEXT_LINES_SCHEMA = "seq bigint, received timestamp, line string"
 
-SENSOR_STREAM_AGGS = [StreamAgg("cnt", "count", "id"), StreamAgg("max_temp", "max", "temp", "double")]
-PERSON_STREAM_AGGS = [StreamAgg("cnt", "count", "user_name"), StreamAgg("max_ts", "max", "ts", "bigint")]
-UID_STREAM_AGGS = [StreamAgg("ct", "count", "user_id")]
-
+# Where each sensor's changelog left off: readings, then the aggregates.
+SENSOR_TOTALS_SCHEMA = "id string, key_rows bigint, cnt bigint, max_temp double"
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -74,11 +79,6 @@ def _run(stream: DataFrame, writer, checkpoint: str, trigger: dict | None, state
                 spark.conf.set(k, v)
 
 
-def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write a batch's rows to ``folder/batch=<id>``, replacing an earlier try."""
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
-
-
 def _last_per_key(adds: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
     """The last row per key of a batch's upsert rows, in arrival order."""
     pick = F.max_by(F.struct(*values), F.struct(*order))
@@ -91,7 +91,7 @@ def stats_to_table(
     lines: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Continuous sensor stats; each batch upserts its changed keys into ``table``."""
-    stats = sensor_stats(decode_lines(lines, csv.SENSOR_SCHEMA))
+    stats = sensor_stats(decode_lines(lines, csv.SENSOR_SCHEMA, ["path"]))
     writer = stats.writeStream.outputMode("update").foreachBatch(lambda b, i: table.upsert(b.sparkSession, b, i))
     return _run(lines, writer, checkpoint, trigger)
 
@@ -104,7 +104,7 @@ def stats_updates(
     Rows: batch, path (the newest file of the key in the batch; with one
     file per trigger, the batch's file), id, cnt, max_temp.
     """
-    readings = decode_lines(lines, csv.SENSOR_SCHEMA)
+    readings = decode_lines(lines, csv.SENSOR_SCHEMA, ["path"])
     stats = readings.groupBy("id").agg(
         F.count("id").alias("cnt"), F.max("temp").alias("max_temp"), F.max("path").alias("path")
     )
@@ -137,18 +137,24 @@ class JdbcBatchWriter:
 def stats_to_jdbc(
     lines: DataFrame, writer: JdbcBatchWriter, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    stats = sensor_stats(decode_lines(lines, csv.SENSOR_SCHEMA))
+    stats = sensor_stats(decode_lines(lines, csv.SENSOR_SCHEMA, ["path"]))
     return _run(lines, stats.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger)
 
 
-def sensor_changelog(readings: DataFrame, mode: str = "retract") -> DataFrame:
-    spec = ChangelogSpec(
-        keys=[("id", "string")],
-        position=[("path", "string"), ("line_no", "bigint")],
-        aggs=SENSOR_STREAM_AGGS,
-        mode=mode,
-    )
-    return spec.apply(readings)
+def hourly_windows_stream(
+    lines: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Temperatures per sensor and hour of event time in ``table`` (WINDOWS_SCHEMA).
+
+    Each batch's windows are merged with the stored ones, so a late reading
+    corrects its window however old that is.
+    """
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        windows = hourly_windows(decode_lines(batch, csv.SENSOR_SCHEMA, ["path"]))
+        table.upsert(batch.sparkSession, table.merged(windows, batch_id, merge_windows), batch_id)
+
+    return _run(lines, lines.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 class IndexBatchWriter:
@@ -181,11 +187,22 @@ class IndexBatchWriter:
 
 
 def index_stream(
-    lines: DataFrame, writer: IndexBatchWriter, checkpoint: str, trigger: dict | None = None
+    files: LandedFiles, writer: IndexBatchWriter, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """The file-to-index job as a stream: retract log computed once, two sinks."""
-    log = sensor_changelog(decode_lines(lines, csv.SENSOR_SCHEMA))
-    return _run(lines, log.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
+    totals = KeyedTable(f"{checkpoint}/totals", ["id"], SENSOR_TOTALS_SCHEMA)
+
+    def emit(names: DataFrame, batch_id: int) -> None:
+        lines = files.lines(names)
+        before = totals.read(names.sparkSession, before=batch_id)
+        states = sensor_states(decode_lines(lines, csv.SENSOR_SCHEMA), lines, before).persist()
+        try:
+            writer(retract_log(states, ["path", "line_no"], ["id"], SENSOR_AGGS), batch_id)
+            totals.upsert(names.sparkSession, totals_after(states, ["id"], SENSOR_AGGS), batch_id)
+        finally:
+            states.unpersist()
+
+    return _run(files.names, files.names.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 # --- Topics ------------------------------------------------------------------
@@ -204,43 +221,87 @@ def folder_sink(folder: str) -> BatchSink:
 
 
 def topic_retract_stream(
-    messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, publish: BatchSink, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Sensor topic retract changelog into an exactly-once file sink."""
-    readings = decode_messages(messages, csv.SENSOR_SCHEMA, dedupe=False)
-    spec = ChangelogSpec(
-        keys=[("id", "string")],
-        position=[("partition", "int"), ("offset", "bigint")],
-        aggs=SENSOR_STREAM_AGGS,
-        mode="retract",
-        dedupe=("partition", "offset"),
-    )
-    log = spec.apply(readings)
-    return _run(messages, log.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, trigger)
+    """Sensor topic retract changelog: every reading that changes its sensor's state.
+
+    ``publish`` gets the log of each batch (partition, offset, reading, is_add, id,
+    cnt, max_temp).  ``reading`` numbers a sensor's readings in the order taken, so
+    (id, reading, is_add) names a message however often it is delivered.
+    """
+    totals = KeyedTable(f"{checkpoint}/totals", ["id"], SENSOR_TOTALS_SCHEMA)
+    taken = TakenOffsets(f"{checkpoint}/taken")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = taken.fresh(batch, batch_id).persist()
+        readings = decode_messages(fresh, csv.SENSOR_SCHEMA, dedupe=False)
+        before = totals.read(spark, before=batch_id)
+        states = keyed_scan(readings, ["id"], TOPIC_ORDER, topic_levels(fresh), SENSOR_AGGS, before).persist()
+        try:
+            numbered = states.withColumn("reading", F.col("key_rows_prev") + 1)
+            publish(retract_log(numbered, [*TOPIC_ORDER, "reading"], ["id"], SENSOR_AGGS), batch_id)
+            totals.upsert(spark, totals_after(states, ["id"], SENSOR_AGGS), batch_id)
+            taken.add(fresh, batch_id)
+        finally:
+            states.unpersist()
+            fresh.unpersist()
+
+    return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def topic_to_topic_stream(
+    messages: DataFrame, publish: BatchSink, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """The topic job run live: sensor messages in, the retract changelog out as messages.
+
+    ``publish`` gets each batch's records (key, value, headers) for the output
+    topic, keyed by sensor.  The headers hold the message's origin and its
+    number among the sensor's readings, by which a consumer recognises a
+    message that it already has (``keyflow.plans.sensor_topic.consumed_stats``).
+    """
+    return topic_retract_stream(messages, lambda log, batch_id: publish(retract_records(log), batch_id), checkpoint, trigger)
+
+
+def live_topic_job(
+    spark: SparkSession, source: KafkaTopic, target: KafkaTopic, checkpoint: str, every: str = "10 seconds"
+) -> StreamingQuery:
+    """Start the topic job between two live topics; it runs until it is stopped."""
+    publish = lambda records, batch_id: write_topic(records, target)
+    return topic_to_topic_stream(read_topic_stream(spark, source), publish, checkpoint, {"processingTime": every})
 
 
 def person_events(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, csv.PERSON_SCHEMA, comments=True, dedupe=False)
 
 
-def person_stats_stream(
-    messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
+def _counted_stream(
+    messages: DataFrame, stats, combine, table: KeyedTable, publish: BatchSink | None, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
-    """Per-user stats; each batch upserts its changed users into ``table``."""
-    spec = ChangelogSpec(
-        keys=[("user_id", "string")],
-        position=[("partition", "int"), ("offset", "bigint")],
-        aggs=PERSON_STREAM_AGGS,
-        mode="upsert",
-        dedupe=("partition", "offset"),
-    )
-    adds = spec.apply(person_events(messages))
+    """Adds ``stats`` of each batch's new messages to ``table`` and publishes the changed rows."""
+    taken = TakenOffsets(f"{checkpoint}/taken")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        last = _last_per_key(batch, ["user_id"], ["partition", "offset"], ["cnt", "max_ts"])
-        table.upsert(batch.sparkSession, last, batch_id)
+        fresh = taken.fresh(batch, batch_id).persist()
+        changed = table.merged(stats(person_events(fresh)), batch_id, combine).persist()
+        try:
+            if publish:
+                publish(changed, batch_id)
+            table.upsert(batch.sparkSession, changed, batch_id)
+            taken.add(fresh, batch_id)
+        finally:
+            changed.unpersist()
+            fresh.unpersist()
 
-    return _run(messages, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
+    return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def person_stats_stream(
+    messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Per-user stats; each batch upserts its changed users into ``table``."""
+    combine = lambda rows: rows.groupBy("user_id").agg(F.sum("cnt").alias("cnt"), F.max("max_ts").alias("max_ts"))
+    return _counted_stream(messages, person_stats, combine, table, None, checkpoint, trigger)
 
 
 def uid_upsert_stream(
@@ -251,31 +312,35 @@ def uid_upsert_stream(
     ``publish`` gets the messages (user_id, ct, key_hex, value) of each batch; a
     compacted topic keeps the last one of each key, so repeating a batch changes nothing.
     """
-    events = person_events(messages).where(F.col("user_id").like(UID_PATTERN))
-    spec = ChangelogSpec(
-        keys=[("user_id", "string")],
-        position=[("partition", "int"), ("offset", "bigint")],
-        aggs=UID_STREAM_AGGS,
-        mode="upsert",
-        dedupe=("partition", "offset"),
-    )
-    adds = spec.apply(events)
+    table = KeyedTable(f"{checkpoint}/counts", ["user_id"], "user_id string, ct bigint")
+    combine = lambda rows: rows.groupBy("user_id").agg(F.sum("ct").alias("ct"))
+    send = lambda changed, batch_id: publish(uid_messages(changed), batch_id)
+    return _counted_stream(messages, uid_counts, combine, table, send, checkpoint, trigger)
+
+
+def latest_readings_stream(
+    messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keeps each sensor's newest reading by event time in ``table`` (LATEST_SCHEMA).
+
+    The newest of stored and new readings does not depend on the order in which
+    they arrive, and a copy of a message changes nothing.
+    """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        last = _last_per_key(batch, ["user_id"], ["partition", "offset"], ["ct"])
-        publish(uid_messages(last), batch_id)
+        readings = decode_messages(batch, csv.SENSOR_SCHEMA, with_time=True, dedupe=False)
+        table.upsert(batch.sparkSession, table.merged(latest_readings(readings), batch_id, latest_readings), batch_id)
 
-    return _run(messages, adds.writeStream.outputMode("append").foreachBatch(emit), checkpoint, trigger)
+    return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 # --- Line stream -------------------------------------------------------------
 
-def read_lines_stream(spark: SparkSession, export: str, files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(TEXT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", str(files_per_trigger))
-        .parquet(export)
-    )
+def read_lines_stream(spark: SparkSession, export: str, files_per_trigger: int | None = 1) -> DataFrame:
+    reader = spark.readStream.schema(TEXT_LINES_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.parquet(export)
 
 
 def line_landing_stream(lines: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -343,7 +408,8 @@ class ProctimeBatchWriter:
 
 
 def proctime_stream(
-    lines: DataFrame, writer: ProctimeBatchWriter, checkpoint: str, trigger: dict | None = None
+    files: LandedFiles, writer: ProctimeBatchWriter, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Landed lines split on commas and stamped with processing time, append-only."""
-    return _run(lines, lines.writeStream.outputMode("append").foreachBatch(writer), checkpoint, trigger)
+    emit = lambda names, batch_id: writer(files.lines(names), batch_id)
+    return _run(files.names, files.names.writeStream.foreachBatch(emit), checkpoint, trigger)

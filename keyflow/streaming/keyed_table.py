@@ -1,89 +1,70 @@
-"""A keyed table that micro-batches upsert into, idempotently.
+"""Results of a stream by key, as plain Parquet that each batch adds to.
 
-Each batch writes only its own rows, to ``v=<batch id>``; a reader takes the
-newest row of each key.  A batch that is delivered again (a failure between
-write and commit) rewrites its own folder, so the table ends the same.  A folder
-counts once Spark's job commit has written its ``_SUCCESS`` marker.
-
-Every ``compact_every`` batches the newest rows are written together to
-``base=<batch id>``, and readers start from there.  What the base before it
-already covers is removed if this table wrote it in this run; a replayed batch can
-therefore still read the state before it.
+A batch writes the rows it changed under its id, and readers take the newest row
+of each key.  A batch delivered again rewrites its own rows, and sees the
+table as it was before it, so nothing changes.  Every ``whole_every``-th batch writes all
+rows, so that a batch never reads more than that many folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows to ``folder/batch=<id>``, replacing an earlier try."""
+    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch={batch_id}")
 
 
 class KeyedTable:
-    """Table at ``folder`` with primary key ``keys``."""
+    """Table at ``folder`` with primary key ``keys``, for a stream whose batches all write to it."""
 
-    def __init__(self, folder: str, keys: list[str], schema: str, compact_every: int = 50):
+    def __init__(self, folder: str, keys: list[str], schema: str, whole_every: int = 100):
         self.folder = folder.rstrip("/")
         self.keys = keys
         self.schema = schema
-        self.compact_every = compact_every
-        self._written: set[tuple[str, int]] = set()
-
-    def _committed(self, spark: SparkSession, kind: str) -> list[int]:
-        fs, path = _fs(spark, self.folder)
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            name, _, number = status.getPath().getName().partition("=")
-            if name == kind and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(number))
-        return sorted(found)
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Batches with committed rows that were not removed, ascending (seeded rows are -1)."""
-        return self._committed(spark, "v")
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest row of each key (of batches below ``before`` when given)."""
-        bases = [b for b in self._committed(spark, "base") if before is None or b < before][-1:]
-        batches = [v for v in self.versions(spark) if (before is None or v < before) and (not bases or v > bases[0])]
-        empty = spark.createDataFrame([], self.schema)
-        paths = [f"{self.folder}/base={b}" for b in bases] + [f"{self.folder}/v={v}" for v in batches]
-        if not paths:
-            return empty
-        rows = spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
-        values = [c for c in empty.columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_newest"))
-        return newest.select(*[F.col(c if c in self.keys else f"_newest.{c}") for c in empty.columns])
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        fields = rows.sparkSession.createDataFrame([], self.schema).schema
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields], F.lit(batch_id).cast("bigint").alias("_batch"))
-        typed.write.mode("overwrite").parquet(f"{self.folder}/{kind}={batch_id}")
-        self._written.add((kind, batch_id))
+        self.fields = T.StructType.fromDDL(schema)
+        self.whole_every = whole_every
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from existing rows."""
-        self._write(rows, "v", -1)
+        self._write(rows, -1)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest row of each key (as batch ``before`` found it when given)."""
+        reader = spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder)
+        # An unseeded table starts empty; existing rows stay as they are.
+        spark.createDataFrame([], self.fields).write.mode("ignore").parquet(f"{self.folder}/batch=-1")
+        if before is None:
+            return self._newest(reader.parquet(self.folder))
+        whole = (before - 1) // self.whole_every * self.whole_every
+        return self._newest(reader.parquet(*[f"{self.folder}/batch={i}" for i in range(whole if whole > 0 else -1, before)]))
+
+    def merged(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The keys of ``rows`` with what ``combine`` makes of their stored and new rows together.
+
+        ``combine`` aggregates rows of the table's schema to one per key.
+        """
+        stored, touched = self.read(rows.sparkSession, before=batch_id), rows.select(*self.keys).distinct()
+        same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(touched[k]) for k in self.keys])
+        return combine(stored.join(touched, same, "left_semi").unionByName(rows))
 
     def upsert(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         """Write the rows of batch ``batch_id``, at most one per key."""
-        self._write(rows, "v", batch_id)
-        bases = self._committed(spark, "base")
-        if sum(v > max(bases, default=-2) for v in self.versions(spark)) >= self.compact_every:
-            self._compact(spark, batch_id, bases)
-
-    def _compact(self, spark: SparkSession, batch_id: int, bases: list[int]) -> None:
-        self._write(self.read(spark), "base", batch_id)
-        if not bases:
-            return
-        fs, _ = _fs(spark, self.folder)
-        covered = {(kind, i) for kind, i in self._written if i < bases[-1] or (kind, i) == ("v", bases[-1])}
-        for kind, i in covered:
-            fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{kind}={i}"), True)
-        self._written -= covered
+        if batch_id and batch_id % self.whole_every == 0:
+            earlier = self.read(spark, before=batch_id).withColumn("batch", F.lit(0))
+            rows = self._newest(earlier.unionByName(rows.select(*self.fields.names, F.lit(1).alias("batch"))))
+        self._write(rows, batch_id)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in self.fields.names if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+        return newest.select(*[F.col(c if c in self.keys else f"_newest.{c}") for c in self.fields.names])
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch_folder(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.fields]), self.folder, batch_id)

@@ -18,14 +18,13 @@ def test_upsert_and_replay(spark):
     table.upsert(spark, b1, 1)
     got = {r["id"]: (r["cnt"], r["max_temp"]) for r in table.read(spark).collect()}
     assert got == {"a": (2, 3.0), "b": (2, 4.0), "old": (9, None), None: (0, 5.0)}
-    assert table.versions(spark) == [-1, 0, 1]
-    assert spark.read.parquet(f"{table.folder}/v=1").count() == 2
+    assert spark.read.parquet(f"{table.folder}/batch=1").count() == 2
     assert {r["id"]: r["cnt"] for r in table.read(spark, before=1).collect()} == {"a": 2, "b": 1, "old": 9, None: 0}
 
 
-def test_compaction_keeps_the_rows_and_the_state_before_a_replayed_batch(spark):
-    table = KeyedTable(tempfile.mkdtemp(prefix="keyed-"), ["id"], SCHEMA, compact_every=3)
-    for batch in range(9):
+def test_whole_batches_keep_the_rows_and_the_state_before_a_replayed_batch(spark):
+    table = KeyedTable(tempfile.mkdtemp(prefix="keyed-"), ["id"], SCHEMA, whole_every=3)
+    for batch in range(8):
         rows = spark.createDataFrame([("all", batch, None), (f"k{batch}", batch, 1.0)], SCHEMA)
         for _ in range(2):
             table.upsert(spark, rows, batch)
@@ -33,4 +32,5 @@ def test_compaction_keeps_the_rows_and_the_state_before_a_replayed_batch(spark):
             assert got == {"all": batch} | {f"k{i}": i for i in range(batch + 1)}
             earlier = {r["id"]: r["cnt"] for r in table.read(spark, before=batch).collect()}
             assert earlier == ({"all": batch - 1} if batch else {}) | {f"k{i}": i for i in range(batch)}
-    assert table.versions(spark) == [6, 7, 8]
+    assert spark.read.parquet(f"{table.folder}/batch=6").count() == 8
+    assert spark.read.parquet(f"{table.folder}/batch=7").count() == 2
