@@ -33,6 +33,7 @@ SHORT = 32  # bytes of the first rank
 FINE = 4  # windows of a block in the second round
 REPEATED, OPEN = 1, 2
 NO_ID = -(1 << 63)  # a NULL doc_id: before all others
+SLICE = 2_000_000  # bytes searched at once; a worker takes about 100 times as much memory
 _A, _B, _SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(29)
 KEY = "doc_id long, tag int"
 BLOCKS = "name long, block long, doc_id long, tag int, at long, state int"
@@ -143,7 +144,7 @@ def _blocks(texts: DataFrame, length: int, width: int) -> DataFrame:
             tags = batch.column("tag").to_numpy(zero_copy_only=False)
             data = _bytes(batch.column("text"))
             spans = batch.column("spans").to_pylist() if "spans" in batch.schema.names else None
-            for part in text_slices(data, 8_000_000):
+            for part in text_slices(data, SLICE):
                 wanted = spans and [np.array([_span(x) for x in s], np.int64).reshape(-1, 2) for s in spans[part]]
                 name, block, text, start, count = find_blocks(data[part], length, width, wanted)
                 doc = ids[part][text]
