@@ -85,3 +85,17 @@ def test_short_and_unspaced_texts_stay_like_their_edited_copies(documents):
     cut = F.expr("substring(text, 1, 2 * length(text) div 3) || 'another end'")
     alike = winnow.likeness(winnow.fingerprint(F.col("text")), winnow.fingerprint(cut))
     assert all(r[0] > 0 for r in documents(texts).select(alike).collect())
+
+
+def test_edited_fingerprints_equal_those_taken_afresh(documents, prose):
+    """Made-up texts with white space, sigmas and dotted capitals where they are cut."""
+    base = [prose(16, 60), "ΟΔΟΣ ΣΑΣ. " * 30, "  a\n\n b \t" * 40, "İI ß" * 50, " " * 90, "short", "", "x" * 23, "y" * 36, prose(17, 4000)]
+    texts = [t[: len(t) - cut] for t in base for cut in (0, 1, 2, 5)]
+    size = F.length("text")
+    for tail in ("", " ", "ς and more", "'Σ", "one more text that is longer than a window"):
+        head = F.substring("text", F.lit(1), size - F.floor(size / 3).cast("int"))
+        edited = F.concat(head, F.lit(tail))
+        rows = documents(texts).withColumn("kept", winnow.fingerprint(F.col("text"))).select(
+            winnow.edited_fingerprint(edited, F.col("kept"), head).alias("quick"), winnow.fingerprint(edited).alias("afresh")
+        )
+        assert all(r.quick == r.afresh for r in rows.collect())

@@ -1,5 +1,6 @@
 """Tokens, packing, language model, classifier, surrogates and vector search on small rows."""
 
+import re
 from zlib import crc32
 
 import numpy as np
@@ -106,3 +107,33 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:10]
         want += [(q, n, int(i), int(scores[i])) for n, i in enumerate(best, 1)]
     assert [tuple(r) for r in got] == want
+
+
+def test_ids_of_very_long_white_space(vocabulary_folder):
+    encode = Vocabulary.read(vocabulary_folder).encoder(markers=True)
+    tokenizer = Tokenizer.from_file(f"{vocabulary_folder}/byte_bpe_50k.json")
+    for text in [" " * 2_000_000, "a" + " " * 30_000 + "b", "a\n" + "\t \n" * 9_000 + "!", "x" + "\u3000" * 12_000 + " <|endoftext|>" + " " * 10_000]:
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_later_mentions_titles_and_national_numbers(documents):
+    """Made-up people and numbers."""
+    texts = [
+        "Mr John Smith left. Smith called later, Smithson did not. Dr Jane Miller came; Miller's car, Smith.",
+        "Call 06 12 34 56 78, 030 1234567 or 555 123 4567, card 3782 822463 10005.", "Smith without a title, 12 34 56, 1,200 300 4000.",
+    ]
+    new = [r.text for r in pii.pseudonymize(documents(texts), "key").orderBy("doc_id").collect()]
+    assert not re.search(r"Smith\b|John|Jane|Miller", new[0]) and "Smithson did not" in new[0]
+    smith = re.match(r"Mr \w+ (\w+) left", new[0])[1]
+    assert f". {smith} called" in new[0] and new[0].endswith(f" {smith}.")
+    assert re.sub(r"\d", "0", new[1]) == re.sub(r"\d", "0", texts[1]) and new[2] == texts[2]
+    assert not any(number in new[1] for number in re.findall(r"\d[\d ]{8,}\d", texts[1]))
+
+
+def test_full_formats_keep_their_values_distinct(spark, monkeypatch):
+    """80 of the 105 addresses of one made-up form are real, so some new ones must be too."""
+    monkeypatch.setattr(pii, "ROUNDS", 2)
+    real = [f"{a}@{b}.com" for a in "aeiou" for b in "bcdfghjklmnpqrst"]
+    pairs = pii.surrogates(spark, spark.createDataFrame([(e,) for e in [*real, "someone@example.com"]], "entity string"), "k").collect()
+    assert len({r.surrogate for r in pairs}) == 81
+    assert all(re.fullmatch(r"[aeiou]@[b-z]\.com", r.surrogate) for r in pairs if r.entity in real)
