@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Texts with surrogates for personal data."""
-    return _with_text(pii.pseudonymize(docs, key="corpus"), F.col("text"), docs.columns)
+    return _with_text(pii.pseudonymize(docs, pii.surrogate_key(spark)), F.col("text"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
