@@ -8,12 +8,11 @@ also where a script has no spaces between words.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflow.llm.columns import let
 from keyflow.llm.tables import read
 
 GRAM, WINDOW = 8, 8
@@ -22,9 +21,32 @@ POSITION_BITS = 24  # a kept number is the hash's upper 40 bits and its position
 NO_ID = -(1 << 63)  # a NULL doc_id: after all others
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+def _plain(text: Column) -> Column:
+    """The text as it is hashed.  What a character becomes does not depend on later ones, so
+    texts that begin alike begin alike here too."""
+    return F.regexp_replace(F.trim(F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))), r"\s{2,}|[^\S ]", " ")
+
+
+def _winnowed(plain: Column, start: Column) -> Column:
+    """The kept hashes of ``plain``, which stands at position ``start`` of its text."""
+    last = (1 << POSITION_BITS) - 1
+    overlapping = F.lit(rf"(?s)(?=(.{{{GRAM},{PIECE + GRAM - 1}}})).{{1,{PIECE}}}")
+    pieces = F.when(F.length(plain) < GRAM, F.array(plain)).otherwise(F.regexp_extract_all(plain, overlapping, F.lit(1)))
+
+    def of_piece(piece: Column, n: Column) -> Column:
+        first = F.pmod(start + n.cast("long") * PIECE, F.lit(last + 1))
+        positions = F.sequence(first, first + F.greatest(F.length(piece) - GRAM, F.lit(0)))
+        return F.transform(positions, lambda at, i: F.xxhash64(F.substring(piece, i + 1, F.lit(GRAM))).bitwiseOR(F.lit(last)) - at)
+
+    def smallest(ranked: Column, span: int) -> Column:
+        """From the smallest of every ``span`` hashes to that of every window."""
+        if span == WINDOW:
+            return F.slice(ranked, F.lit(1), F.greatest(F.size(ranked) - (WINDOW - 1), F.lit(1)))
+        step = min(span, WINDOW - span)
+        later = F.slice(ranked, F.lit(step + 1), F.size(ranked))
+        return let(F.zip_with(ranked, later, lambda one, other: F.least(one, other)), lambda wider: smallest(wider, span + step))
+
+    return let(F.flatten(F.transform(pieces, of_piece)), lambda ranked: F.array_distinct(smallest(ranked, 1)))
 
 
 def fingerprint(text: Column) -> Column:
@@ -34,31 +56,27 @@ def fingerprint(text: Column) -> Column:
     shorter than a gram has one hash, and one of fewer hashes than a window
     keeps the smallest; NULL and blank texts count as empty.
     """
-    last = (1 << POSITION_BITS) - 1
-
-    def hashes(plain: Column) -> Column:
-        overlapping = F.lit(rf"(?s)(?=(.{{{GRAM},{PIECE + GRAM - 1}}})).{{1,{PIECE}}}")
-        pieces = F.when(F.length(plain) < GRAM, F.array(plain)).otherwise(F.regexp_extract_all(plain, overlapping, F.lit(1)))
+    return let(_plain(F.coalesce(text, F.lit(""))), lambda plain: _winnowed(plain, F.lit(0)))
 
-        def of_piece(piece: Column, n: Column) -> Column:
-            first = F.pmod(n.cast("long") * PIECE, F.lit(last + 1))
-            positions = F.sequence(first, first + F.greatest(F.length(piece) - GRAM, F.lit(0)))
-            return F.transform(
-                positions, lambda at, i: F.xxhash64(F.substring(piece, i + 1, F.lit(GRAM))).bitwiseOR(F.lit(last)) - at
-            )
 
-        return F.flatten(F.transform(pieces, of_piece))
+def edited_fingerprint(text: Column, kept: Column, unchanged: Column) -> Column:
+    """``fingerprint(text)`` of an edited text that begins with ``unchanged``, as a text with the
+    fingerprint ``kept`` does: only what follows is hashed anew.
+    """
+    last = (1 << POSITION_BITS) - 1
+    position = lambda x: F.lit(last) - x.bitwiseAND(F.lit(last))
 
-    def smallest(ranked: Column, span: int) -> Column:
-        """From the smallest of every ``span`` hashes to that of every window."""
-        if span == WINDOW:
-            return F.slice(ranked, F.lit(1), F.greatest(F.size(ranked) - (WINDOW - 1), F.lit(1)))
-        step = min(span, WINDOW - span)
-        later = F.slice(ranked, F.lit(step + 1), F.size(ranked))
-        return _let(F.zip_with(ranked, later, lambda one, other: F.least(one, other)), lambda wider: smallest(wider, span + step))
+    def joined(s: Column) -> Column:
+        # Windows around positions before ``border`` lie in the unchanged part.
+        plain, border = s["plain"], s["border"]
+        tail = F.substring(plain, border - WINDOW + 2, F.length(plain))
+        before = F.filter(kept, lambda x: position(x) < border)
+        after = F.filter(_winnowed(tail, (border - WINDOW + 1).cast("long")), lambda x: position(x) >= border)
+        whole = (border < WINDOW) | (F.length(plain) > last)
+        return F.when(whole, _winnowed(plain, F.lit(0))).otherwise(F.concat(before, after))
 
-    plain = F.regexp_replace(F.trim(F.lower(F.coalesce(text, F.lit("")))), r"\s+", " ")
-    return _let(_let(plain, hashes), lambda ranked: F.array_distinct(smallest(ranked, 1)))
+    border = F.length(F.rtrim(_plain(unchanged))) - (GRAM + WINDOW - 2)
+    return let(F.struct(_plain(text).alias("plain"), border.alias("border")), joined)
 
 
 def written(kept: Column) -> Column:
@@ -71,9 +89,9 @@ def written(kept: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """Jaccard similarity (0 to 1) of the hashes of two fingerprints, wherever they stand."""
     values = lambda kept: F.array_distinct(F.transform(kept, lambda x: F.shiftright(x, POSITION_BITS)))
-    return _let(
+    return let(
         F.struct(values(one).alias("a"), values(other).alias("b")),
-        lambda s: _let(
+        lambda s: let(
             F.size(F.array_intersect(s["a"], s["b"])), lambda common: common / (F.size(s["a"]) + F.size(s["b"]) - common)
         ),
     )
@@ -129,7 +147,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     edited = with_next(docs).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), size - third), F.substring(F.col("next.text"), F.lit(1), third))
     )
-    edited = edited.withColumn("edited_kept", fingerprint(F.col("edited")))
+    unchanged = F.substring("text", F.lit(1), size - third)
+    edited = edited.withColumn("edited_kept", edited_fingerprint(F.col("edited"), F.col("kept"), unchanged))
     return edited.select(
         "doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         written(F.col("kept")).alias("fingerprint"), written(F.col("edited_kept")).alias("edited_fingerprint"),
