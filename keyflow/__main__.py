@@ -4,6 +4,11 @@
         --tables /data/tables --out /data/out/sensor_stats
 
     python -m keyflow --list
+
+Or run the sensor changelog between two live topics until it is stopped (needs Spark's Kafka package):
+
+    spark-submit keyflow/__main__.py live-topic --brokers host:9092 \\
+        --source sensor-readings --target sensor-changes --checkpoint /data/checkpoints/changes
 """
 
 from __future__ import annotations
@@ -35,6 +40,8 @@ JOBS = {
         sensor_files.decode_error_report,
         sensor_files.late_reading_counts,
         sensor_files.sensor_stats_per_file_batch,
+        sensor_files.sensor_table_audit,
+        sensor_files.sensor_mysql_statements,
         sensor_topic.sensor_topic_decode,
         sensor_topic.sensor_stats_topic,
         sensor_topic.sensor_topic_retract,
@@ -47,6 +54,7 @@ JOBS = {
         persons.person_decode_rejects,
         persons.person_stats_final,
         persons.person_name_counts,
+        persons.person_name_history,
         persons.person_stats_retract,
         persons.person_upsert_log,
         persons.person_retract_print_lines,
@@ -71,12 +79,28 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="folder to write the result to (must not exist)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    live = parser.add_argument_group("live-topic")
+    for name in ("brokers", "source", "target", "checkpoint"):
+        live.add_argument(f"--{name}")
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in sorted(JOBS.items()):
             summary = (fn.__doc__ or "").strip().splitlines()
             print(f"{name}: {summary[0] if summary else ''}")
         return 0
+    if args.job == "live-topic":
+        if not (args.brokers and args.source and args.target and args.checkpoint):
+            parser.error("live-topic needs --brokers, --source, --target and --checkpoint")
+        from pyspark.sql import SparkSession
+
+        from keyflow.session import configure
+        from keyflow.sources.topic import KafkaTopic
+        from keyflow.streaming.jobs import live_topic_job
+
+        brokers = args.brokers.split(",")
+        spark = configure(SparkSession.builder.appName("keyflow-live-topic").getOrCreate())
+        live_topic_job(spark, KafkaTopic(brokers, args.source), KafkaTopic(brokers, args.target), args.checkpoint).awaitTermination()
+        return 0
     if args.job not in JOBS or not args.tables or not args.out:
         parser.error("give a job from --list, --tables and --out")
 

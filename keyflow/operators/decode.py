@@ -23,15 +23,17 @@ def decode_lines(lines: DataFrame, schema=csv.SENSOR_SCHEMA, keep=("path", "line
     return csv.decode_staged(lines.select(*keep, text.alias("_line")), "_line", schema, list(keep))
 
 
-def message_text(messages: DataFrame, keep=("partition", "offset"), dedupe: bool = True) -> DataFrame:
+def message_text(messages: DataFrame, keep=("partition", "offset"), dedupe: bool = True, verbatim: bool = False) -> DataFrame:
     """One row per message with its value read as UTF-8 text.
 
     With ``dedupe`` exported copies collapse to one message here; streams
-    pass False and drop copies in their keyed state instead.
+    pass False and know copies by the offsets they have taken.  A trailing
+    carriage return is dropped unless the text is wanted ``verbatim``.
     """
+    text = utf8_text(F.col("value"))
     source = distinct_messages(messages) if dedupe else messages
     return source.select(
-        *keep, F.col("timestamp").alias("msg_time"), csv.drop_trailing_cr(utf8_text(F.col("value"))).alias("_text")
+        *keep, F.col("timestamp").alias("msg_time"), (text if verbatim else csv.drop_trailing_cr(text)).alias("_text")
     )
 
 
@@ -41,13 +43,14 @@ def decode_messages(
     comments: bool = False,
     with_time: bool = False,
     dedupe: bool = True,
+    verbatim: bool = False,
 ) -> DataFrame:
     """Topic messages to typed rows, once per message, leniently.
 
     NULL values (tombstones) are dropped; with ``comments`` so are messages
     starting with ``#``.
     """
-    texts = message_text(messages, dedupe=dedupe).where(F.col("_text").isNotNull())
+    texts = message_text(messages, dedupe=dedupe, verbatim=verbatim).where(F.col("_text").isNotNull())
     if comments:
         texts = texts.where(~F.col("_text").startswith("#"))
     extra = ["msg_time"] if with_time else []
@@ -56,9 +59,9 @@ def decode_messages(
     )
 
 
-def message_rejects(messages: DataFrame, width: int = 3, comments: bool = False) -> DataFrame:
+def message_rejects(messages: DataFrame, width: int = 3, comments: bool = False, verbatim: bool = False) -> DataFrame:
     """Messages that lenient decoding drops: partition, offset, reason, value."""
-    texts = message_text(messages)
+    texts = message_text(messages, verbatim=verbatim)
     reason = csv.lenient_drop_reason(F.col("_text"), width, comments)
     tagged = texts.select("partition", "offset", reason.alias("reason"), F.col("_text").alias("value"))
     return keep_rows(tagged, F.col("reason").isNotNull())

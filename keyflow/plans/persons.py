@@ -28,9 +28,9 @@ UID_PATTERN = "uid_%"
 PERSON_NAME_COUNTS_SQL = "SELECT user_id, count(user_name) AS ct FROM {view} GROUP BY user_id"
 
 
-def person_events(messages: DataFrame, with_time: bool = False) -> DataFrame:
-    """Messages to events (partition, offset, user_id, user_name, ts), comments skipped."""
-    return decode_messages(messages, csv.PERSON_SCHEMA, comments=True, with_time=with_time)
+def person_events(messages: DataFrame, with_time: bool = False, dedupe: bool = True) -> DataFrame:
+    """Messages to events (partition, offset, user_id, user_name, ts), comments skipped, fields verbatim."""
+    return decode_messages(messages, csv.PERSON_SCHEMA, comments=True, with_time=with_time, dedupe=dedupe, verbatim=True)
 
 
 def person_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def person_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def person_decode_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Person messages that comment skipping and lenient decoding drop, with the reason."""
-    return message_rejects(tables.person_topic(spark, base_dir), 3, comments=True)
+    return message_rejects(tables.person_topic(spark, base_dir), 3, comments=True, verbatim=True)
 
 
 def person_stats(events: DataFrame) -> DataFrame:

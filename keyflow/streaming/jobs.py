@@ -22,11 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import csv
 from keyflow.functions.lines import retract_line, tuple_text
-from keyflow.operators.decode import decode_lines, decode_messages, plain_columns
 from keyflow.operators.changelog import retract_log
+from keyflow.operators.decode import decode_lines, decode_messages, plain_columns
 from keyflow.operators.rows import keep_rows
 from keyflow.operators.scan import keyed_scan, totals_after
-from keyflow.plans.persons import person_stats, uid_counts, uid_messages
+from keyflow.plans.persons import person_events, person_stats, uid_counts, uid_messages
 from keyflow.plans.sensor_files import SENSOR_AGGS, hg_test_docs, hourly_windows, merge_windows, sensor_states, sensor_stats
 from keyflow.plans.sensor_topic import TOPIC_ORDER, latest_readings, retract_records, topic_levels
 from keyflow.plans.words import line_tokens, running_counts
@@ -271,10 +271,6 @@ def live_topic_job(
     return topic_to_topic_stream(read_topic_stream(spark, source), publish, checkpoint, {"processingTime": every})
 
 
-def person_events(messages: DataFrame) -> DataFrame:
-    return decode_messages(messages, csv.PERSON_SCHEMA, comments=True, dedupe=False)
-
-
 def _counted_stream(
     messages: DataFrame, stats, combine, table: KeyedTable, publish: BatchSink | None, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
@@ -283,7 +279,7 @@ def _counted_stream(
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         fresh = taken.fresh(batch, batch_id).persist()
-        changed = table.merged(stats(person_events(fresh)), batch_id, combine).persist()
+        changed = table.merged(stats(person_events(fresh, dedupe=False)), batch_id, combine).persist()
         try:
             if publish:
                 publish(changed, batch_id)

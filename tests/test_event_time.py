@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators import runs
-from keyflow.plans.persons import name_history
+from keyflow.plans.persons import name_history, person_events
 from keyflow.plans.sensor_files import hourly_windows, merge_windows, window_temperatures
 from keyflow.plans.sensor_topic import latest_readings
+from keyflow.sources.topic import MESSAGE_SCHEMA
 
 
 @pytest.mark.parametrize("shift", [1, 16])
@@ -65,3 +66,10 @@ def test_latest_reading_does_not_depend_on_order(spark):
         halves = latest_readings(timed(rows[cut:])).union(latest_readings(timed(rows[:cut])))
         got = {tuple(r)[:5] for r in latest_readings(halves).collect()}
         assert got == {("a", 5, None, 1, 2), ("B", -3, None, 0, 3)}
+
+
+def test_person_fields_keep_a_trailing_carriage_return(spark):
+    """Made-up messages; sensor messages lose that character, person messages don't."""
+    rows = [(None, value.encode(), "t", 0, i, None, 0) for i, value in enumerate(["u,Ann\r", "u,Ann,5\r", "#x\r", "\r"])]
+    events = person_events(spark.createDataFrame(rows, MESSAGE_SCHEMA)).orderBy("offset").collect()
+    assert [tuple(r)[2:] for r in events] == [("u", "Ann\r", None), ("u", "Ann", 5)]
