@@ -63,7 +63,7 @@ ALPHABETS = [
     "áâàäéêèëíîìïóôòöúûùü", "ÁÂÀÄÉÊÈËÍÎÌÏÓÔÒÖÚÛÙÜ", "ßçñ", "ÇÑ",
     "аеиоуыэюя", "АЕИОУЭЮЯ", "бвгджзклмнпрстфхцчшщ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     "αεηιουω", "ΑΕΗΙΟΥΩ", "βγδζθκλμνξπρστφχψ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "άέήίόύώ", "ΆΈΉΊΌΎΏ",
-]
+]
 
 
 def _draw(stream: Column, i: Column) -> Column:
