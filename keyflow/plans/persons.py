@@ -16,8 +16,9 @@ from keyflow.operators.changelog import retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
 from keyflow.operators.rows import keep_rows
 from keyflow.operators.runs import value_runs
-from keyflow.operators.scan import Agg, keyed_scan
+from keyflow.operators.scan import Agg, keyed_scan, numeric_levels
 from keyflow.plans.sensor_topic import TOPIC_ORDER, topic_levels
+from keyflow.session import checkpoint_root
 from keyflow.sources import tables
 
 PERSON_AGGS = [Agg("cnt", "count", "user_name"), Agg("max_ts", "max", "ts")]
@@ -69,6 +70,83 @@ def person_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return name_history(person_topic_decode(spark, base_dir))
 
 
+# --- Sessions ------------------------------------------------------------------
+
+SESSIONS_SCHEMA = "user_id string, session_start bigint, session_end bigint, events bigint"
+SESSION_GAP = 1_800_000  # milliseconds
+
+
+def activity_spans(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Events with a user and a time, summed up per user and ``gap`` of time (SESSIONS_SCHEMA).
+
+    Events of one such piece are always of one session, so the many events of a
+    busy user shrink before they are shuffled.
+    """
+    timed = keep_rows(events, F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    # Integer division rounds towards zero, so times before 1970 are pieces of their own.
+    pieces = timed.groupBy("user_id", F.col("ts") < 0, F.expr(f"ts div {max(gap, 1)}"))
+    spans = pieces.agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("events"))
+    return spans.select("user_id", "session_start", "session_end", "events")
+
+
+def _farther(later: F.Column, earlier: F.Column, gap: int) -> F.Column:
+    """Whether two times are more than ``gap`` apart, also where their difference is no long."""
+    return later.cast("decimal(20,0)") - earlier.cast("decimal(20,0)") > gap
+
+
+def _with_session(spans: DataFrame, gap: int) -> DataFrame:
+    """Adds ``first``, the start of the session that each span belongs to.
+
+    ``spans`` has one row per user and ``session_start``.  A span opens a session
+    if all before it end more than ``gap`` earlier; the latest opening so far is
+    its session.  Both are running maxima, so no user is gathered in one task.
+    """
+    checkpoint_root(spans.sparkSession)
+    spans = spans.checkpoint()
+    low, high = spans.agg(F.min("session_start"), F.max("session_start")).first()
+    shift = min(12 + gap.bit_length(), 62)
+    levels = numeric_levels([], F.col("session_start"), 0 if low is None else high - low, first_shift=shift)
+    reached = keyed_scan(spans, ["user_id"], ["session_start"], levels, [Agg("reach", "max", "session_end")])
+    opens = F.col("reach_prev").isNull() | _farther(F.col("session_start"), F.col("reach_prev"), gap)
+    opened = reached.select(*spans.columns, F.when(opens, F.col("session_start")).alias("opening")).checkpoint()
+    marked = keyed_scan(opened, ["user_id"], ["session_start"], levels, [Agg("first", "max", "opening")])
+    return marked.select(*spans.columns, "first")
+
+
+def sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Each user's sessions, split at pauses of more than ``gap`` milliseconds (SESSIONS_SCHEMA)."""
+    marked = _with_session(activity_spans(events, gap), gap)
+    return marked.groupBy("user_id", F.col("first").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events")
+    )
+
+
+def session_changes(stored: DataFrame, events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """What new ``events`` change in the ``stored`` sessions (SESSIONS_SCHEMA and ``is_delete``).
+
+    New and longer sessions, and with ``is_delete`` those that were joined to an
+    earlier one or now start earlier.
+    """
+    new = activity_spans(events, gap)
+    # Only sessions within a gap of a user's new events can change.
+    reach = new.groupBy("user_id").agg(F.min("session_start").alias("_low"), F.max("session_end").alias("_high"))
+    apart = _farther(F.col("_low"), F.col("session_end"), gap) | _farther(F.col("session_start"), F.col("_high"), gap)
+    near = stored.join(reach, "user_id").where(~apart).drop("_low", "_high")
+    both = near.withColumn("_stored", F.lit(True)).unionByName(new.withColumn("_stored", F.lit(False)))
+    spans = both.groupBy("user_id", "session_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events"),
+        F.max("_stored").alias("stored"), F.min("_stored").alias("untouched"),
+    )
+    marked = _with_session(spans, gap)
+    changed = marked.groupBy("user_id", F.col("first").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("events").alias("events"), F.min("untouched").alias("untouched")
+    )
+    joined = marked.where("stored AND session_start <> first").drop("first", "stored", "untouched")
+    return changed.where("NOT untouched").drop("untouched").withColumn("is_delete", F.lit(False)).unionByName(
+        joined.withColumn("is_delete", F.lit(True))
+    )
+
+
 def person_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL variant: named events per user, over the registered event table."""
     view = "person_events_source"

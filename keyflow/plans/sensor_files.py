@@ -116,6 +116,26 @@ def sensor_stats_per_file_batch(spark: SparkSession, base_dir: str) -> DataFrame
     return stats_per_file(readings(lines), lines.select("path"))
 
 
+# --- Recalled files --------------------------------------------------------------
+
+def recall_messages(rows: DataFrame, recalled: DataFrame) -> DataFrame:
+    """Messages that take the ``recalled`` files (path) out of the sensor stats.
+
+    ``rows`` are all readings with their ``path``, and ``recalled`` names every file
+    recalled so far.  Each sensor with a reading in one gets its stats over the other
+    files, or with ``is_delete`` no stats if none is left.  The values are absolute,
+    so a file may be recalled again.
+    """
+    named = keep_rows(rows, F.col("id").isNotNull()).select("path", "id", "temp")
+    marked = named.join(recalled.select("path", F.lit(True).alias("_out")).distinct(), "path", "left")
+    kept = F.col("_out").isNull()
+    stats = marked.groupBy("id").agg(
+        F.count("_out").alias("_taken"), F.count(F.when(kept, 1)).alias("_left"), F.max(F.when(kept, F.col("temp"))).alias("max_temp")
+    )
+    left = F.nullif("_left", F.lit(0))
+    return stats.where("_taken > 0").select("id", left.isNull().alias("is_delete"), left.alias("cnt"), "max_temp")
+
+
 # --- Hourly windows ------------------------------------------------------------
 
 WINDOWS_SCHEMA = "id string, hour bigint, readings bigint, temps bigint, min_temp double, max_temp double, sum_temp double"

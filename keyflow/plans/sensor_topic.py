@@ -15,8 +15,9 @@ from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import fold_retract, retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
 from keyflow.operators.rows import keep_rows
-from keyflow.operators.scan import keyed_scan, numeric_levels, position_span
+from keyflow.operators.scan import Agg, keyed_scan, numeric_levels, position_span
 from keyflow.plans.sensor_files import SENSOR_AGGS, sensor_csv_decode, sensor_stats
+from keyflow.session import checkpoint_root
 from keyflow.sinks.console import topic_records
 from keyflow.sources import tables
 
@@ -163,6 +164,72 @@ def sensor_topic_progress(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_progress(tables.sensor_topic(spark, base_dir))
 
 
+# --- Sudden changes --------------------------------------------------------------
+
+READINGS_SCHEMA = "partition int, offset bigint, id string, ts bigint, temp double"
+ALERTS_SCHEMA = f"{READINGS_SCHEMA}, prev_ts bigint, prev_temp double, jump double"
+JUMP = 10.0  # degrees
+
+
+def measured(readings: DataFrame) -> DataFrame:
+    """Readings with an id, a time and a finite temperature (READINGS_SCHEMA)."""
+    known = F.col("id").isNotNull() & F.col("ts").isNotNull() & (F.abs("temp") < float("inf"))
+    return keep_rows(readings, known).select("partition", "offset", "id", "ts", "temp")
+
+
+def with_previous(readings: DataFrame) -> DataFrame:
+    """Adds ``prev_ts``, ``prev_temp`` and ``jump``, the change since the sensor's previous reading.
+
+    Readings are in order of time, then partition, then offset.
+    """
+    checkpoint_root(readings.sparkSession)
+    rows = readings.withColumn("_seen", F.struct("ts", "partition", "offset", "temp")).checkpoint()
+    low, high = rows.agg(F.min("ts"), F.max("ts")).first()
+    # Readings of one time are split by their offsets, however many there are.
+    levels = [[F.col("ts"), F.col("partition"), F.shiftright("offset", 12)], *numeric_levels([], F.col("ts"), 0 if low is None else high - low)]
+    states = keyed_scan(rows, ["id"], ["ts", "partition", "offset"], levels, [Agg("last", "max", "_seen")])
+    before = F.col("last_prev.temp")
+    return states.select(*readings.columns, F.col("last_prev.ts").alias("prev_ts"), before.alias("prev_temp"), (F.col("temp") - before).alias("jump"))
+
+
+def jump_alerts(readings: DataFrame, threshold: float = JUMP) -> DataFrame:
+    """Readings more than ``threshold`` degrees away from the sensor's previous one (ALERTS_SCHEMA)."""
+    return with_previous(measured(readings)).where(F.abs("jump") > threshold)
+
+
+def near_readings(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``new`` readings and all ``stored`` ones between and next to them, per sensor.
+
+    ``settled`` marks the reading before the first new one: its own previous
+    reading is not among the rows and has not changed.
+    """
+    seen = F.struct("ts", "partition", "offset", "temp")
+    spans = new.groupBy("id").agg(F.min(seen).alias("_low"), F.max(seen).alias("_high"))
+    placed = stored.select("*", seen.alias("_seen")).join(spans, "id")
+    between = placed.where("_seen BETWEEN _low AND _high").select(*new.columns, F.lit(False).alias("settled"))
+    beside = placed.groupBy("id").agg(
+        F.max(F.when(F.col("_seen") < F.col("_low"), F.col("_seen"))).alias("before"),
+        F.min(F.when(F.col("_seen") > F.col("_high"), F.col("_seen"))).alias("after"),
+    )
+    edges = [
+        beside.where(F.col(side).isNotNull()).select("id", f"{side}.*", F.lit(side == "before").alias("settled"))
+        for side in ("before", "after")
+    ]
+    return new.withColumn("settled", F.lit(False)).unionByName(between).unionByName(edges[0]).unionByName(edges[1])
+
+
+def alert_changes(stored: DataFrame, new: DataFrame, alerts: DataFrame, threshold: float = JUMP) -> DataFrame:
+    """What ``new`` readings change in the standing ``alerts``: (partition, offset, old, new).
+
+    ``old`` and ``new`` are the alert of a reading before and after, NULL where there is none.
+    """
+    judged = with_previous(near_readings(stored, new)).where("NOT settled")
+    values = ["id", "ts", "temp", "prev_ts", "prev_temp", "jump"]
+    now = judged.select("partition", "offset", F.when(F.abs("jump") > threshold, F.struct(*values)).alias("new"))
+    standing = alerts.select("partition", "offset", F.struct(*values).alias("old"))
+    return now.join(standing, ["partition", "offset"], "left").where("NOT (old <=> new)").select("partition", "offset", "old", "new")
+
+
 def sensor_stats_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-sensor stats over landed files and the topic together, with per-source counts."""
     files = sensor_csv_decode(spark, base_dir).select("id", "temp", F.lit(1).alias("_src"))

@@ -26,9 +26,11 @@ from keyflow.operators.changelog import retract_log
 from keyflow.operators.decode import decode_lines, decode_messages, plain_columns
 from keyflow.operators.rows import keep_rows
 from keyflow.operators.scan import keyed_scan, totals_after
-from keyflow.plans.persons import person_events, person_stats, uid_counts, uid_messages
+from keyflow.plans.persons import SESSION_GAP, person_events, person_stats, session_changes, uid_counts, uid_messages
 from keyflow.plans.sensor_files import SENSOR_AGGS, hg_test_docs, hourly_windows, merge_windows, sensor_states, sensor_stats
-from keyflow.plans.sensor_topic import TOPIC_ORDER, latest_readings, retract_records, topic_levels
+from keyflow.plans.sensor_topic import (
+    JUMP, READINGS_SCHEMA, TOPIC_ORDER, alert_changes, latest_readings, measured, retract_records, topic_levels,
+)
 from keyflow.plans.words import line_tokens, running_counts
 from keyflow.sinks import jdbc
 from keyflow.sinks.console import print_lines, topic_records, write_topic
@@ -36,6 +38,7 @@ from keyflow.sinks.files import processing_time
 from keyflow.sinks.index import bulk_bodies, send_bulk
 from keyflow.sources.landing import LandedFiles
 from keyflow.sources.topic import KafkaTopic, read_topic_stream
+from keyflow.streaming.history import ReadingHistory
 from keyflow.streaming.keyed_table import KeyedTable, write_batch_folder
 from keyflow.streaming.taken import TakenOffsets
 
@@ -330,6 +333,83 @@ def latest_readings_stream(
     return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
+def person_sessions_stream(
+    messages: DataFrame, table: KeyedTable, checkpoint: str, trigger: dict | None = None, gap: int = SESSION_GAP
+) -> StreamingQuery:
+    """Keeps each user's sessions in ``table`` (SESSIONS_SCHEMA, keyed by user and start).
+
+    Late events extend sessions or join them; a joined session leaves the table.
+    """
+    taken = TakenOffsets(f"{checkpoint}/taken")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = taken.fresh(batch, batch_id).persist()
+        try:
+            changes = session_changes(table.read(spark, before=batch_id), person_events(fresh, dedupe=False), gap)
+            table.upsert(spark, changes, batch_id)
+            taken.add(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def jump_alerts_stream(
+    messages: DataFrame, alerts: KeyedTable, publish: BatchSink, checkpoint: str, trigger: dict | None = None, threshold: float = JUMP
+) -> StreamingQuery:
+    """Alerts for readings far from the sensor's previous one, corrected by late readings.
+
+    ``alerts`` (ALERTS_SCHEMA, keyed by partition and offset) holds those that stand.
+    ``publish`` gets each batch's changes (is_add and the alert's columns): an alert that no
+    longer holds is retracted, and one with another previous reading is replaced.
+    """
+    taken = TakenOffsets(f"{checkpoint}/taken")
+    readings = KeyedTable(f"{checkpoint}/readings", TOPIC_ORDER, READINGS_SCHEMA)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = taken.fresh(batch, batch_id).persist()
+        new = measured(decode_messages(fresh, csv.SENSOR_SCHEMA, dedupe=False)).persist()
+        changes = alert_changes(readings.read(spark, before=batch_id), new, alerts.read(spark, before=batch_id), threshold).persist()
+        try:
+            log = changes.select(*TOPIC_ORDER, F.explode(F.array(
+                F.struct(F.lit(False).alias("is_add"), F.col("old").alias("alert")), F.struct(F.lit(True).alias("is_add"), F.col("new").alias("alert"))
+            )).alias("change")).where("change.alert IS NOT NULL")
+            publish(log.select(*TOPIC_ORDER, "change.is_add", "change.alert.*"), batch_id)
+            alerts.upsert(spark, changes.select(*TOPIC_ORDER, F.coalesce("new", "old").alias("alert"), F.col("new").isNull().alias("is_delete")).select(*TOPIC_ORDER, "alert.*", "is_delete"), batch_id)
+            readings.upsert(spark, new, batch_id)
+            taken.add(fresh, batch_id)
+        finally:
+            for held in (changes, new, fresh):
+                held.unpersist()
+
+    return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+# --- History of readings -------------------------------------------------------
+
+def files_to_history(lines: DataFrame, history: ReadingHistory, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Adds the readings of newly landed files to ``history``."""
+    emit = lambda batch, batch_id: history.add(decode_lines(batch, csv.SENSOR_SCHEMA, ["path"]), "files", batch_id)
+    return _run(lines, lines.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
+def topic_to_history(messages: DataFrame, history: ReadingHistory, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Adds the readings of new topic messages to ``history``, each message once."""
+    taken = TakenOffsets(f"{checkpoint}/taken")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        fresh = taken.fresh(batch, batch_id).persist()
+        try:
+            history.add(decode_messages(fresh, csv.SENSOR_SCHEMA, dedupe=False), "topic", batch_id)
+            taken.add(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return _run(messages, messages.writeStream.foreachBatch(emit), checkpoint, trigger)
+
+
 # --- Line stream -------------------------------------------------------------
 
 def read_lines_stream(spark: SparkSession, export: str, files_per_trigger: int | None = 1) -> DataFrame:
