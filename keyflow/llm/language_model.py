@@ -1,10 +1,14 @@
-"""Interpolated modified Kneser-Ney bigram model: counted by Spark, memory-mapped by its workers.
+"""Interpolated modified Kneser-Ney n-gram model: counted by Spark, memory-mapped by its workers.
 
-Words and word pairs are known by 64-bit hashes.  Tasks count pairs and send them,
-sorted and packed, to the shard that their hash names; each shard writes its
-pairs as sorted arrays to the shared folder.  Words are gathered from the pairs
-in the same way.  To score texts, workers map those files into memory and look
-hashes up by binary search, so a model may be larger than a worker's memory.
+Words are known by 64-bit hashes.  Tasks count n-grams of the highest order and
+send them to shards; each shard sums them and derives from them the next lower order,
+whose counts say how many different words stand before an n-gram.  So it goes on
+down to single words.  Each shard writes its n-grams as a sorted array of hashes
+to the shared folder.  To score texts, workers map those files into memory and
+look hashes up by binary search, so a model may be larger than a worker's memory.
+
+A table of n-grams is one array of 64-bit numbers with a column for each n-gram: first the
+rows of its words, then those of its numbers.
 """
 
 from __future__ import annotations
@@ -26,76 +30,98 @@ from keyflow.llm.shingles import WordHashes, mix, text_slices
 from keyflow.llm.tables import held_out, read, stored
 from keyflow.session import scratch_path
 
+ORDER = 3
 START, END = np.uint64(2), np.uint64(1)
-FLUSH_TOKENS = 4_000_000  # tokens that a task counts before it sends their pairs on
-SHARD_CHARS = 32_000_000  # characters of text for each shard
+FLUSH_TOKENS = 4_000_000  # tokens that a task counts before it sends their n-grams on
+SHARD_CHARS = 16_000_000  # characters of text for each shard
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("count", "<u4")])
-WORD = np.dtype([("word", "<u8"), ("count", "<u8"), ("contexts", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4")])
+# The numbers of an n-gram below the highest order: its count, then as a context the sum of the
+# counts after it and how many of them are 1, 2 and more, then its occurrences.
+COUNT, TOTAL, ONCE, TWICE, MORE, OCCURRENCES = range(6)
 
 
-def token_pairs(texts: list, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(contexts, words, offsets): each text's words and one end, with what stands before them.
+def padded_words(texts: list, hashes: WordHashes, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words, places, offsets): each text's words and one end behind ``order`` - 1 starts.
 
-    Only A-Z are lower-cased, and only ASCII white space separates words.
+    ``places`` are those of words and ends, and ``offsets`` says where each text's begin
+    among them.  Only A-Z are lower-cased, and only ASCII white space separates words.
     """
     split = [(t or "").encode().lower().split() for t in texts]
-    offsets = np.append(0, np.cumsum([len(s) + 1 for s in split]))
-    words = np.full(offsets[-1], END)
-    inside = np.ones(offsets[-1], bool)
+    lengths = np.array([len(s) + 1 for s in split])
+    offsets = np.append(0, np.cumsum(lengths))
+    places = np.arange(offsets[-1]) + np.repeat(np.arange(1, len(texts) + 1) * (order - 1), lengths)
+    words = np.full(offsets[-1] + len(texts) * (order - 1), START)
+    words[places] = END
+    inside = np.ones(len(places), bool)
     inside[offsets[1:] - 1] = False
-    words[inside] = hashes.of([w for s in split for w in s])
-    contexts = np.append(START, words[:-1])[: len(words)]
-    contexts[offsets[:-1]] = START
-    return contexts, words, offsets
+    words[places[inside]] = hashes.of([w for s in split for w in s])
+    return words, places, offsets
+
+
+def _ending_at(words: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` words up to each place."""
+    return np.stack([words[places - back] for back in range(n - 1, -1, -1)])
+
 
+def _keys(grams: np.ndarray) -> np.ndarray:
+    keys = grams[0]
+    for words in grams[1:]:
+        keys = mix(keys * _STEP + words)
+    return keys
 
-def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(contexts * _STEP + words)
 
+def _shards(grams: np.ndarray, bits: int) -> np.ndarray:
+    """Where n-grams are kept.
 
-def _pair_places(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes whose upper bits name the shard; a frequent context is spread over eight."""
-    return mix(contexts + (words & np.uint64(7)))
+    Those with the same inner words mostly meet in one shard, so that few partial counts
+    of the lower order leave it; the first word splits them over sixteen.
+    """
+    places = mix(_keys(grams) + _STEP) if len(grams) < 3 else mix(_keys(grams[1:-1]) + (grams[0] & np.uint64(15)))
+    return (places >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.uint16 if bits <= 16 else np.int64)
 
 
-def _shard(places: np.ndarray, bits: int) -> np.ndarray:
-    return (places >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+def _summed(table: np.ndarray, n: int) -> np.ndarray:
+    """One column for each n-gram, sorted so that those with the same context are neighbours."""
+    if not table.shape[1]:
+        return table
+    table = table[:, np.lexsort(np.concatenate([table[n - 1 : n], table[: n - 1]]))]
+    heads = _heads(table[:n])
+    return np.concatenate([table[:n, heads], np.add.reduceat(table[n:], heads, axis=1)])
 
 
-def _summed(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """One record per key, all number fields but the names summed, in the order of the keys."""
-    order = np.argsort(keys, kind="stable")
-    rows, keys = rows[order], keys[order]
-    head = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    out = rows[head]
-    for name in rows.dtype.names:
-        if name not in ("context", "word"):
-            out[name] = np.add.reduceat(rows[name], head) if len(head) else 0
-    return out
+def _heads(rows: np.ndarray) -> np.ndarray:
+    """Where columns differ from the one before."""
+    return np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)))
 
 
-def _packed(rows: np.ndarray) -> bytes:
-    """Records column by column, compressed."""
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(rows[n].tobytes() for n in rows.dtype.names))
+def _by_shard(table: np.ndarray, n: int, bits: int) -> pd.DataFrame:
+    """The table cut by shard and compressed."""
+    shards = _shards(table[:n], bits)
+    order = np.argsort(shards, kind="stable")
+    found, cuts = np.unique(shards[order], return_index=True)
+    pack = zstandard.ZstdCompressor(level=1).compress
+    parts = [pack(table[:, part].tobytes()) for part in np.split(order, cuts[1:])] if len(found) else []
+    return pd.DataFrame({"shard": found.astype(np.int64), "data": parts})
 
 
-def _unpacked(data: bytes, dtype: np.dtype) -> np.ndarray:
-    data = zstandard.ZstdDecompressor().decompress(data)
-    rows, at = np.zeros(len(data) // dtype.itemsize, dtype), 0
-    for name in dtype.names:
-        size = len(rows) * dtype[name].itemsize
-        rows[name] = np.frombuffer(data[at : at + size], dtype[name])
-        at += size
-    return rows
+def _unpacked(parts: pd.Series, rows: int) -> np.ndarray:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.concatenate([np.frombuffer(unpack(data), np.uint64).reshape(rows, -1) for data in parts], axis=1)
 
 
-def _by_shard(rows: np.ndarray, places: np.ndarray, bits: int) -> pd.DataFrame:
-    order = np.argsort(places, kind="stable")
-    shards = _shard(places[order], bits)
-    cuts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])[: len(shards)])
-    parts = [_packed(rows[order[a:b]]) for a, b in zip(cuts, np.append(cuts[1:], len(order)))]
-    return pd.DataFrame({"shard": shards[cuts], "data": parts})
+def _lower(table: np.ndarray, n: int) -> Iterator[np.ndarray]:
+    """What summed n-grams tell about those of n - 1 words: as contexts, and as ends of longer ones."""
+    counts, occurrences = table[n], table[-1]  # a count of 0 is an n-gram that is only a context
+    heads = _heads(table[: n - 1])
+    contexts = np.zeros((n + 5, len(heads)), np.uint64)
+    contexts[: n - 1] = table[: n - 1, heads]
+    for row, values in ((TOTAL, counts), (ONCE, counts == 1), (TWICE, counts == 2), (MORE, counts > 2)):
+        contexts[n - 1 + row] = np.add.reduceat(values.astype(np.uint64), heads)
+    yield contexts
+    ends = _summed(np.concatenate([table[1:n], (counts > 0).astype(np.uint64)[None], occurrences[None]]), n - 1)
+    longer = np.zeros((n + 5, ends.shape[1]), np.uint64)
+    longer[: n - 1], longer[n - 1 + COUNT], longer[n - 1 + OCCURRENCES] = ends[: n - 1], ends[-2], ends[-1]
+    yield longer
 
 
 def _write(folder: str, *arrays: np.ndarray) -> str:
@@ -126,67 +152,85 @@ def discounts(counts: list[int]) -> np.ndarray:
     return np.clip(found, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
 
+def _file_of(folder: str, table: np.ndarray, n: int) -> tuple[str, int, int]:
+    """Writes summed n-grams; returns (path, n-grams, different numbers).
+
+    Most n-grams share their numbers with many others, so each different set of numbers is
+    written once, then the sorted hashes, then which set belongs to each.
+    """
+    keys = _keys(table[:n])
+    order = np.argsort(keys)
+    numbers = table[n:]
+    _, first, which = np.unique(_keys(numbers), return_index=True, return_inverse=True)
+    which = which[order].astype(np.uint16 if len(first) <= 1 << 16 else np.uint32)
+    return _write(folder, numbers[:, first].T, keys[order], which), len(keys), len(first)
+
+
+@dataclass
+class Order:
+    """The n-grams of one length: where they are, and what is taken off their counts."""
+
+    rows: int  # numbers of each n-gram
+    files: dict[int, tuple[str, int, int]]  # shard: path, n-grams, different numbers
+    discounts: np.ndarray
+
+
 @dataclass
 class Model:
     """File names and totals; the counts themselves stay in the files."""
 
     bits: int
-    pair_files: dict[int, tuple[str, int, int]]  # shard: path, pairs seen once, other pairs
-    word_files: dict[int, tuple[str, int]]
+    orders: list[Order]  # single words first
     tokens: int
     distinct: int
-    pairs: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
+    pairs: int  # different pairs of neighbours
     rest: float  # weight of unknown words in the distribution of single words
     opened: dict = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"opened": {}}
 
-    def _open(self, path: str) -> np.ndarray:
+    def _open(self, order: Order, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        path, grams, numbers = order.files[shard]
         if path not in self.opened:
-            self.opened[path] = _mapped(path)
+            data, keys_at = _mapped(path), 8 * order.rows * numbers
+            which_at = keys_at + 8 * grams
+            which = data[which_at:].view(np.uint16 if numbers <= 1 << 16 else np.uint32)
+            self.opened[path] = data[:keys_at].view(np.uint64).reshape(-1, order.rows), data[keys_at:which_at].view(np.uint64), which
         return self.opened[path]
 
-    def pair_counts(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        keys, counts = _pair_keys(contexts, words), np.zeros(len(words), np.int64)
-        shards = _shard(_pair_places(contexts, words), self.bits)
-        order = np.lexsort((keys, shards))
-        for part in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            if len(part) and int(shards[part[0]]) in self.pair_files:
-                path, once, often = self.pair_files[int(shards[part[0]])]
-                data = self._open(path)
-                first, second = data[: 8 * once].view("<u8"), data[8 * once : 8 * (once + often)].view("<u8")
-                counts[part] += _found(first, keys[part])[1]
-                at, hit = _found(second, keys[part])
-                counts[part[hit]] = data[8 * (once + often) :].view("<u4")[at[hit]]
-        return counts
-
-    def word_rows(self, words: np.ndarray) -> np.ndarray:
-        rows, shards = np.zeros(len(words), WORD), _shard(words, self.bits)
-        order = np.lexsort((words, shards))
-        for part in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
-            if len(part) and int(shards[part[0]]) in self.word_files:
-                path, n = self.word_files[int(shards[part[0]])]
-                data = self._open(path)
-                at, hit = _found(data[: 8 * n].view("<u8"), words[part])
-                rows[part[hit]] = data[8 * n :].view(WORD)[at[hit]]
-        return rows
-
-    def log_probabilities(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token the log10 probability after its context, and the word's count."""
-        known, at = np.unique(np.concatenate([contexts, words]), return_inverse=True)
-        rows = self.word_rows(known)
-        before, row = rows[at[: len(words)]], rows[at[len(words) :]]
-        taken = self.word_discounts[np.minimum(row["contexts"], 3)]
-        single = (row["contexts"] - taken) / max(self.pairs, 1) + self.rest / (self.distinct + 1)
-        counts = self.pair_counts(contexts, words)
-        _, one, two, more = self.pair_discounts
-        total = before["count"].astype(np.float64)
-        left = one * before["once"] + two * before["twice"] + more * before["more"]
-        seen = counts - self.pair_discounts[np.minimum(counts, 3)] + left * single
-        return np.log10(np.where(total > 0, seen / np.maximum(total, 1), single)), row["count"]
+    def numbers(self, grams: np.ndarray) -> np.ndarray:
+        """The numbers of each n-gram, zeros for unknown ones."""
+        order = self.orders[len(grams) - 1]
+        keys, shards = _keys(grams), _shards(grams, self.bits)
+        found = np.zeros((len(keys), order.rows), np.uint64)
+        sort = np.lexsort((keys, shards))
+        for part in np.split(sort, np.flatnonzero(np.diff(shards[sort])) + 1):
+            if len(part) and int(shards[part[0]]) in order.files:
+                numbers, known, which = self._open(order, int(shards[part[0]]))
+                at, hit = _found(known, keys[part])
+                found[part[hit]] = numbers[which[at[hit]]]
+        return found.T.astype(np.int64)
+
+    def log_probabilities(self, words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the words at ``places`` the log10 probability after those before, and the occurrences."""
+        ends = np.union1d(places, places - 1)
+        here, before = np.searchsorted(ends, places), np.searchsorted(ends, places - 1)
+        chance = occurrences = contexts = None
+        for n, order in enumerate(self.orders, 1):
+            taken = order.discounts
+            top = n == len(self.orders)
+            numbers = self.numbers(_ending_at(words, places if top else ends, n))
+            counts = numbers[COUNT] if top else numbers[COUNT, here]
+            left = counts - taken[np.minimum(counts, 3)]
+            if n == 1:
+                chance, occurrences = left / max(self.pairs, 1) + self.rest / (self.distinct + 1), numbers[OCCURRENCES, here]
+            else:
+                total = contexts[TOTAL]
+                spare = taken[1] * contexts[ONCE] + taken[2] * contexts[TWICE] + taken[3] * contexts[MORE]
+                chance = np.where(total > 0, (left + spare * chance) / np.maximum(total, 1), chance)
+            contexts = None if top else numbers[:, before]
+        return np.log10(chance), occurrences
 
 
 def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +240,11 @@ def _found(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nd
     return at, sorted_keys[at] == keys
 
 
-def fit(texts: DataFrame) -> Model:
-    """Count all ``texts`` (text); NULL texts are empty ones, and repeated rows count each time."""
+def fit(texts: DataFrame, order: int = ORDER) -> Model:
+    """Count all ``texts`` (text) with n-grams of up to ``order`` words, at least two.
+
+    NULL texts are empty ones, and repeated rows count each time.
+    """
     spark = texts.sparkSession
     folder = scratch_path(spark, "language-model")
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -206,69 +253,51 @@ def fit(texts: DataFrame) -> Model:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, waiting, tokens = WordHashes(), [], 0
 
-        def pairs() -> pd.DataFrame:
-            rows = np.concatenate(waiting)
-            rows = _summed(rows, _pair_keys(rows["context"], rows["word"]))
-            return _by_shard(rows, _pair_places(rows["context"], rows["word"]), bits)
+        def grams() -> pd.DataFrame:
+            table = np.concatenate(waiting, axis=1)
+            waiting.clear()
+            return _by_shard(_summed(np.concatenate([table, np.ones((1, table.shape[1]), np.uint64)]), order), order, bits)
 
         for batch in batches:
             for part in text_slices(all_texts := batch["text"].tolist()):
-                contexts, words, _ = token_pairs(all_texts[part], hashes)
-                rows = np.zeros(len(words), PAIR)
-                rows["context"], rows["word"], rows["count"] = contexts, words, 1
-                waiting.append(_summed(rows, _pair_keys(contexts, words)))
-                tokens += len(words)
+                words, places, _ = padded_words(all_texts[part], hashes, order)
+                waiting.append(_ending_at(words, places, order))
+                tokens += len(places)
                 if tokens >= FLUSH_TOKENS:
-                    yield pairs()
-                    waiting, tokens = [], 0
+                    yield grams()
+                    tokens = 0
         if waiting:
-            yield pairs()
-
-    def merge_pairs(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([_unpacked(data, PAIR) for data in group["data"]])
-        rows = _summed(rows, _pair_keys(rows["context"], rows["word"]))
-        keys, counts = _pair_keys(rows["context"], rows["word"]), rows["count"]
-        once = counts == 1
-        path = _write(folder, keys[once], keys[~once], counts[~once])
-        words = np.zeros(2 * len(rows), WORD)
-        after, before = words[: len(rows)], words[len(rows) :]
-        after["word"], after["count"], after["contexts"] = rows["word"], counts, 1
-        before["word"], before["once"], before["twice"], before["more"] = rows["context"], once, counts == 2, counts > 2
-        before["count"] = np.where(rows["context"] == START, counts, 0)
-        words = _summed(words, words["word"])
-        out = _by_shard(words, words["word"], bits)
-        of_counts = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-        file = {"shard": int(group["shard"].iloc[0]), "path": path, "sizes": [int(once.sum()), int((~once).sum()), *of_counts]}
-        return pd.concat([out.assign(path=None, sizes=None), pd.DataFrame([file | {"data": None}])])[["shard", "data", "path", "sizes"]]
-
-    def merge_words(group: pd.DataFrame) -> pd.DataFrame:
-        rows = np.concatenate([_unpacked(data, WORD) for data in group["data"]])
-        rows = _summed(rows, rows["word"])
-        path = _write(folder, rows["word"], rows)
-        real = rows[rows["word"] != START]
-        contexts = real["contexts"]
-        sizes = [len(rows), len(real), int(real["count"].sum()), int(contexts.sum()), *(int((contexts == n).sum()) for n in (1, 2, 3, 4))]
-        return pd.DataFrame([{"shard": int(group["shard"].iloc[0]), "path": path, "sizes": sizes}])
-
-    files = "shard long, path string, sizes array<long>"
-    counted = texts.select("text").mapInPandas(count, "shard long, data binary")
-    merged = stored(spark, counted.groupBy("shard").applyInPandas(merge_pairs, "shard long, data binary, path string, sizes array<long>"), "pairs")
-    words = merged.where("data IS NOT NULL").select("shard", "data").groupBy("shard").applyInPandas(merge_words, files)
-    # One row per shard.
-    pair_rows, word_rows = merged.where("path IS NOT NULL").select("shard", "path", "sizes").collect(), stored(spark, words, "words").collect()
-    for row in pair_rows + word_rows:
-        if not isinstance(fs.FileSystem.from_uri(row["path"])[0], fs.LocalFileSystem):
-            spark.sparkContext.addFile(row["path"])
-    total = lambda rows, first, n: np.sum([r["sizes"][first : first + n] for r in rows], axis=0).astype(int).tolist() if rows else [0] * n
-    distinct, tokens, pairs, *of_contexts = total(word_rows, 1, 7)
-    taken = discounts(of_contexts)
-    rest = taken[1] * of_contexts[0] + taken[2] * of_contexts[1] + taken[3] * (distinct - of_contexts[0] - of_contexts[1])
-    return Model(
-        bits,
-        {r["shard"]: (r["path"], *r["sizes"][:2]) for r in pair_rows},
-        {r["shard"]: (r["path"], r["sizes"][0]) for r in word_rows},
-        tokens, distinct, pairs, discounts(total(pair_rows, 2, 4)), taken, rest / pairs if pairs else 1.0,
-    )
+            yield grams()
+
+    def merge(n: int):
+        def shard(group: pd.DataFrame) -> pd.DataFrame:
+            table = _summed(_unpacked(group["data"], n + (1 if n == order else 6)), n)
+            path, *sizes = _file_of(folder, table if n in (1, order) else table[:-1], n)
+            counts = table[n]
+            sizes += [int((counts == c).sum()) for c in (1, 2, 3, 4)]
+            sizes += [int((counts > 0).sum()), int(counts.sum()), int(table[-1].sum())]
+            file = pd.DataFrame([{"shard": int(group["shard"].iloc[0]), "data": None, "path": path, "sizes": sizes}])
+            lower = [_by_shard(t, n - 1, bits).assign(path=None, sizes=None) for t in _lower(table, n)] if n > 1 else []
+            return pd.concat([file, *lower])[["shard", "data", "path", "sizes"]]
+
+        return shard
+
+    rows = texts.select("text").mapInPandas(count, "shard long, data binary")
+    orders = []
+    for n in range(order, 0, -1):
+        merged = stored(spark, rows.groupBy("shard").applyInPandas(merge(n), "shard long, data binary, path string, sizes array<long>"), "n-grams")
+        rows = merged.where("data IS NOT NULL").select("shard", "data")
+        files = merged.where("path IS NOT NULL").select("shard", "path", "sizes").collect()  # one row for each shard
+        for file in files:
+            if not isinstance(fs.FileSystem.from_uri(file["path"])[0], fs.LocalFileSystem):
+                spark.sparkContext.addFile(file["path"])
+        of_counts = [sum(f["sizes"][i] for f in files) for i in range(2, 9)]
+        numbers = 1 if n == order else 6 if n == 1 else 5
+        orders.insert(0, Order(numbers, {f["shard"]: (f["path"], *f["sizes"][:2]) for f in files}, discounts(of_counts[:4])))
+    one, two, _, _, distinct, pairs, tokens = of_counts
+    taken = orders[0].discounts
+    rest = taken[1] * one + taken[2] * two + taken[3] * (distinct - one - two)
+    return Model(bits, orders, tokens, distinct, pairs, rest / pairs if pairs else 1.0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -285,8 +314,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in text_slices(texts):
-                contexts, words, offsets = token_pairs(texts[part], hashes)
-                logs, counts = model.log_probabilities(contexts, words)
+                words, places, offsets = padded_words(texts[part], hashes, len(model.orders))
+                logs, counts = model.log_probabilities(words, places)
                 base = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1)))
                 sums = [np.add.reduceat(x, offsets[:-1]) for x in ((counts > 0).astype(np.int64), base, logs)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], *map(pa.array, [np.diff(offsets), *sums])], columns)

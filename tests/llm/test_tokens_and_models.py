@@ -1,14 +1,17 @@
 """Tokens, packing, language model, classifier, surrogates and vector search on small rows."""
 
+import math
+import random
 import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyflow.llm import language_model, packing, pieces, pii, quality, token_files, vectors
-from keyflow.llm.shingles import WordHashes
 from keyflow.llm.tokens import Vocabulary
 
 ODD = ["Hello world, hello", None, "", "  two  spaces ▁ 你好 🎉\n\ttab ", "<|endoftext|>", "a <|endoftext|> b", "a" * 3000, "word " * 5000]
@@ -52,14 +55,49 @@ def test_token_files_are_stitched_across_blocks(spark, tmp_path):
         assert [r.n_tokens for r in rows] == [*lengths, 3] and [r.doc_no for r in rows] == list(range(7))
 
 
-def test_language_model_is_a_distribution(documents):
-    model = language_model.fit(documents(["a b c a b", "b a c c d", "a a b", None]))
-    known = np.append(WordHashes().of([b"a", b"b", b"c", b"d", b"new"]), language_model.END)
-    for context in (language_model.START, *known[:5]):
-        logs, _ = model.log_probabilities(np.full(6, context), known)
-        assert abs((10**logs).sum() - 1) < 1e-9
-    rows = language_model.score(documents(["a b", "b a b", None, "a b"]), model).orderBy("doc_id").collect()
-    assert [r.n_tokens for r in rows] == [3, 4, 1, 3] and rows[0].score == rows[3].score
+def _plain_model(texts, order):
+    """Probability of a word after its context, by the definition of the model."""
+    split = [["<s>"] * (order - 1) + (t or "").lower().split() + ["</s>"] for t in texts]
+    counts = {order: Counter(tuple(s[i - order + 1 : i + 1]) for s in split for i in range(order - 1, len(s)))}
+    for n in range(order - 1, 0, -1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    taken = {n: language_model.discounts([list(c.values()).count(k) for k in (1, 2, 3, 4)]) for n, c in counts.items()}
+
+    def chance(context, word):
+        n = len(context) + 1
+        after = [c for gram, c in counts[n].items() if gram[:-1] == context]
+        lower = chance(context[1:], word) if context else 1 / (len(counts[1]) + 1)
+        if not after:
+            return lower
+        count, spare = counts[n][(*context, word)], sum(taken[n][min(c, 3)] for c in after)
+        return (count - taken[n][min(count, 3)] + spare * lower) / sum(after)
+
+    return lambda text: sum(
+        math.log10(chance(tuple(s[i - order + 1 : i]), s[i]))
+        for s in [["<s>"] * (order - 1) + (text or "").lower().split() + ["</s>"]] for i in range(order - 1, len(s))
+    )
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_its_definition(documents, monkeypatch, order):
+    monkeypatch.setattr(language_model, "SHARD_CHARS", 300)
+    draw = random.Random(order)
+    texts = [" ".join(draw.choices("abcdefgh", [9, 5, 4, 3, 2, 1, 1, 1], k=draw.randrange(30))) for _ in range(60)] + [None, "", "A a A"]
+    model = language_model.fit(documents(texts), order)
+    plain, asked = _plain_model(texts, order), [*texts[:20], None, "", "new a b", "a new new b", "H h h h"]
+    rows = language_model.score(documents(asked), model).orderBy("doc_id").collect()
+    words = Counter(w for t in texts for w in [*(t or "").lower().split(), "</s>"])
+    assert (model.tokens, model.distinct) == (sum(words.values()), len(words))
+    for text, row in zip(asked, rows):
+        tokens = [*(text or "").lower().split(), "</s>"]
+        base = sum(math.log10((words[t] + 0.5) / (model.tokens + 0.5 * (len(words) + 1))) for t in tokens)
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in words for t in tokens))
+        assert abs(row.score - plain(text)) < 1e-9 and abs(row.base_score - base) < 1e-9
+
+
+def test_language_model_of_nothing(documents):
+    model = language_model.fit(documents(["a"]).where("doc_id < 0"))
+    assert [r.n_known for r in language_model.score(documents(["a b", None]), model).collect()] == [0, 0]
 
 
 def test_quality_is_learned(documents, prose):
