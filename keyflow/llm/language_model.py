@@ -271,29 +271,35 @@ def fit(texts: DataFrame, order: int = ORDER) -> Model:
 
     def merge(n: int):
         def shard(group: pd.DataFrame) -> pd.DataFrame:
-            table = _summed(_unpacked(group["data"], n + (1 if n == order else 6)), n)
+            files, parts = group[group["data"].isna()], group["data"].dropna()
+            if not len(parts):
+                return files
+            table = _summed(_unpacked(parts, n + (1 if n == order else 6)), n)
             path, *sizes = _file_of(folder, table if n in (1, order) else table[:-1], n)
             counts = table[n]
             sizes += [int((counts == c).sum()) for c in (1, 2, 3, 4)]
             sizes += [int((counts > 0).sum()), int(counts.sum()), int(table[-1].sum())]
-            file = pd.DataFrame([{"shard": int(group["shard"].iloc[0]), "data": None, "path": path, "sizes": sizes}])
-            lower = [_by_shard(t, n - 1, bits).assign(path=None, sizes=None) for t in _lower(table, n)] if n > 1 else []
-            return pd.concat([file, *lower])[["shard", "data", "path", "sizes"]]
+            file = pd.DataFrame([{"shard": group["shard"].iloc[0], "data": None, "words": n, "path": path, "sizes": sizes}])
+            lower = [_by_shard(t, n - 1, bits).assign(words=None, path=None, sizes=None) for t in _lower(table, n)] if n > 1 else []
+            return pd.concat([file, *([files] if len(files) else []), *lower])[list(group.columns)]
 
         return shard
 
+    # Each order's n-grams go straight to the shards of the next, and the names of the files go with them.
     rows = texts.select("text").mapInPandas(count, "shard long, data binary")
+    rows = rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (("words", "int"), ("path", "string"), ("sizes", "array<long>"))])
+    for n in range(order, 0, -1):
+        rows = rows.groupBy("shard").applyInPandas(merge(n), rows.schema)
+    files = stored(spark, rows, "n-grams").collect()  # one row for each shard and order
+    for file in files:
+        if not isinstance(fs.FileSystem.from_uri(file["path"])[0], fs.LocalFileSystem):
+            spark.sparkContext.addFile(file["path"])
     orders = []
     for n in range(order, 0, -1):
-        merged = stored(spark, rows.groupBy("shard").applyInPandas(merge(n), "shard long, data binary, path string, sizes array<long>"), "n-grams")
-        rows = merged.where("data IS NOT NULL").select("shard", "data")
-        files = merged.where("path IS NOT NULL").select("shard", "path", "sizes").collect()  # one row for each shard
-        for file in files:
-            if not isinstance(fs.FileSystem.from_uri(file["path"])[0], fs.LocalFileSystem):
-                spark.sparkContext.addFile(file["path"])
-        of_counts = [sum(f["sizes"][i] for f in files) for i in range(2, 9)]
+        own = [f for f in files if f["words"] == n]
+        of_counts = [sum(f["sizes"][i] for f in own) for i in range(2, 9)]
         numbers = 1 if n == order else 6 if n == 1 else 5
-        orders.insert(0, Order(numbers, {f["shard"]: (f["path"], *f["sizes"][:2]) for f in files}, discounts(of_counts[:4])))
+        orders.insert(0, Order(numbers, {f["shard"]: (f["path"], *f["sizes"][:2]) for f in own}, discounts(of_counts[:4])))
     one, two, _, _, distinct, pairs, tokens = of_counts
     taken = orders[0].discounts
     rest = taken[1] * one + taken[2] * two + taken[3] * (distinct - one - two)
