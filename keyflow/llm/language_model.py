@@ -281,7 +281,7 @@ def fit(texts: DataFrame, order: int = ORDER) -> Model:
             sizes += [int((counts > 0).sum()), int(counts.sum()), int(table[-1].sum())]
             file = pd.DataFrame([{"shard": group["shard"].iloc[0], "data": None, "words": n, "path": path, "sizes": sizes}])
             lower = [_by_shard(t, n - 1, bits).assign(words=None, path=None, sizes=None) for t in _lower(table, n)] if n > 1 else []
-            return pd.concat([file, *([files] if len(files) else []), *lower])[list(group.columns)]
+            return pd.concat([part.astype(object) for part in (file, files, *lower) if len(part)])[list(group.columns)]
 
         return shard
 
