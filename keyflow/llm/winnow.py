@@ -80,10 +80,12 @@ def edited_fingerprint(text: Column, kept: Column, unchanged: Column) -> Column:
 
 
 def written(kept: Column) -> Column:
-    """A fingerprint as text: ``hash:position`` in hexadecimal and decimal, separated by spaces."""
-    last = (1 << POSITION_BITS) - 1
-    each = lambda x: F.concat_ws(":", F.hex(F.shiftrightunsigned(x, POSITION_BITS)), (F.lit(last) - x.bitwiseAND(F.lit(last))).cast("string"))
-    return F.array_join(F.transform(kept, each), " ")
+    """A fingerprint as text: its numbers in decimal, separated by spaces.
+
+    A number's upper 40 bits are the hash.  Its lower 24 bits are 2^24 - 1 less the
+    position, which starts again at 0 after 2^24 characters.
+    """
+    return F.array_join(kept.cast("array<string>"), " ")
 
 
 def likeness(one: Column, other: Column) -> Column:

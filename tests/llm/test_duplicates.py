@@ -99,3 +99,14 @@ def test_edited_fingerprints_equal_those_taken_afresh(documents, prose):
             winnow.edited_fingerprint(edited, F.col("kept"), head).alias("quick"), winnow.fingerprint(edited).alias("afresh")
         )
         assert all(r.quick == r.afresh for r in rows.collect())
+
+
+def test_written_fingerprints_hold_hashes_and_positions(documents, prose):
+    texts = [prose(18, 50), prose(18, 50), "", None, "short"]
+    kept = winnow.fingerprint(F.col("text"))
+    rows = documents(texts).select("doc_id", kept.alias("kept"), winnow.written(kept).alias("line")).orderBy("doc_id").collect()
+    assert all([int(number) for number in r.line.split(" ")] == r.kept for r in rows)
+    assert rows[0].line == rows[1].line and rows[2].line == rows[3].line
+    last = (1 << winnow.POSITION_BITS) - 1
+    places = [last - (number & last) for number in rows[0].kept]
+    assert places == sorted(places) and all(b - a <= winnow.WINDOW for a, b in zip(places, places[1:]))
