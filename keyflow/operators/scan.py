@@ -47,14 +47,11 @@ class Agg:
     kind: str
     column: str | None
 
-    def expr(self) -> Column:
-        return F.col(self.column) if self.column else F.lit(1)
-
 
 _ROWS = Agg("_rows", "count", None)
 
 
-def _local(kind: str, col: str, frame) -> Column:
+def _local(kind: str, col: Column, frame) -> Column:
     if kind == "count":
         return F.count(col).over(frame)
     if kind == "sum":
@@ -64,7 +61,7 @@ def _local(kind: str, col: str, frame) -> Column:
     raise ValueError(kind)
 
 
-def _partial(kind: str, col: str) -> Column:
+def _partial(kind: str, col: Column) -> Column:
     if kind == "count":
         return F.count(col)
     if kind == "sum":
@@ -129,8 +126,17 @@ def keyed_scan(
     for names, exprs in zip(level_names, levels):
         for n, e in zip(names, exprs):
             base = base.withColumn(n, e)
+    # Each value crosses the network once: keys inside KEY, and a counted column as a flag.
+    inputs = []
     for i, s in enumerate(specs):
-        base = base.withColumn(f"_scan_a{i}", s.expr())
+        if s.kind == "count" and s.column:
+            base = base.withColumn(f"_scan_a{i}", F.when(F.col(s.column).isNotNull(), F.lit(1)))
+            inputs.append(F.col(f"_scan_a{i}"))
+        else:
+            inputs.append(F.col(s.column) if s.column else F.lit(1))
+    needed = {*order, *[s.column for s in specs if s.kind != "count"]}
+    packed = [k for k in keys if k not in needed]
+    base = base.drop(*packed)
 
     # 1. Running state inside (key, finest chunk).
     w = Window.partitionBy(KEY, *level_names[0]).orderBy(*order)
@@ -138,8 +144,8 @@ def keyed_scan(
     excl = w.rowsBetween(Window.unboundedPreceding, -1)
     local = base
     for i, s in enumerate(specs):
-        local = local.withColumn(f"_scan_in{i}", _local(s.kind, f"_scan_a{i}", incl))
-        local = local.withColumn(f"_scan_ex{i}", _local(s.kind, f"_scan_a{i}", excl))
+        local = local.withColumn(f"_scan_in{i}", _local(s.kind, inputs[i], incl))
+        local = local.withColumn(f"_scan_ex{i}", _local(s.kind, inputs[i], excl))
 
     # 2. Partials per (key, chunk) at every level.  The finest level is a
     # partial (map-side) aggregation of the input, so only one row per key
@@ -147,7 +153,7 @@ def keyed_scan(
     # are shuffled once, for the window above.
     partials = [
         base.groupBy(KEY, *all_level_cols).agg(
-            *[_partial(s.kind, f"_scan_a{i}").alias(f"_scan_p{i}") for i, s in enumerate(specs)]
+            *[_partial(s.kind, inputs[i]).alias(f"_scan_p{i}") for i, s in enumerate(specs)]
         )
     ]
     for lv in range(1, len(levels)):
@@ -198,7 +204,7 @@ def keyed_scan(
     carry0 = carry.select(KEY, *level_names[0], *[f"_scan_c{i}" for i in range(len(specs))])
     joined = local.join(carry0, [KEY, *level_names[0]], "inner")
 
-    out_cols = [F.col(c) for c in df.columns]
+    out_cols = [F.col(KEY)[c].alias(c) if c in packed else F.col(c) for c in df.columns]
     for i, s in enumerate(specs):
         c = F.col(f"_scan_c{i}")
         if s is _ROWS:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -120,3 +121,14 @@ def test_levels_grow_with_the_data(spark):
     assert (2**50 >> top_shift) + 1 <= FANOUT
     assert len(file_levels(F.col("fid"), F.col("line_no"), n_files=72)) == 1
     assert len(file_levels(F.col("fid"), F.col("line_no"), n_files=600_000_000)) >= 3
+
+
+def test_rows_are_dealt_with_their_key_only_once(spark):
+    rows = spark.createDataFrame([("a", 1, 2.0), (None, 2, 3.0), ("a", 3, 1.0)], "id string, n bigint, temp double")
+    aggs = [Agg("cnt", "count", "id"), Agg("top", "max", "temp")]
+    states = keyed_scan(rows, ["id"], ["n"], [[F.shiftright("n", 12)]], aggs)
+    found = sorted((r["n"], r["id"], r["cnt"], r["top"]) for r in states.collect())
+    assert found == [(1, "a", 1, 2.0), (2, None, 0, 3.0), (3, "a", 2, 2.0)]
+    plan = states._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = [below for line, below in zip(plan, plan[1:]) if "Window [" in line and "Project [" in below]
+    assert dealt and not any(re.search(r"[\[ ]id#\d+[,\]]", line) for line in dealt)
