@@ -80,12 +80,15 @@ def edited_fingerprint(text: Column, kept: Column, unchanged: Column) -> Column:
 
 
 def written(kept: Column) -> Column:
-    """A fingerprint as text: its numbers in decimal, separated by spaces.
+    """A fingerprint as text: eight base64 characters for each number.
 
-    A number's upper 40 bits are the hash.  Its lower 24 bits are 2^24 - 1 less the
-    position, which starts again at 0 after 2^24 characters.
+    They stand for its upper 40 bits, the hash, and its lowest 8 bits, 255 less the
+    position modulo 256.  The next position is at most WINDOW further on, so the whole positions
+    follow from these.
     """
-    return F.array_join(kept.cast("array<string>"), " ")
+    packed = lambda x: F.shiftleft(F.shiftrightunsigned(x, POSITION_BITS), 8).bitwiseOR(x.bitwiseAND(F.lit(255)))
+    data = F.unhex(F.array_join(F.transform(kept, lambda x: F.lpad(F.hex(packed(x)), 12, "0")), ""))
+    return F.replace(F.base64(data), F.lit("\r\n"), F.lit(""))
 
 
 def likeness(one: Column, other: Column) -> Column:

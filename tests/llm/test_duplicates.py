@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and fingerprints against brute force."""
 
+import base64
 import hashlib
 
 import numpy as np
@@ -105,8 +106,17 @@ def test_written_fingerprints_hold_hashes_and_positions(documents, prose):
     texts = [prose(18, 50), prose(18, 50), "", None, "short"]
     kept = winnow.fingerprint(F.col("text"))
     rows = documents(texts).select("doc_id", kept.alias("kept"), winnow.written(kept).alias("line")).orderBy("doc_id").collect()
-    assert all([int(number) for number in r.line.split(" ")] == r.kept for r in rows)
-    assert rows[0].line == rows[1].line and rows[2].line == rows[3].line
     last = (1 << winnow.POSITION_BITS) - 1
+
+    def read(line):
+        """The numbers behind a written fingerprint, their positions counted on from the first."""
+        data, numbers, place = base64.b64decode(line), [], 0
+        for i in range(0, len(data), 6):
+            place += (255 - data[i + 5] - place) % 256
+            numbers.append((int.from_bytes(data[i : i + 5], signed=True) << winnow.POSITION_BITS) + last - place)
+        return numbers
+
+    assert all(read(r.line) == r.kept and len(r.line) == 8 * len(r.kept) for r in rows)
+    assert rows[0].line == rows[1].line and rows[2].line == rows[3].line
     places = [last - (number & last) for number in rows[0].kept]
     assert places == sorted(places) and all(b - a <= winnow.WINDOW for a, b in zip(places, places[1:]))
