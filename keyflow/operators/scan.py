@@ -220,6 +220,19 @@ def keyed_scan(
 # Largest number of chunks one window partition may hold at any level.
 FANOUT = 4096
 
+# Bits of the number of rows in a finest chunk: at least, and at most.
+CHUNK_BITS = 12, 22
+
+
+def chunk_bits(rows: int) -> int:
+    """Size of the finest chunks, as a power of two, for so many rows.
+
+    There are at least 16 of them, so that a frequent key is spread over tasks.  More than needed
+    would leave few rows of a key in each, and as many sums per key and chunk as rows.
+    """
+    low, high = CHUNK_BITS
+    return min(max((rows >> 4).bit_length() - 1, low), high)
+
 
 def numeric_levels(
     prefix: list[Column], position: Column, span: int, parts: int = 1, first_shift: int = 12, step: int = 10

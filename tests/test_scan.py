@@ -132,3 +132,31 @@ def test_rows_are_dealt_with_their_key_only_once(spark):
     plan = states._jdf.queryExecution().optimizedPlan().toString().splitlines()
     dealt = [below for line, below in zip(plan, plan[1:]) if "Window [" in line and "Project [" in below]
     assert dealt and not any(re.search(r"[\[ ]id#\d+[,\]]", line) for line in dealt)
+
+
+def _chunks(rows, levels):
+    return rows.select(*[c.alias(f"c{i}") for i, c in enumerate(levels[0])]).distinct().count()
+
+
+def test_short_files_share_a_chunk(spark):
+    from keyflow.sources.landing import file_order
+
+    lines = spark.range(4000).selectExpr("concat('f-', lpad(id div 40, 3, '0')) AS path", "id % 40 + 1 AS line_no")
+    ordered, order, levels = file_order(lines)
+    assert _chunks(ordered, levels) == 2
+    assert [r.path for r in ordered.sort(*order).collect()] == sorted(r.path for r in lines.collect())
+
+
+def test_readings_share_chunks_of_time(spark):
+    """Also beside a wrong time far away."""
+    from keyflow.plans.sensor_topic import time_levels
+
+    rows = spark.range(2000).selectExpr("IF(id = 0, 1L << 60, id * 1000) AS ts", "0 AS partition", "id AS offset")
+    assert 16 <= _chunks(rows, time_levels(rows)) <= 40
+
+
+def test_chunks_grow_with_the_topic(spark):
+    from keyflow.plans.sensor_topic import topic_levels
+
+    rows = spark.range(1 << 18).selectExpr("0 AS partition", "id AS offset")
+    assert _chunks(rows, topic_levels(rows)) <= 32
