@@ -15,7 +15,7 @@ from keyflow.functions.lines import retract_line
 from keyflow.operators.changelog import fold_retract, retract_log, upsert_log
 from keyflow.operators.decode import decode_messages, message_rejects
 from keyflow.operators.rows import keep_rows
-from keyflow.operators.scan import Agg, keyed_scan, numeric_levels, position_span
+from keyflow.operators.scan import CHUNK_BITS, Agg, chunk_bits, keyed_scan, numeric_levels
 from keyflow.plans.sensor_files import SENSOR_AGGS, sensor_csv_decode, sensor_stats
 from keyflow.session import checkpoint_root
 from keyflow.sinks.console import topic_records
@@ -26,8 +26,9 @@ TOPIC_ORDER = ["partition", "offset"]
 
 def topic_levels(messages: DataFrame):
     """Chunk levels of (partition, offset) order, sized from the raw messages."""
-    parts, span = position_span(messages, "offset", ["partition"])
-    return numeric_levels([F.col("partition")], F.col("offset"), span, parts)
+    ranges = messages.groupBy("partition").agg((F.max("offset") - F.min("offset")).alias("span"), F.count("*").alias("n"))
+    parts, span, n = ranges.agg(F.count("*"), F.max("span"), F.sum("n")).first()
+    return numeric_levels([F.col("partition")], F.col("offset"), span or 0, parts or 1, first_shift=chunk_bits(n or 0))
 
 
 def topic_readings(messages: DataFrame) -> DataFrame:
@@ -177,6 +178,20 @@ def measured(readings: DataFrame) -> DataFrame:
     return keep_rows(readings, known).select("partition", "offset", "id", "ts", "temp")
 
 
+def time_levels(rows: DataFrame):
+    """Chunk levels of (ts, partition, offset) order, sized from the readings themselves."""
+    low, high = rows.agg(F.min("ts"), F.max("ts")).first()
+    # A few wrong times far away must not put all others into one chunk.
+    usual = rows.approxQuantile("ts", [0.05, 0.95], 0.01) or [0, 0]
+    shift = max((int(usual[1] - usual[0]) >> 4).bit_length() - 1, 0)
+    levels = numeric_levels([], F.col("ts"), 0 if low is None else high - low, first_shift=shift)
+    fullest = rows.groupBy(levels[0][0].alias("chunk")).count().agg(F.max("count")).first()[0] or 0
+    if fullest >> CHUNK_BITS[1]:
+        # Readings of one time are split by their offsets, however many there are.
+        levels = [[F.col("ts"), F.col("partition"), F.shiftright("offset", 12)], *levels]
+    return levels
+
+
 def with_previous(readings: DataFrame) -> DataFrame:
     """Adds ``prev_ts``, ``prev_temp`` and ``jump``, the change since the sensor's previous reading.
 
@@ -184,10 +199,7 @@ def with_previous(readings: DataFrame) -> DataFrame:
     """
     checkpoint_root(readings.sparkSession)
     rows = readings.withColumn("_seen", F.struct("ts", "partition", "offset", "temp")).checkpoint()
-    low, high = rows.agg(F.min("ts"), F.max("ts")).first()
-    # Readings of one time are split by their offsets, however many there are.
-    levels = [[F.col("ts"), F.col("partition"), F.shiftright("offset", 12)], *numeric_levels([], F.col("ts"), 0 if low is None else high - low)]
-    states = keyed_scan(rows, ["id"], ["ts", "partition", "offset"], levels, [Agg("last", "max", "_seen")])
+    states = keyed_scan(rows, ["id"], ["ts", "partition", "offset"], time_levels(rows), [Agg("last", "max", "_seen")])
     before = F.col("last_prev.temp")
     return states.select(*readings.columns, F.col("last_prev.ts").alias("prev_ts"), before.alias("prev_temp"), (F.col("temp") - before).alias("jump"))
 
