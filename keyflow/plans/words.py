@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.lines import tuple_text
 from keyflow.functions.text import tokens
-from keyflow.operators.scan import Agg, keyed_scan, numeric_levels, position_span
+from keyflow.operators.scan import Agg, chunk_bits, keyed_scan, numeric_levels, position_span
 from keyflow.operators.sketches import heavy_hitters
 from keyflow.sources import tables
 
@@ -45,12 +45,11 @@ def word_count_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def running_counts(toks: DataFrame, lines: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Each token with its word's running count in (seq, pos) order.
 
-    Chunks are 1,024 lines, then 1,024 chunks per level as the stream grows,
-    so a very common word is counted in many tasks and combined through
-    carries.  ``counted`` (word, cnt) holds what came before these tokens.
+    Chunks are runs of lines (``chunk_bits``), so a very common word is counted in
+    many tasks and combined through carries.  ``counted`` (word, cnt) holds what came before these tokens.
     """
     _, span = position_span(lines, "seq")
-    levels = numeric_levels([], F.col("seq"), span, first_shift=10)
+    levels = numeric_levels([], F.col("seq"), span, first_shift=chunk_bits(span))
     before = None if counted is None else counted.withColumn("key_rows", F.col("cnt"))
     return keyed_scan(toks, ["word"], ["seq", "pos"], levels, WORD_AGGS, before).select("seq", "pos", "word", "cnt")
 

@@ -160,3 +160,13 @@ def test_chunks_grow_with_the_topic(spark):
 
     rows = spark.range(1 << 18).selectExpr("0 AS partition", "id AS offset")
     assert _chunks(rows, topic_levels(rows)) <= 32
+
+
+def test_chunks_grow_with_the_lines_of_words(spark, monkeypatch):
+    from keyflow.plans import words
+
+    used, scan = [], words.keyed_scan
+    monkeypatch.setattr(words, "keyed_scan", lambda rows, keys, order, levels, *rest: used.append(levels) or scan(rows, keys, order, levels, *rest))
+    rows = spark.range(1 << 16).selectExpr("id AS seq", "0 AS pos", "'made up' AS word")
+    words.running_counts(rows, rows)
+    assert _chunks(rows, used[0]) <= 32
