@@ -90,7 +90,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     left = cells.select("cell", F.col("node").alias("a"), F.col("fingerprint").alias("x"))
     right = cells.select("cell", F.col("node").alias("b"), F.col("fingerprint").alias("y"))
     close = (F.col("x") < F.col("y")) & (F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= 2)
-    return left.join(right, (left["cell"] == right["cell"]) & close).select("a", "b").distinct()
+    # Up to 33 cells come from one small stored row, so the stored size would wrongly make this a broadcast.
+    return left.join(right.hint("merge"), (left["cell"] == right["cell"]) & close).select("a", "b").distinct()
 
 
 def simhash_components(docs: DataFrame, n: int = 3, seed: int = 42) -> DataFrame:

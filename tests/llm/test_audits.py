@@ -149,6 +149,13 @@ def test_close_fingerprints_meet_in_a_cell(spark):
     assert links == want
 
 
+def test_cells_of_fingerprints_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(1000).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    simhash.near_fingerprints(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_rows_without_id_and_empty_tables(spark, corpus):
     docs = spark.createDataFrame([(None, "one text"), (None, "other"), (4, "one text"), (9, "one text"), (9, "one text")], "doc_id long, text string")
     rows = [(r.doc_id, r.component_id) for r in simhash.simhash_components(docs).collect()]
