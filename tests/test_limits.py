@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import csv
 from keyflow.operators.scan import FANOUT, line_levels, numeric_levels
+from keyflow.sinks.console import PIPE_BYTES, _whole_lines
 from keyflow.sinks.jdbc import upsert_statement
 
 
@@ -40,6 +41,14 @@ def test_every_line_is_printed():
     assert {f"line {i}" for i in range(100_000)} <= set((run.stdout + run.stderr).splitlines())
 
 
+def test_printed_lines_share_writes_and_stay_whole():
+    lines = [f"line {i} é" for i in range(2000)] + ["x" * 3 * PIPE_BYTES, None, ""]
+    writes = list(_whole_lines(lines))
+    assert "".join(writes) == "".join(f"{line}\n" for line in lines)
+    assert len(writes) < 20 and all(text.endswith("\n") for text in writes)
+    assert all(len(text.encode()) <= PIPE_BYTES or text.count("\n") == 1 for text in writes)
+
+
 def test_upsert_statement_follows_the_database():
     assert "ON DUPLICATE KEY UPDATE" in upsert_statement("jdbc:mysql://db/x", "stats", "stats_staging")
     assert upsert_statement("jdbc:postgresql://db/x", "stats", "s").startswith("MERGE INTO stats t USING s s")
