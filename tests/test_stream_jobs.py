@@ -1,9 +1,11 @@
-"""Stream jobs: any source, repeating triggers, messages per batch, frequent words."""
+"""Stream jobs: any source, repeating triggers, messages per batch, frequent words, state."""
 
+import os
 import tempfile
 import time
 
 from keyflow.plans.words import line_tokens, running_counts
+from keyflow.sources.landing import read_landing_stream
 from keyflow.sources.topic import read_exported_stream
 from keyflow.streaming import jobs
 from keyflow.streaming.keyed_table import KeyedTable
@@ -52,3 +54,14 @@ def test_word_counts_go_on_from_earlier_batches(spark):
         got |= {(r["seq"], r["pos"]): (r["word"], r["cnt"]) for r in running.collect()}
         table.upsert(spark, running.groupBy("word").agg({"cnt": "max"}).withColumnRenamed("max(cnt)", "cnt"), batch)
     assert got == want
+
+
+def test_updates_keep_their_state_in_as_many_partitions_as_asked(spark):
+    work = tempfile.mkdtemp(prefix="updates-")
+    os.makedirs(f"{work}/in")
+    for i in range(2):
+        with open(f"{work}/in/{i}.csv", "w") as file:
+            file.write(f"s1,{i},{i}.5\n")
+    jobs.stats_updates(read_landing_stream(spark, work, "in"), f"{work}/out", f"{work}/ckpt", state_partitions=3).awaitTermination()
+    assert len([n for n in os.listdir(f"{work}/ckpt/state/0") if n.isdigit()]) == 3
+    assert sorted(r["cnt"] for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2]
